@@ -15,6 +15,7 @@ zero-based position ``(n - 1) * p``):
     under each lower bound and keeps only the values between the bounds, about
     ``8 / accuracy`` of a segment per probability. The exact order statistics are
     then picked from those candidates with a window over ``(segment, probability)``.
+    Segments of up to ``SMALL_SEGMENT`` values skip the bounds and are ranked whole.
     A hot segment is spread over many tasks in both passes.
 
 Both methods skip null and NaN and let infinities take part. A segment with no
@@ -33,6 +34,10 @@ from pricelens.functions.columns import col_ref, nan_to_null
 DEFAULT_ACCURACY = 10000
 # Bounds sit this many sketch rank-errors away from each target probability.
 _BOUND_MARGIN = 4.0
+# Segments up to this many values (and never fewer than ``accuracy``) are ranked
+# whole, so the sketch margin ``_BOUND_MARGIN * n / accuracy`` is always at least
+# four rows where bounds are used.
+SMALL_SEGMENT = 10000
 
 
 def _key_cols(keys: Sequence[str]) -> list[Column]:
@@ -40,9 +45,15 @@ def _key_cols(keys: Sequence[str]) -> list[Column]:
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on the segment keys with null matching null, keeping one copy of each key."""
+    """Join on the segment keys with null matching null, keeping one copy of each key.
+
+    ``right`` is a per-segment table. With no keys there is one global segment, so
+    ``right`` holds one row (or one per probability) and is broadcast.
+    """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        one = F.lit(0).alias("__one")
+        joined = left.select("*", one).join(F.broadcast(right.select("*", one)), "__one", how)
+        return joined.drop("__one")
     renamed = right
     aliases = {}
     for i, k in enumerate(keys):
@@ -83,56 +94,61 @@ def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], acc
     m = len(probs)
     eps = _BOUND_MARGIN / accuracy
     bound_probs = [max(p - eps, 0.0) for p in probs] + [min(p + eps, 1.0) for p in probs]
+    kc = _key_cols(keys)
 
     # Pass one: count and sketch bounds per segment (partial aggregation, bounded buffers).
     stats = base.groupBy(*keys).agg(
         F.count("__v").alias("__n"),
-        F.percentile_approx("__v", [float(b) for b in bound_probs], accuracy).alias("__b"))
+        F.percentile_approx("__v", [float(b) for b in bound_probs], accuracy).alias("__b")) \
+        .withColumn("__small", F.col("__n") <= F.lit(max(SMALL_SEGMENT, accuracy)))
 
     # Pass two: each row meets its segment's bounds; the stats table has one row
     # per segment, so AQE broadcasts it when it is small and shuffles otherwise.
+    # A small segment is one candidate group (-1) holding all its values; in a
+    # large one, a value is a candidate for each probability whose bounds hold it.
     with_bounds = _join_on_keys(base.where(F.col("__v").isNotNull()), stats, keys)
     lo = [F.col("__b")[i] for i in range(m)]
-    hi = [F.col("__b")[m + i] for i in range(m)]
-    below = with_bounds.groupBy(*keys).agg(
+    below = with_bounds.where(~F.col("__small")).groupBy(*keys).agg(
         F.array(*[F.count(F.when(F.col("__v") < lo[i], 1)) for i in range(m)]).alias("__below"))
+    hit = F.when(F.col("__small"), F.array(F.lit(-1))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
+                 lambda k: (F.col("__v") >= F.element_at("__b", k + 1))
+                 & (F.col("__v") <= F.element_at("__b", k + 1 + m))))
+    candidates = with_bounds.select(*kc, "__v", F.explode(hit).alias("__g"))
 
-    hit = F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
-                   lambda k: (F.col("__v") >= F.element_at("__b", k + 1))
-                   & (F.col("__v") <= F.element_at("__b", k + 1 + m)))
-    candidates = with_bounds.select(*_key_cols(keys), "__v", F.explode(hit).alias("__k"))
-
-    # Target positions per segment and probability.
+    # Target positions per segment and probability, and the group that holds them.
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = _join_on_keys(stats.select(*_key_cols(keys), "__n"), below, keys, "left") \
+    targets = _join_on_keys(stats.select(*kc, "__n", "__small"), below, keys, "left") \
         .where(F.col("__n") > 0) \
-        .select(*_key_cols(keys), "__n", "__below",
-                F.posexplode(prob_arr).alias("__k", "__p")) \
+        .select(*kc, "__n", "__small", "__below", F.posexplode(prob_arr).alias("__k", "__p")) \
         .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
         .withColumn("__lo_i", F.floor("__pos").cast("long")) \
         .withColumn("__hi_i", F.ceil("__pos").cast("long")) \
-        .withColumn("__base", F.element_at("__below", F.col("__k") + 1))
-
-    w = Window.partitionBy(*_key_cols(keys), F.col("__k")).orderBy("__v")
-    ranked = candidates.withColumn("__rn", F.row_number().over(w) - 1)
-    picked = _join_on_keys(ranked, targets.select(*_key_cols(keys), "__k", "__lo_i", "__hi_i", "__base"),
-                           keys + ["__k"]) \
-        .where((F.col("__rn") == F.col("__lo_i") - F.col("__base"))
-               | (F.col("__rn") == F.col("__hi_i") - F.col("__base"))) \
-        .groupBy(*keys, "__k").agg(
-            F.max(F.when(F.col("__rn") == F.col("__lo_i") - F.col("__base"), F.col("__v"))).alias("__lov"),
-            F.max(F.when(F.col("__rn") == F.col("__hi_i") - F.col("__base"), F.col("__v"))).alias("__hiv"))
-
-    solved = _join_on_keys(targets.select(*_key_cols(keys), "__k", "__pos", "__lo_i", "__hi_i"),
-                           picked, keys + ["__k"], "left")
-    interp = F.when(F.col("__lo_i") == F.col("__hi_i"), F.col("__lov")) \
-        .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * F.col("__lov")
-                   + (F.col("__pos") - F.col("__lo_i").cast("double")) * F.col("__hiv"))
+        .withColumn("__g", F.when(F.col("__small"), F.lit(-1)).otherwise(F.col("__k"))) \
+        .withColumn("__base", F.when(F.col("__small"), F.lit(0))
+                    .otherwise(F.element_at("__below", F.col("__k") + 1)))
+    needs = targets.groupBy(*keys, "__g").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.array(F.col("__lo_i") - F.col("__base"), F.col("__hi_i") - F.col("__base"))))).alias("__need"))
+
+    # Order statistics inside each candidate group; only the needed ones survive.
+    w = Window.partitionBy(*kc, F.col("__g")).orderBy("__v")
+    ranked = candidates.withColumn("__rn", (F.row_number().over(w) - 1).cast("long"))
+    picked = _join_on_keys(ranked, needs, keys + ["__g"]) \
+        .where(F.array_contains("__need", F.col("__rn"))) \
+        .groupBy(*keys, "__g").agg(F.map_from_entries(F.collect_list(F.struct("__rn", "__v"))).alias("__vals"))
+
+    solved = _join_on_keys(targets.select(*kc, "__k", "__g", "__pos", "__lo_i", "__hi_i", "__base"),
+                           picked, keys + ["__g"], "left")
+    lov = F.element_at("__vals", F.col("__lo_i") - F.col("__base"))
+    hiv = F.element_at("__vals", F.col("__hi_i") - F.col("__base"))
+    interp = F.when(F.col("__lo_i") == F.col("__hi_i"), lov) \
+        .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * lov
+                   + (F.col("__pos") - F.col("__lo_i").cast("double")) * hiv)
     per_seg = solved.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("__k"), interp.alias("__q")))).alias("__qs"))
-    result = _join_on_keys(stats.select(*_key_cols(keys), "__n"), per_seg, keys, "left")
+    result = _join_on_keys(stats.select(*kc, "__n"), per_seg, keys, "left")
     return result.select(
-        *_key_cols(keys), F.col("__n").alias(count_col),
+        *kc, F.col("__n").alias(count_col),
         F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["__q"])).alias(out_col))
 
 
