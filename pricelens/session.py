@@ -29,6 +29,7 @@ def build_session(app_name: str = "pricelens", master: str | None = None,
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -64,3 +65,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named path under the checkpoint root for one run (not yet created)."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Send the functions of ``module`` to Python workers by value.
+
+    Functions that run inside tasks (``mapInPandas``) are then usable on executors
+    where the package is not installed; the modules they import (pandas, pyarrow)
+    are still imported on the worker.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
