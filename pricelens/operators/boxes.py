@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref, finite_or_null, names_of
-from pricelens.operators.quantiles import _join_on_keys, approx_segment_quantiles, segment_quantiles
+from pricelens.operators.quantiles import (
+    _join_on_keys,
+    approx_segment_quantiles,
+    segment_quantiles,
+    weighted_segment_quantiles,
+)
 
 QUARTILES = [0.25, 0.5, 0.75]
 BOX_COLUMNS = ["n", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers", "width_weight"]
@@ -91,3 +96,32 @@ def box_outliers(df: DataFrame, dims: Sequence[str] | str | None, x: str, value:
     y = finite_or_null(col_ref(value).cast("double"))
     joined = _join_on_keys(df.where(y.isNotNull()), fences, keys)
     return joined.where((y < F.col("fence_low")) | (y > F.col("fence_high")))
+
+
+def box_stats_from_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Box statistics from (keys, value, count) rows, as if each value were repeated ``count`` times."""
+    keys = list(keys)
+    kc = [col_ref(k) for k in keys]
+    y = finite_or_null(col_ref(value).cast("double"))
+    finite = counts.select(*kc, y.alias("__y"), col_ref(weight).cast("long").alias("__w")) \
+        .where(F.col("__y").isNotNull())
+    q = weighted_segment_quantiles(finite, keys, "__y", "__w", QUARTILES).where(F.col("n") > 0)
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(*kc, F.col("n").cast("long").alias("n"), F.col("quantiles")[0].alias("q1"),
+                      F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3")) \
+        .withColumn("fence_low", F.col("q1") - F.lit(1.5) * iqr) \
+        .withColumn("fence_high", F.col("q3") + F.lit(1.5) * iqr)
+    joined = _join_on_keys(finite, fences.select(*kc, "fence_low", "fence_high"), keys)
+    outside = (F.col("__y") < F.col("fence_low")) | (F.col("__y") > F.col("fence_high"))
+    tails = joined.groupBy(*kc).agg(
+        F.sum(F.when(outside, F.col("__w")).otherwise(0)).alias("n_outliers"),
+        F.min(F.when(~outside, F.col("__y"))).alias("__min_in"),
+        F.max(F.when(~outside, F.col("__y"))).alias("__max_in"))
+    stats = _join_on_keys(fences, tails, keys)
+    return stats.select(
+        *kc, F.col("n"),
+        F.least(F.col("q1"), F.col("__min_in")).alias("whisker_low"),
+        "q1", "median", "q3",
+        F.greatest(F.col("q3"), F.col("__max_in")).alias("whisker_high"),
+        F.col("n_outliers").cast("long"),
+        F.sqrt(F.col("n").cast("double")).alias("width_weight"))

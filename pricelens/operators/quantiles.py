@@ -152,6 +152,23 @@ def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], acc
         F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["__q"])).alias(out_col))
 
 
+def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
+                               probs: Sequence[float], out_col: str = "quantiles",
+                               count_col: str = "n") -> DataFrame:
+    """Exact type-7 quantiles from (keys, value, count) rows, as if each value were repeated.
+
+    Used where values arrive pre-counted (streaming state). Null and NaN values are
+    skipped; a segment with none gets ``n = 0`` and a null array.
+    """
+    keys = list(keys)
+    v = nan_to_null(col_ref(value).cast("double"))
+    w = col_ref(weight).cast("long")
+    base = counts.select(*_key_cols(keys), v.alias("__v"), F.when(v.isNotNull(), w).otherwise(0).alias("__w"))
+    return base.groupBy(*keys).agg(
+        F.sum("__w").alias(count_col),
+        F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("__w")).alias(out_col))
+
+
 def approx_segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                              probs: Sequence[float], accuracy: int = 1000,
                              out_col: str = "quantiles", count_col: str = "n") -> DataFrame:

@@ -55,33 +55,52 @@ def _deciles_reached(total: Column, running: Column) -> Column:
     return F.when(total.isNull() | (total == 0), F.lit(None).cast("int")).otherwise(count.cast("int"))
 
 
-def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
-                 volume_scale: int | None = 2) -> DataFrame:
-    """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
+def level_histogram(prepped: DataFrame, dims: Sequence[str] | str | None,
+                    volume_scale: int | None = 2) -> DataFrame:
+    """Volume per (segment, margin level) as ``level_volume``: null when any summand is null.
 
-    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles).
+    One partial + final hash aggregate; the result has one row per level of a segment.
     """
     dims = names_of(dims)
     vol = F.col("volume_col")
     exact = vol.cast(f"decimal(38,{volume_scale})") if volume_scale is not None else vol
-    hist = prepped.groupBy(*[col_ref(d) for d in dims], F.col("margin_col_rounded")).agg(
-        F.when(F.count(vol) == F.count(F.lit(1)), F.sum(exact)).alias("__level"))
+    return prepped.groupBy(*[col_ref(d) for d in dims], F.col("margin_col_rounded")).agg(
+        F.when(F.count(vol) == F.count(F.lit(1)), F.sum(exact)).alias("level_volume"))
+
+
+def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
+    """Totals, shares, running shares and deciles from a (segment, level) volume histogram.
+
+    Windows partition by segment over the histogram, whose size is bounded by the
+    number of distinct margin levels, not by the number of lines.
+    """
+    dims = names_of(dims)
     seg = Window.partitionBy(*[col_ref(d) for d in dims])
     ordered = seg.orderBy(F.col("margin_col_rounded").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.when(F.count("__level").over(seg) == F.count(F.lit(1)).over(seg), F.sum("__level").over(seg))
-    curve = hist.withColumn("__total", total).withColumn("__running", F.sum("__level").over(ordered))
+    level = F.col("level_volume")
+    total = F.when(F.count(level).over(seg) == F.count(F.lit(1)).over(seg), F.sum(level).over(seg))
+    curve = hist.withColumn("__total", total).withColumn("__running", F.sum(level).over(ordered))
     share = lambda x: F.when(F.col("__total") != 0, x.cast("double") / F.col("__total").cast("double"))
     return curve.select(
         *[col_ref(d) for d in dims],
         F.col("margin_col_rounded"),
-        F.col("__level").cast("double").alias("volume_at_pct_margin"),
+        level.cast("double").alias("volume_at_pct_margin"),
         F.col("__total").cast("double").alias("total_volume_for_dimension"),
-        share(F.col("__level")).alias("pct_volume_of_dimension"),
+        share(level).alias("pct_volume_of_dimension"),
         F.when(F.col("__total").isNotNull(), share(F.col("__running"))).alias("cum_pct_volume_of_dimension"),
         _deciles_reached(F.col("__total"), F.col("__running")).alias("volume_quantile"))
 
 
+def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
+                 volume_scale: int | None = 2) -> DataFrame:
+    """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
+
+    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles).
+    """
+    return curve_from_histogram(level_histogram(prepped, dims, volume_scale), dims)
+
+
 def volume_deciles(curve: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
     """For each (segment, volume_quantile), null included, the row with the lowest margin level."""
     dims = names_of(dims)
