@@ -33,7 +33,7 @@ def _finite_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return df.select(*[col_ref(k) for k in keys], v.alias("__y")).where(F.col("__y").isNotNull())
 
 
-def box_fences(df: DataFrame, keys: Sequence[str], value: str, method: str = "refine",
+def box_fences(df: DataFrame, keys: Sequence[str], value: str, method: str = "auto",
                accuracy: int | None = None) -> DataFrame:
     """Per group: n, q1, median, q3 and the fences ``q1 - 1.5 IQR`` and ``q3 + 1.5 IQR``.
 
@@ -57,7 +57,7 @@ def box_fences(df: DataFrame, keys: Sequence[str], value: str, method: str = "re
 
 
 def grouped_box_stats(df: DataFrame, dims: Sequence[str] | str | None, x: str, value: str,
-                      method: str = "refine", accuracy: int | None = None) -> DataFrame:
+                      method: str = "auto", accuracy: int | None = None) -> DataFrame:
     """Box statistics of ``value`` for each category ``x`` within every combination of ``dims``."""
     keys = names_of(dims) + [x]
     fences = box_fences(df, keys, value, method, accuracy)
@@ -79,13 +79,13 @@ def grouped_box_stats(df: DataFrame, dims: Sequence[str] | str | None, x: str, v
         F.sqrt(F.col("n").cast("double")).alias("width_weight"))
 
 
-def box_stats(df: DataFrame, x: str, value: str, method: str = "refine") -> DataFrame:
+def box_stats(df: DataFrame, x: str, value: str, method: str = "auto") -> DataFrame:
     """Box statistics of ``value`` per category ``x`` (null is a category)."""
     return grouped_box_stats(df, [], x, value, method)
 
 
 def box_outliers(df: DataFrame, dims: Sequence[str] | str | None, x: str, value: str,
-                 method: str = "refine") -> DataFrame:
+                 method: str = "auto") -> DataFrame:
     """The input rows whose finite value lies strictly outside their group's fences.
 
     Every input column is kept, plus ``fence_low`` and ``fence_high``; repeated rows

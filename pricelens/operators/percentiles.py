@@ -46,7 +46,7 @@ def _long_form(quantiles: DataFrame, dims: list[str], q_col: str = "quantiles")
 
 
 def group_percentiles(df: DataFrame, dims: Sequence[str] | str | None, value: str = VALUE_COL,
-                      method: str = "refine") -> DataFrame:
+                      method: str = "auto") -> DataFrame:
     """Nineteen exact type-7 percentiles of ``value`` per segment (see ``quantiles`` for methods)."""
     dims = names_of(dims)
     q = segment_quantiles(df, dims, value, PERCENTILE_PROBS, method=method)

@@ -18,6 +18,12 @@ zero-based position ``(n - 1) * p``):
     Segments of up to ``SMALL_SEGMENT`` values skip the bounds and are ranked whole.
     A hot segment is spread over many tasks in both passes.
 
+``auto`` (default)
+    Counts the values of every segment first (one cheap aggregate whose result has
+    one row per segment) and uses ``single_pass`` when the largest segment holds at
+    most ``SINGLE_PASS_LIMIT`` values, so no task buffers more than that; otherwise
+    ``refine``.
+
 Both methods skip null and NaN and let infinities take part. A segment with no
 value gets a null array.
 """
@@ -38,6 +44,8 @@ _BOUND_MARGIN = 4.0
 # whole, so the sketch margin ``_BOUND_MARGIN * n / accuracy`` is always at least
 # four rows where bounds are used.
 SMALL_SEGMENT = 10000
+# Largest segment (in values) whose distinct values one task may hold in ``percentile``.
+SINGLE_PASS_LIMIT = 1_000_000
 
 
 def _key_cols(keys: Sequence[str]) -> list[Column]:
@@ -68,8 +76,21 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop(*aliases.values())
 
 
+def largest_segment(df: DataFrame, keys: Sequence[str], value: str | Column) -> int:
+    """Number of non-null, non-NaN values in the largest segment (0 when there are none)."""
+    v = nan_to_null(col_ref(value) if isinstance(value, str) else value)
+    per_seg = df.groupBy(*_key_cols(keys)).agg(F.count(v).alias("__n"))
+    return per_seg.agg(F.max("__n")).first()[0] or 0
+
+
+def choose_method(df: DataFrame, keys: Sequence[str], value: str | Column, method: str) -> str:
+    if method != "auto":
+        return method
+    return "single_pass" if largest_segment(df, keys, value) <= SINGLE_PASS_LIMIT else "refine"
+
+
 def segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
-                      probs: Sequence[float], method: str = "refine",
+                      probs: Sequence[float], method: str = "auto",
                       accuracy: int = DEFAULT_ACCURACY, out_col: str = "quantiles",
                       count_col: str = "n") -> DataFrame:
     """One row per segment: the keys, ``n`` valid values and an array of exact quantiles.
@@ -80,6 +101,7 @@ def segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
     keys = list(keys)
     v = nan_to_null(col_ref(value) if isinstance(value, str) else value).cast("double")
     base = df.select(*_key_cols(keys), v.alias("__v"))
+    method = choose_method(base, keys, "__v", method)
     if method == "single_pass":
         return base.groupBy(*keys).agg(
             F.count("__v").alias(count_col),

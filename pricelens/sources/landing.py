@@ -249,20 +249,34 @@ def read_landed_lines(manifest: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def _parsed_fields(layouts: Layouts) -> Column:
+    """All fields of a line as one array of strings, parsed once by ``from_csv``."""
     schema = ", ".join(f"`_f{i}` string" for i in range(layouts.width))
-    return F.from_csv(F.col("line"), schema, CSV_OPTIONS)
+    parsed = F.from_csv(F.col("line"), schema, CSV_OPTIONS)
+    return F.array(*[parsed.getField(f"_f{i}") for i in range(layouts.width)])
 
 
 def raw_field(layouts: Layouts, name: str) -> Column:
-    """The unquoted, trimmed text of column ``name`` in each line's own layout (null if absent)."""
-    expr = None
-    for lid, pos in sorted(layouts.positions(name).items()):
-        field = F.col("__fields").getField(f"_f{pos}")
-        expr = F.when(F.col("layout") == lid, field) if expr is None \
-            else expr.when(F.col("layout") == lid, field)
-    if expr is None:
+    """The unquoted, trimmed text of column ``name`` in each line's own layout (null if absent).
+
+    The field position per layout is a literal array indexed by the line's layout,
+    so the expression stays small however many layouts there are.
+    """
+    where = layouts.positions(name)
+    if not where:
         return F.lit(None).cast("string")
-    return F.when(expr != "", expr)
+    n_layouts = max(lid for lid, _ in layouts.by_header.values()) + 1
+    positions = F.array(*[F.lit(where.get(lid, -1)) for lid in range(n_layouts)])
+    field = F.get(F.col("__fields"), F.get(positions, F.col("layout")))
+    return F.nullif(field, F.lit(""))
+
+
+def with_parsed_fields(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add ``__fields``, every field of the line, parsed once per line.
+
+    The one-element ``explode`` keeps the optimizer from inlining the parse into
+    each output column, which would parse every line once per column.
+    """
+    return lines.select("*", F.explode(F.array(_parsed_fields(layouts))).alias("__fields"))
 
 
 def typed_value(raw: Column, dtype: str) -> Column:
@@ -293,7 +307,7 @@ def parse_landed(lines: DataFrame, layouts: Layouts, spec: Sequence[ColumnSpec]
     Columns are named by the header as written, or cleaned when ``clean_names``.
     """
     types = _spec_types(spec)
-    parsed = lines.withColumn("__fields", _parsed_fields(layouts))
+    parsed = with_parsed_fields(lines, layouts)
     cols = []
     for header in output_headers(layouts, spec):
         name = clean_name(header) if clean_names else header
@@ -324,7 +338,7 @@ def infer_types(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
     One aggregate over all files; a column with no non-null cell is a string.
     """
-    parsed = lines.withColumn("__fields", _parsed_fields(layouts))
+    parsed = with_parsed_fields(lines, layouts)
     rows = []
     for header in layouts.names():
         raw = raw_field(layouts, header)
@@ -369,7 +383,7 @@ def parse_problems(lines: DataFrame, layouts: Layouts,
     ``file_path, line_no, column`` (header as written) and ``raw_value`` (the cell
     text after unquoting and trimming).
     """
-    parsed = lines.withColumn("__fields", _parsed_fields(layouts))
+    parsed = with_parsed_fields(lines, layouts)
     checks = []
     for c in spec:
         if c.dtype == "string" or c.header not in set(layouts.names()):
