@@ -83,7 +83,7 @@ def _inputs(spark: SparkSession, folder: str, cutoff_set: str) -> tuple[DataFram
 
 
 def account_tiers_job(lines: DataFrame, cutoffs: CutoffSet, value: str = REVENUE,
-                      rank_method: str = "window") -> DataFrame:
+                      rank_method: str = "auto") -> DataFrame:
     """Accounts tiered within their sales region; a null region or account is a value of its own."""
     return abcd_classify_named(lines, cutoffs, value, ACCOUNT, [REGION], rank_method=rank_method)
 
