@@ -64,6 +64,24 @@ MARGIN_PCT = "net_margin_pct"
 PRICE_BAND_BOX_STATS_SQL = _box_sql([BAND])
 CHANNEL_REGION_BAND_BOX_STATS_SQL = _box_sql(CHANNEL_REGION + [BAND])
 PRICE_BAND_OUTLIERS_SQL = _outliers_sql([BAND])
+OUTLIER_LINES_WITH_ACCOUNTS_SQL = f"""
+SELECT o.line_id, o.account_id, a.account_name, a.account_segment, o.order_channel, o.sales_region,
+       o.customer_price_band, o.net_margin_pct,
+       CASE WHEN o.net_margin_pct < o.fence_low THEN 'low' ELSE 'high' END AS side
+FROM (
+  WITH v AS (SELECT order_channel, sales_region, customer_price_band, net_margin_pct AS y FROM txn_lines
+             WHERE net_margin_pct IS NOT NULL AND isfinite(net_margin_pct)),
+  q AS (SELECT order_channel, sales_region, customer_price_band, quantile_cont(y, 0.25) AS q1,
+               quantile_cont(y, 0.75) AS q3 FROM v GROUP BY ALL)
+  SELECT t.line_id, t.account_id, t.order_channel, t.sales_region, t.customer_price_band, t.net_margin_pct,
+         q.q1 - 1.5 * (q.q3 - q.q1) AS fence_low, q.q3 + 1.5 * (q.q3 - q.q1) AS fence_high
+  FROM txn_lines t JOIN q ON t.order_channel IS NOT DISTINCT FROM q.order_channel
+    AND t.sales_region IS NOT DISTINCT FROM q.sales_region
+    AND t.customer_price_band IS NOT DISTINCT FROM q.customer_price_band
+  WHERE isfinite(t.net_margin_pct)
+) o LEFT JOIN accounts a ON o.account_id = a.account_id
+WHERE o.net_margin_pct < o.fence_low OR o.net_margin_pct > o.fence_high
+"""
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,12 @@ from pricelens.operators.percentiles import (
     peer_bracket,
     prep_values,
 )
-from pricelens.plans.tier_jobs import STANDARD_SET, account_tiers_job, lines_with_tier_job
+from pricelens.plans.tier_jobs import (
+    LINES_WITH_TIER_LABEL_SOURCE,
+    STANDARD_SET,
+    account_tiers_job,
+    lines_with_tier_job,
+)
 from pricelens.sources.tables import read_table
 
 # DuckDB statement of 19 type-7 percentiles per segment, used by the tests.
@@ -44,6 +49,21 @@ DISCOUNT_PERCENTILES_BY_BAND_SQL = _percentiles_sql(
 MONTHLY_MARGIN_PERCENTILES_SQL = _percentiles_sql(
     ["month", "sales_region"], "net_margin_pct",
     "(SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, * FROM txn_lines)")
+MARGIN_PERCENTILES_BY_TIER_SQL = _percentiles_sql(["sales_region", "label"], "net_margin_pct",
+                                                  LINES_WITH_TIER_LABEL_SOURCE)
+LINE_PEER_BRACKET_SQL = """
+WITH q AS (
+  SELECT sales_region, order_channel,
+         quantile_cont(CASE WHEN isnan(net_margin_pct) THEN NULL ELSE net_margin_pct END,
+                       [0.05,0.1,0.15,0.2,0.25,0.3,0.35,0.4,0.45,0.5,0.55,0.6,0.65,0.7,0.75,0.8,0.85,0.9,0.95]) AS qs
+  FROM txn_lines GROUP BY ALL
+)
+SELECT t.line_id, t.sales_region, t.order_channel, t.net_margin_pct,
+       CASE WHEN t.net_margin_pct IS NULL OR isnan(t.net_margin_pct) OR q.qs IS NULL THEN NULL
+            ELSE CAST(len(list_filter(q.qs, lambda x: x <= t.net_margin_pct)) AS INTEGER) END AS bracket
+FROM txn_lines t JOIN q ON t.sales_region IS NOT DISTINCT FROM q.sales_region
+                       AND t.order_channel IS NOT DISTINCT FROM q.order_channel
+"""
 PREP_VALUES_SQL = "SELECT sales_region, order_channel, net_margin_pct AS value_col FROM txn_lines"
 
 REGION_CHANNEL = ["sales_region", "order_channel"]

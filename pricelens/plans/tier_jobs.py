@@ -26,9 +26,10 @@ from pricelens.operators.ranking import cume_dist_within
 from pricelens.session import new_work_dir
 from pricelens.sources.tables import read_table, write_table
 
-# DuckDB statement of the regional account tiers, used by the tests as an
-# independent statement of the rules. Placeholders: {value} and {cutoff_set}.
-ACCOUNT_TIERS_SQL_TEMPLATE = """
+# DuckDB statement of tiering, used by the tests as an independent statement of the
+# rules. Placeholders: {dims_sel} ("a, b, "), {group} ("a, b, obj"), {partition}
+# ("a, b, "), {obj}, {value}, {cutoff_set} and {source} (a table or subquery).
+TIERS_SQL_TEMPLATE = """
 WITH cut AS (
   SELECT label, min_pct_lower_values,
          COALESCE(interval_id, CAST(row_number() OVER (ORDER BY min_pct_lower_values) AS INTEGER)) AS interval_id
@@ -36,14 +37,14 @@ WITH cut AS (
 ),
 last_cut AS (SELECT max(min_pct_lower_values) AS t_last FROM cut),
 totals AS (
-  SELECT sales_region, account_id,
+  SELECT {dims_sel}{obj},
          CASE WHEN count({value}) = count(*)
               THEN CAST(sum(CAST({value} AS DECIMAL(38,2))) AS DOUBLE) END AS total
-  FROM txn_lines GROUP BY sales_region, account_id
+  FROM {source} GROUP BY {group}
 ),
 ranked AS (
   SELECT *, CASE WHEN total IS NOT NULL THEN
-           cume_dist() OVER (PARTITION BY sales_region, total IS NULL ORDER BY total) END AS cumedist_pct
+           cume_dist() OVER (PARTITION BY {partition} total IS NULL ORDER BY total) END AS cumedist_pct
   FROM totals
 ),
 bucketed AS (
@@ -53,22 +54,97 @@ bucketed AS (
      AS interval_id
   FROM ranked r
 )
-SELECT b.sales_region, b.account_id,
-       b.total AS abcd_aggregated_value_for_account_id_by_sales_region,
-       b.cumedist_pct,
+SELECT b.*,
        CASE WHEN b.cumedist_pct IS NULL THEN 'PNA'
             ELSE 'P' || CAST(CAST(round_even(b.cumedist_pct * 100, 0) AS BIGINT) AS VARCHAR) END
          AS percentile_name,
-       b.interval_id,
-       c.label AS abcd_label_for_account_id_by_sales_region,
-       c.min_pct_lower_values
+       c.label, c.min_pct_lower_values
 FROM bucketed b LEFT JOIN cut c ON b.interval_id = c.interval_id
 """
 
-ACCOUNT_REVENUE_TIERS_SQL = ACCOUNT_TIERS_SQL_TEMPLATE.format(value="net_revenue", cutoff_set="abcd_standard")
-ACCOUNT_MARGIN_TIERS_SQL = ACCOUNT_TIERS_SQL_TEMPLATE.format(value="net_margin", cutoff_set="abc_classic")
-UNNUMBERED_TIERS_SQL = ACCOUNT_TIERS_SQL_TEMPLATE.format(value="net_revenue", cutoff_set="bands_unnumbered")
-LATE_START_TIERS_SQL = ACCOUNT_TIERS_SQL_TEMPLATE.format(value="net_revenue", cutoff_set="starts_late")
+
+def tiers_sql(dims: list[str], obj: str, value: str = "net_revenue", cutoff_set: str = "abcd_standard",
+              source: str = "txn_lines") -> str:
+    return TIERS_SQL_TEMPLATE.format(
+        dims_sel="".join(f"{d}, " for d in dims), group=", ".join(dims + [obj]),
+        partition="".join(f"{d}, " for d in dims), obj=obj, value=value, cutoff_set=cutoff_set, source=source)
+
+
+def _named_account_sql(value: str = "net_revenue", cutoff_set: str = "abcd_standard",
+                       source: str = "txn_lines") -> str:
+    return f"""
+SELECT sales_region, account_id, total AS abcd_aggregated_value_for_account_id_by_sales_region,
+       cumedist_pct, percentile_name, interval_id, label AS abcd_label_for_account_id_by_sales_region,
+       min_pct_lower_values
+FROM ({tiers_sql(["sales_region"], "account_id", value, cutoff_set, source)})
+"""
+
+
+def _long_sql(dims: list[str], obj: str) -> str:
+    return f"""
+SELECT CAST({obj} AS VARCHAR) AS identifier_value, '{obj}' AS identifier_variable, total AS aggregated_value,
+       'net_revenue' AS value_variable, '{"_".join(dims)}' AS dimension, label
+FROM ({tiers_sql(dims, obj)})
+"""
+
+
+ACCOUNT_REVENUE_TIERS_SQL = _named_account_sql()
+ACCOUNT_MARGIN_TIERS_SQL = _named_account_sql("net_margin", "abc_classic")
+UNNUMBERED_TIERS_SQL = _named_account_sql(cutoff_set="bands_unnumbered")
+LATE_START_TIERS_SQL = _named_account_sql(cutoff_set="starts_late")
+PRODUCT_TIERS_SQL = f"""
+SELECT product_level_1, product_id, total AS abcd_for_product_id_on_product_level_1, cumedist_pct,
+       percentile_name, interval_id, label, min_pct_lower_values
+FROM ({tiers_sql(["product_level_1"], "product_id")})
+"""
+ACCOUNT_TIERS_LONG_SQL = _long_sql(["sales_region"], "account_id")
+STACKED_TIERS_LONG_SQL = f"{_long_sql(['sales_region'], 'account_id')} UNION ALL {_long_sql(['product_level_1'], 'product_id')}"
+PRODUCT_TIERS_WITH_MASTER_SQL = f"""
+SELECT t.product_level_1, t.product_id, p.sku, p.product_name, p.status,
+       t.total AS abcd_for_product_id_on_product_level_1, t.cumedist_pct, t.label
+FROM ({tiers_sql(["product_level_1"], "product_id")}) t LEFT JOIN products p ON t.product_id = p.product_id
+"""
+TIER_COUNTS_BY_REGION_SQL = f"""
+SELECT sales_region, label, count(*) AS accounts, sum(total) AS revenue,
+       count(*) / sum(count(*)) OVER (PARTITION BY sales_region) AS share_of_accounts
+FROM ({tiers_sql(["sales_region"], "account_id")}) GROUP BY sales_region, label
+"""
+TIER_MIGRATION_SQL = f"""
+SELECT COALESCE(a.sales_region, b.sales_region) AS sales_region, COALESCE(a.account_id, b.account_id) AS account_id,
+       a.total AS total_2023, a.label AS label_2023, b.total AS total_2024, b.label AS label_2024,
+       CASE WHEN a.label IS NULL OR b.label IS NULL THEN NULL
+            WHEN b.interval_id > a.interval_id THEN 'up' WHEN b.interval_id < a.interval_id THEN 'down'
+            ELSE 'same' END AS moved
+FROM ({tiers_sql(["sales_region"], "account_id", source="(SELECT * FROM txn_lines WHERE year(invoice_ts) = 2023)")}) a
+FULL OUTER JOIN ({tiers_sql(["sales_region"], "account_id", source="(SELECT * FROM txn_lines WHERE year(invoice_ts) = 2024)")}) b
+  ON a.sales_region IS NOT DISTINCT FROM b.sales_region AND a.account_id IS NOT DISTINCT FROM b.account_id
+"""
+LATE_LINE_TIER_CHANGES_SQL = f"""
+SELECT COALESCE(a.sales_region, b.sales_region) AS sales_region, COALESCE(a.account_id, b.account_id) AS account_id,
+       a.label AS label_as_of, b.label AS label_final, a.total AS total_as_of, b.total AS total_final
+FROM ({tiers_sql(["sales_region"], "account_id", source="(SELECT * FROM txn_lines WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')")}) a
+FULL OUTER JOIN ({tiers_sql(["sales_region"], "account_id")}) b
+  ON a.sales_region IS NOT DISTINCT FROM b.sales_region AND a.account_id IS NOT DISTINCT FROM b.account_id
+WHERE a.label IS DISTINCT FROM b.label
+"""
+_SNAPSHOT_SOURCE = """(
+  SELECT m.snapshot_month, t.* FROM
+    (SELECT CAST(unnest(generate_series(min(date_trunc('month', invoice_ts)), max(date_trunc('month', invoice_ts)),
+                                         INTERVAL 1 MONTH)) AS DATE) AS snapshot_month FROM txn_lines) m
+    JOIN txn_lines t ON t.invoice_ts < m.snapshot_month + INTERVAL 1 MONTH)"""
+MONTHLY_TIER_SNAPSHOTS_SQL = f"""
+SELECT snapshot_month, sales_region, account_id, total, cumedist_pct, label
+FROM ({tiers_sql(["snapshot_month", "sales_region"], "account_id", source=_SNAPSHOT_SOURCE)})
+"""
+LINES_WITH_ACCOUNT_TIER_SQL = f"""
+SELECT t.*, k.label AS account_tier_label, k.cumedist_pct AS account_cumedist_pct
+FROM txn_lines t LEFT JOIN ({tiers_sql(["sales_region"], "account_id")}) k
+  ON t.sales_region IS NOT DISTINCT FROM k.sales_region AND t.account_id IS NOT DISTINCT FROM k.account_id
+"""
+LINES_WITH_TIER_LABEL_SOURCE = f"""(
+SELECT t.*, k.label AS label
+FROM txn_lines t LEFT JOIN ({tiers_sql(["sales_region"], "account_id")}) k
+  ON t.sales_region IS NOT DISTINCT FROM k.sales_region AND t.account_id IS NOT DISTINCT FROM k.account_id)"""
 
 STANDARD_SET = "abcd_standard"
 REGION = "sales_region"

@@ -12,7 +12,12 @@ from pricelens.operators.volume import (
     volume_curve,
     volume_deciles,
 )
-from pricelens.plans.tier_jobs import STANDARD_SET, account_tiers_job, lines_with_tier_job
+from pricelens.plans.tier_jobs import (
+    LINES_WITH_TIER_LABEL_SOURCE,
+    STANDARD_SET,
+    account_tiers_job,
+    lines_with_tier_job,
+)
 from pricelens.sources.tables import read_table
 
 # DuckDB statement of the margin-by-volume curve, used by the tests.
@@ -83,6 +88,7 @@ REGION_BAND_VOLUME_DECILES_SQL = _deciles_sql(SEGMENT)
 PRODUCT_LEVEL_VOLUME_CURVE_SQL = _curve_sql(["product_level_2"])
 OVERALL_VOLUME_DECILES_SQL = _deciles_sql([])
 MONTHLY_VOLUME_DECILES_SQL = _deciles_sql(["month", "sales_region"], MONTHLY_SOURCE)
+MARGIN_DECILES_BY_TIER_SQL = _deciles_sql(["sales_region", "label"], LINES_WITH_TIER_LABEL_SOURCE)
 PREP_MARGIN_VOLUME_SQL = """
 SELECT sales_region, customer_price_band, net_margin AS margin_col, net_revenue AS volume_col,
   CASE WHEN net_margin IS NULL OR net_revenue IS NULL THEN NULL

@@ -92,3 +92,12 @@ def test_large_segment_path_matches_single_pass(spark, monkeypatch):
         a = quantiles.segment_quantiles(lines, dims, "net_margin_pct", probs, method="refine", accuracy=20)
         b = quantiles.segment_quantiles(lines, dims, "net_margin_pct", probs, method="single_pass")
         assert_same_rows(a, b)
+
+
+@pytest.mark.parametrize("query,sql", [
+    ("margin_percentiles_by_tier", pj.MARGIN_PERCENTILES_BY_TIER_SQL),
+    ("line_peer_bracket", pj.LINE_PEER_BRACKET_SQL),
+])
+def test_peer_jobs_match_sql(spark, query, sql):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(pj, query)(spark, folder), duckdb_frame(folder, sql))

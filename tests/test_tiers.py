@@ -62,3 +62,30 @@ def test_unusable_sets_rejected(spark):
         load_cutoff_set(bad, "s")
     check = tier_jobs.check_cutoff_sets(bad).collect()[0]
     assert check["usable"] is False and check["problem"]
+
+
+@pytest.mark.parametrize("query,sql", [
+    ("abcd_classify_products", tier_jobs.PRODUCT_TIERS_SQL),
+    ("abcd_classify_long_accounts", tier_jobs.ACCOUNT_TIERS_LONG_SQL),
+    ("abcd_tiers_stacked", tier_jobs.STACKED_TIERS_LONG_SQL),
+    ("product_tiers_with_master", tier_jobs.PRODUCT_TIERS_WITH_MASTER_SQL),
+    ("tier_counts_by_region", tier_jobs.TIER_COUNTS_BY_REGION_SQL),
+    ("tier_migration_yoy", tier_jobs.TIER_MIGRATION_SQL),
+    ("late_line_tier_changes", tier_jobs.LATE_LINE_TIER_CHANGES_SQL),
+    ("monthly_tier_snapshots", tier_jobs.MONTHLY_TIER_SNAPSHOTS_SQL),
+    ("lines_with_account_tier", tier_jobs.LINES_WITH_ACCOUNT_TIER_SQL),
+])
+def test_tier_jobs_match_sql(spark, query, sql):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(tier_jobs, query)(spark, folder), duckdb_frame(folder, sql))
+
+
+@pytest.mark.parametrize("query", ["account_abcd_tiers", "tier_migration_yoy", "late_line_tier_changes",
+                                   "monthly_tier_snapshots"])
+def test_tier_jobs_on_odd_rows(spark, query):
+    folder = data_dir("odd")
+    sql = {"account_abcd_tiers": tier_jobs.ACCOUNT_REVENUE_TIERS_SQL,
+           "tier_migration_yoy": tier_jobs.TIER_MIGRATION_SQL,
+           "late_line_tier_changes": tier_jobs.LATE_LINE_TIER_CHANGES_SQL,
+           "monthly_tier_snapshots": tier_jobs.MONTHLY_TIER_SNAPSHOTS_SQL}[query]
+    assert_same_rows(getattr(tier_jobs, query)(spark, folder), duckdb_frame(folder, sql))

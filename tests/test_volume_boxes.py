@@ -80,3 +80,12 @@ def test_approx_boxes_within_rank_error(spark):
     assert approx.keys() == exact.keys()
     for k, r in approx.items():
         assert r["n"] == exact[k]["n"] and r["q1"] <= r["median"] <= r["q3"]
+
+
+@pytest.mark.parametrize("module,query,sql", [
+    (vj, "margin_deciles_by_tier", vj.MARGIN_DECILES_BY_TIER_SQL),
+    (bj, "outlier_lines_with_accounts", bj.OUTLIER_LINES_WITH_ACCOUNTS_SQL),
+])
+def test_enriched_jobs_match_sql(spark, module, query, sql):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(module, query)(spark, folder), duckdb_frame(folder, sql))
