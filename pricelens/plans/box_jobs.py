@@ -64,6 +64,7 @@ MARGIN_PCT = "net_margin_pct"
 PRICE_BAND_BOX_STATS_SQL = _box_sql([BAND])
 CHANNEL_REGION_BAND_BOX_STATS_SQL = _box_sql(CHANNEL_REGION + [BAND])
 PRICE_BAND_OUTLIERS_SQL = _outliers_sql([BAND])
+DISCOUNT_BOX_STATS_BY_PRODUCT_LEVEL_SQL = _box_sql(["order_channel", "product_level_2"], "discount_on_theoretical")
 OUTLIER_LINES_WITH_ACCOUNTS_SQL = f"""
 SELECT o.line_id, o.account_id, a.account_name, a.account_segment, o.order_channel, o.sales_region,
        o.customer_price_band, o.net_margin_pct,
@@ -121,3 +122,12 @@ def outlier_lines_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
     side = F.when(col_ref(MARGIN_PCT) < F.col("fence_low"), F.lit("low")).otherwise(F.lit("high"))
     return enriched.select("line_id", "account_id", "account_name", "account_segment", *CHANNEL_REGION, BAND,
                            MARGIN_PCT, side.alias("side"))
+
+
+def discount_box_stats_by_product_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of the discount on theoretical revenue by product level 2 within each channel.
+
+    Shows where discounting spreads widest and which product groups carry outlier discounts.
+    """
+    return grouped_box_stats(_lines(spark, folder), ["order_channel"], "product_level_2",
+                             "discount_on_theoretical")

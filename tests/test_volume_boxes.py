@@ -89,3 +89,9 @@ def test_approx_boxes_within_rank_error(spark):
 def test_enriched_jobs_match_sql(spark, module, query, sql):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(module, query)(spark, folder), duckdb_frame(folder, sql))
+
+
+def test_discount_boxes_match_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same_rows(bj.discount_box_stats_by_product_level(spark, folder),
+                     duckdb_frame(folder, bj.DISCOUNT_BOX_STATS_BY_PRODUCT_LEVEL_SQL))
