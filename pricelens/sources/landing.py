@@ -357,19 +357,41 @@ def infer_types(lines: DataFrame, layouts: Layouts) -> DataFrame:
     return counts.select("path", "column", guess.alias("dtype"))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read one CSV file with each column's type guessed from its content, plus lineage.
+# Type guesses widen in this order when files disagree: a value keeps its value.
+_WIDER = {("bigint", "double"): "double", ("double", "bigint"): "double"}
 
-    Columns keep their header names as written.
+
+def _widen(a: str, b: str) -> str:
+    if a == b:
+        return a
+    return _WIDER.get((a, b), "string")
+
+
+def read_csv_inferred_many(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """Read many CSV files, guessing each column's type per file from its non-null cells.
+
+    One aggregate guesses a type per (file, column); where files disagree the column
+    takes the narrowest type that keeps every file's values (bigint and double give
+    double, anything else text). Columns keep their header names as written.
     """
-    manifest = spark.createDataFrame([(path,)], "path string")
     layouts = discover_layouts(manifest)
     lines = read_landed_lines(manifest, layouts)
-    guessed = {r["column"]: r["dtype"] for r in infer_types(lines, layouts).collect()}
-    spec = [ColumnSpec(h, guessed.get(h, "string")) for h in layouts.names()]
+    per_file = infer_types(lines, layouts).select("column", "dtype").distinct().collect()
+    widened: dict[str, str] = {}
+    for r in per_file:
+        widened[r["column"]] = _widen(widened.get(r["column"], r["dtype"]), r["dtype"])
+    spec = [ColumnSpec(h, widened.get(h, "string")) for h in layouts.names()]
     return parse_landed(lines, layouts, spec, clean_names=False)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read one CSV file with each column's type guessed from its content, plus lineage.
+
+    Columns keep their header names as written.
+    """
+    return read_csv_inferred_many(spark, spark.createDataFrame([(path,)], "path string"))
+
+
 def with_file_name(df: DataFrame, path_col: str = LINEAGE_COL, separator: str = "/",
                    out_col: str = "file_name") -> DataFrame:
     """Add the part of each row's path after the last separator (a regex); the whole path if none."""
