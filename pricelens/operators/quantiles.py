@@ -163,7 +163,7 @@ def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], acc
                            picked, keys + ["__g"], "left")
     lov = F.element_at("__vals", F.col("__lo_i") - F.col("__base"))
     hiv = F.element_at("__vals", F.col("__hi_i") - F.col("__base"))
-    interp = F.when(F.col("__lo_i") == F.col("__hi_i"), lov) \
+    interp = F.when((F.col("__lo_i") == F.col("__hi_i")) | (lov == hiv), lov) \
         .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * lov
                    + (F.col("__pos") - F.col("__lo_i").cast("double")) * hiv)
     per_seg = solved.groupBy(*keys).agg(
@@ -176,19 +176,89 @@ def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], acc
 
 def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
                                probs: Sequence[float], out_col: str = "quantiles",
-                               count_col: str = "n") -> DataFrame:
+                               count_col: str = "n", method: str = "auto",
+                               buckets: int = 1024, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact type-7 quantiles from (keys, value, count) rows, as if each value were repeated.
 
     Used where values arrive pre-counted (streaming state). Null and NaN values are
     skipped; a segment with none gets ``n = 0`` and a null array.
+
+    ``single_pass`` is Spark's weighted ``percentile`` (a segment's distinct values in
+    one task). ``bucketed`` cuts each segment's values into ranges by sketch bounds,
+    sums the weights per range, and sorts only the few ranges that hold a target
+    position, so no task holds more than about ``1 / buckets`` of a segment.
+    ``auto`` picks ``single_pass`` while the largest segment has at most
+    ``SINGLE_PASS_LIMIT`` distinct values.
     """
     keys = list(keys)
+    kc = _key_cols(keys)
     v = nan_to_null(col_ref(value).cast("double"))
     w = col_ref(weight).cast("long")
-    base = counts.select(*_key_cols(keys), v.alias("__v"), F.when(v.isNotNull(), w).otherwise(0).alias("__w"))
-    return base.groupBy(*keys).agg(
-        F.sum("__w").alias(count_col),
-        F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("__w")).alias(out_col))
+    base = counts.select(*kc, v.alias("__v"), F.when(v.isNotNull(), w).otherwise(0).alias("__w"))
+    if method == "auto":
+        largest = base.groupBy(*kc).agg(F.count("__v").alias("__d")).agg(F.max("__d")).first()[0] or 0
+        method = "single_pass" if largest <= SINGLE_PASS_LIMIT else "bucketed"
+    if method == "single_pass":
+        return base.groupBy(*keys).agg(
+            F.sum("__w").alias(count_col),
+            F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("__w")).alias(out_col))
+    if method != "bucketed":
+        raise ValueError(f"unknown weighted quantile method {method!r}")
+    return _bucketed_weighted(base, keys, list(probs), buckets, accuracy, out_col, count_col)
+
+
+def _bucketed_weighted(base: DataFrame, keys: list[str], probs: list[float], buckets: int, accuracy: int,
+                       out_col: str, count_col: str) -> DataFrame:
+    from pricelens.operators.ranking import _bucket_index
+
+    kc = _key_cols(keys)
+    depth = max(1, (buckets - 1).bit_length())
+    grid = [(i + 1) / (1 << depth) for i in range((1 << depth) - 1)]
+    valued = base.where(F.col("__v").isNotNull() & (F.col("__w") > 0))
+    stats = base.groupBy(*keys).agg(
+        F.sum("__w").alias("__n"),
+        F.array_sort(F.percentile_approx("__v", grid, accuracy)).alias("__bounds"))
+    placed = _join_on_keys(valued, stats.select(*kc, "__bounds"), keys) \
+        .withColumn("__bucket", _bucket_index(F.col("__v"), "__bounds", depth)).drop("__bounds")
+
+    # Weight before each range (a table of at most ``buckets`` rows per segment).
+    per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__bw"))
+    before = Window.partitionBy(*kc).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("__before", F.coalesce(F.sum("__bw").over(before), F.lit(0)))
+
+    # Target positions and the ranges that hold them.
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+    targets = stats.where(F.col("__n") > 0).select(*kc, "__n", F.posexplode(prob_arr).alias("__k", "__p")) \
+        .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
+        .withColumn("__lo_i", F.floor("__pos").cast("long")) \
+        .withColumn("__hi_i", F.ceil("__pos").cast("long"))
+    needs = targets.groupBy(*keys).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array("__lo_i", "__hi_i")))).alias("__need"))
+    wanted = _join_on_keys(offsets, needs, keys).withColumn(
+        "__hits", F.filter("__need", lambda i: (i >= F.col("__before"))
+                           & (i < F.col("__before") + F.col("__bw")))) \
+        .where(F.size("__hits") > 0).select(*kc, "__bucket", "__before", "__hits")
+
+    # Sort only the wanted ranges; each row covers positions [cum - w, cum) of the segment.
+    rows = _join_on_keys(placed, wanted, keys + ["__bucket"])
+    run = Window.partitionBy(*kc, F.col("__bucket")).orderBy("__v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = rows.withColumn("__cum", F.col("__before") + F.sum("__w").over(run))
+    at = covered.select(*kc, "__v", F.explode(F.filter(
+        "__hits", lambda i: (i >= F.col("__cum") - F.col("__w")) & (i < F.col("__cum")))).alias("__i"))
+    values = at.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__vals"))
+
+    solved = _join_on_keys(targets, values, keys, "left")
+    lov = F.element_at("__vals", F.col("__lo_i"))
+    hiv = F.element_at("__vals", F.col("__hi_i"))
+    interp = F.when((F.col("__lo_i") == F.col("__hi_i")) | (lov == hiv), lov) \
+        .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * lov
+                   + (F.col("__pos") - F.col("__lo_i").cast("double")) * hiv)
+    per_seg = solved.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("__k"), interp.alias("__q")))).alias("__qs"))
+    result = _join_on_keys(stats.select(*kc, "__n"), per_seg, keys, "left")
+    return result.select(*kc, F.col("__n").alias(count_col),
+                         F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["__q"])).alias(out_col))
 
 
 def approx_segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,

@@ -101,3 +101,17 @@ def test_large_segment_path_matches_single_pass(spark, monkeypatch):
 def test_peer_jobs_match_sql(spark, query, sql):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(pj, query)(spark, folder), duckdb_frame(folder, sql))
+
+
+def test_bucketed_weighted_quantiles_match_single_pass(spark):
+    from pyspark.sql import functions as F
+
+    from pricelens.operators.quantiles import weighted_segment_quantiles
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/txn_lines.parquet")
+    counts = lines.groupBy("sales_region", F.round("net_margin_pct", 2).alias("v")).agg(F.count("*").alias("c"))
+    probs = [k / 20 for k in range(1, 20)] + [0.0, 1.0]
+    for dims in (["sales_region"], []):
+        a = weighted_segment_quantiles(counts, dims, "v", "c", probs, method="bucketed", buckets=16)
+        b = weighted_segment_quantiles(counts, dims, "v", "c", probs, method="single_pass")
+        assert_same_rows(a, b)
