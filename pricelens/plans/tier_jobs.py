@@ -136,6 +136,20 @@ MONTHLY_TIER_SNAPSHOTS_SQL = f"""
 SELECT snapshot_month, sales_region, account_id, total, cumedist_pct, label
 FROM ({tiers_sql(["snapshot_month", "sales_region"], "account_id", source=_SNAPSHOT_SOURCE)})
 """
+TIER_STABILITY_SQL = f"""
+WITH s AS ({MONTHLY_TIER_SNAPSHOTS_SQL}),
+c AS (
+  SELECT *, lag(label) OVER (PARTITION BY sales_region, account_id ORDER BY snapshot_month) AS prev_label,
+         row_number() OVER (PARTITION BY sales_region, account_id ORDER BY snapshot_month) AS rn
+  FROM s
+)
+SELECT sales_region, account_id, count(*) AS snapshots,
+       count(*) FILTER (WHERE rn > 1 AND label IS DISTINCT FROM prev_label) AS tier_changes,
+       CASE WHEN count(*) > 1 THEN 1 - (count(*) FILTER (WHERE rn > 1 AND label IS DISTINCT FROM prev_label))
+                                    / (count(*) - 1) END AS share_kept,
+       arg_max(label, snapshot_month) AS last_label
+FROM c GROUP BY sales_region, account_id
+"""
 LINES_WITH_ACCOUNT_TIER_SQL = f"""
 SELECT t.*, k.label AS account_tier_label, k.cumedist_pct AS account_cumedist_pct
 FROM txn_lines t LEFT JOIN ({tiers_sql(["sales_region"], "account_id")}) k
@@ -390,6 +404,33 @@ def monthly_tier_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(out, new_work_dir(spark, "monthly_tier_snapshots"))
 
 
+def tier_stability_job(snapshots: DataFrame) -> DataFrame:
+    """Per account: snapshots held, tier changes between consecutive months, the share of
+    month-to-month steps that kept the tier, and the latest tier.
+
+    One window per (region, account) over its months; no row leaves its account.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(REGION, ACCOUNT).orderBy("snapshot_month")
+    steps = snapshots.withColumn("__prev", F.lag("label").over(w)) \
+        .withColumn("__rn", F.row_number().over(w))
+    changed = (F.col("__rn") > 1) & ~F.col("label").eqNullSafe(F.col("__prev"))
+    out = steps.groupBy(REGION, ACCOUNT).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count(F.when(changed, 1)).alias("tier_changes"),
+        F.max_by("label", "snapshot_month").alias("last_label"))
+    share = F.when(F.col("snapshots") > 1,
+                   F.lit(1.0) - F.col("tier_changes") / (F.col("snapshots") - 1))
+    return out.select(REGION, ACCOUNT, "snapshots", "tier_changes", share.alias("share_kept"), "last_label")
+
+
+def tier_stability_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each account's regional tier changes from one month-end snapshot to the next."""
+    lines, cutoffs = _inputs(spark, folder, STANDARD_SET)
+    return tier_stability_job(monthly_snapshots_job(lines, cutoffs))
+
+
 __all__ = [
     "account_abcd_tiers", "account_margin_tiers", "tiers_unnumbered_cutoffs",
     "tiers_late_first_threshold", "approx_account_tiers", "abcd_classify_products",

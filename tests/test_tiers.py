@@ -89,3 +89,9 @@ def test_tier_jobs_on_odd_rows(spark, query):
            "late_line_tier_changes": tier_jobs.LATE_LINE_TIER_CHANGES_SQL,
            "monthly_tier_snapshots": tier_jobs.MONTHLY_TIER_SNAPSHOTS_SQL}[query]
     assert_same_rows(getattr(tier_jobs, query)(spark, folder), duckdb_frame(folder, sql))
+
+
+def test_tier_stability_matches_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same_rows(tier_jobs.tier_stability_by_account(spark, folder),
+                     duckdb_frame(folder, tier_jobs.TIER_STABILITY_SQL))
