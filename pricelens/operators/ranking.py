@@ -89,10 +89,10 @@ def _bucketed_cume_dist(df: DataFrame, keys: list[str], value: str, out_col: str
     # Running count inside each range, then the global count at or below each value.
     wr = Window.partitionBy(*[col_ref(k) for k in keys], F.col("__bucket")).orderBy("__val") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = placed.withColumn("__run", F.sum("__cnt").over(wr))
+    local = placed.withColumn("__rank_running", F.sum("__cnt").over(wr))
     ranked_vals = _join_on_keys(local, offsets, keys + ["__bucket"]).select(
         *[col_ref(k) for k in keys], F.col("__val"),
-        ((F.col("__before") + F.col("__run")) / F.col("__seg_n")).alias(out_col))
+        ((F.col("__before") + F.col("__rank_running")) / F.col("__seg_n")).alias(out_col))
 
     joined = _join_on_keys(df.withColumn("__val", v), ranked_vals, keys + ["__val"], "left")
     return joined.drop("__val")

@@ -16,6 +16,7 @@ from pricelens.operators.tiers import (
     abcd_classify,
     abcd_classify_long,
     abcd_classify_named,
+    choose_rank_method,
     interval_of,
     object_totals,
     rank_and_tier,
@@ -273,8 +274,9 @@ def _tiers_per_run(lines: DataFrame, cutoffs: CutoffSet, run: F.Column, run_col:
     """Tiers of several runs at once: one aggregate keyed by (run, region, account) and one rank
     partitioned by (run, region). ``run`` may be null for lines outside every run."""
     tagged = lines.withColumn(run_col, run).where(F.col(run_col).isNotNull())
+    method = choose_rank_method(tagged, ACCOUNT, [run_col, REGION], "auto")
     totals = object_totals(tagged, REVENUE, ACCOUNT, [run_col, REGION], "total")
-    return rank_and_tier(totals, cutoffs, [run_col, REGION], "total")
+    return rank_and_tier(totals, cutoffs, [run_col, REGION], "total", rank_method=method)
 
 
 def tier_migration_job(lines: DataFrame, cutoffs: CutoffSet, first_year: int = 2023,
@@ -322,7 +324,11 @@ def late_line_changes_job(lines: DataFrame, cutoffs: CutoffSet, as_of: str) -> D
     early_run = pairs.where(F.col("__n_early") > 0).select(
         F.lit(0).alias("__run"), REGION, ACCOUNT,
         F.when(F.col("__n_early") == F.col("__nn_early"), F.col("__sum_early")).alias("total"))
-    tiers = rank_and_tier(final_run.unionByName(early_run), cutoffs, ["__run", REGION], "total")
+    # A run's segment never holds more accounts than its region, so the region
+    # decides the rank method for both runs.
+    method = choose_rank_method(lines, ACCOUNT, [REGION], "auto")
+    tiers = rank_and_tier(final_run.unionByName(early_run), cutoffs, ["__run", REGION], "total",
+                          rank_method=method)
     wide = tiers.groupBy(REGION, ACCOUNT).agg(
         F.max(F.when(F.col("__run") == 0, F.col("label"))).alias("label_as_of"),
         F.max(F.when(F.col("__run") == 1, F.col("label"))).alias("label_final"),
@@ -390,8 +396,10 @@ def monthly_snapshots_job(lines: DataFrame, cutoffs: CutoffSet) -> DataFrame:
     cum = filled.withColumn("__run", F.sum("__sum").over(w)) \
         .withColumn("__run_nulls", F.sum(F.coalesce(F.col("__nulls"), F.lit(0))).over(w)) \
         .withColumn("total", F.when(F.col("__run_nulls") == 0, F.col("__run").cast("double")))
+    # A snapshot's segment holds at most the accounts of its region.
+    method = choose_rank_method(lines, ACCOUNT, [REGION], "auto")
     ranked = cume_dist_within(cum.select("snapshot_month", REGION, ACCOUNT, "total"),
-                              ["snapshot_month", REGION], "total", "cumedist_pct")
+                              ["snapshot_month", REGION], "total", "cumedist_pct", method=method)
     interval = interval_of(F.col("cumedist_pct"), cutoffs.thresholds)
     return ranked.select("snapshot_month", REGION, ACCOUNT, "total", "cumedist_pct",
                          tier_label(interval, cutoffs).alias("label"))

@@ -95,3 +95,16 @@ def test_tier_stability_matches_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(tier_jobs.tier_stability_by_account(spark, folder),
                      duckdb_frame(folder, tier_jobs.TIER_STABILITY_SQL))
+
+
+@pytest.mark.parametrize("query", ["tier_migration_yoy", "late_line_tier_changes", "monthly_tier_snapshots"])
+def test_multi_run_jobs_with_bucketed_ranks(spark, monkeypatch, query):
+    """With a zero window limit every segment is ranked by ranges; results must not change."""
+    import pricelens.operators.tiers as tiers
+
+    monkeypatch.setattr(tiers, "WINDOW_RANK_LIMIT", 0)
+    folder = data_dir("odd")
+    sql = {"tier_migration_yoy": tier_jobs.TIER_MIGRATION_SQL,
+           "late_line_tier_changes": tier_jobs.LATE_LINE_TIER_CHANGES_SQL,
+           "monthly_tier_snapshots": tier_jobs.MONTHLY_TIER_SNAPSHOTS_SQL}[query]
+    assert_same_rows(getattr(tier_jobs, query)(spark, folder), duckdb_frame(folder, sql))
