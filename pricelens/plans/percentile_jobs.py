@@ -18,7 +18,8 @@ from pricelens.plans.tier_jobs import (
     account_tiers_job,
     lines_with_tier_job,
 )
-from pricelens.sources.tables import read_table
+from pricelens.session import new_work_dir
+from pricelens.sources.tables import read_table, write_table
 
 # DuckDB statement of 19 type-7 percentiles per segment, used by the tests.
 # Placeholders: {dims} (comma list, may be empty), {value} and {source}.
@@ -117,12 +118,19 @@ def line_peer_bracket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def margin_percentiles_by_tier(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of line net margin percent per region and account tier."""
+    """Percentiles of line net margin percent per region and account tier.
+
+    The (region, tier, value) rows are written once to the work folder: the
+    quantile step reads its input more than once (segment sizes, then the
+    quantiles, and twice more for very large segments), and reading three
+    narrow columns back is cheaper than repeating the tiering and the join.
+    """
     lines = _lines(spark, folder)
     cutoffs = load_cutoff_set(read_table(spark, folder, "tier_cutoffs"), STANDARD_SET)
     tiers = account_tiers_job(lines, cutoffs)
     tagged = lines_with_tier_job(lines.select("sales_region", "account_id", MARGIN_PCT), tiers,
                                  "abcd_label_for_account_id_by_sales_region") \
         .withColumnRenamed("account_tier_label", "label")
-    return group_percentiles(prep_values(tagged, ["sales_region", "label"], MARGIN_PCT),
-                             ["sales_region", "label"])
+    values = write_table(prep_values(tagged, ["sales_region", "label"], MARGIN_PCT),
+                         new_work_dir(spark, "margin_values_by_tier"))
+    return group_percentiles(values, ["sales_region", "label"])
