@@ -7,11 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.functions.columns import col_ref
 from pricelens.operators.boxes import grouped_box_stats
 from pricelens.operators.cutoffs import CutoffSet
 from pricelens.operators.percentiles import group_percentiles, prep_values
 from pricelens.operators.tiers import abcd_classify_named
 from pricelens.operators.volume import prep_margin_volume, volume_curve, volume_deciles
+from pricelens.session import new_work_dir
 from pricelens.sinks.csv_export import write_csv_dated
 from pricelens.sources.landing import (
     LANDED_EXPORT_SPEC,
@@ -28,6 +30,17 @@ from pricelens.sources.tables import write_table
 CSV_MASK = r"\.csv$"
 
 
+def _staged(ingested: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Write the columns a job needs from the parsed rows and read them back.
+
+    Sizing steps (segment counts for the quantile and rank methods) and the
+    two-pass box statistics read their input more than once; reading a narrow
+    written table again is far cheaper than parsing the CSV files again.
+    """
+    spark = ingested.sparkSession
+    return write_table(ingested.select(*[col_ref(c) for c in columns]), new_work_dir(spark, name))
+
+
 def find_folders(root: str, depth: int) -> list[str]:
     """Folders exactly ``depth`` levels below ``root`` (for example ``landing/<unit>/<area>``).
 
@@ -83,14 +96,16 @@ def landed_rows_per_file(spark: SparkSession, folders: Sequence[str], mask: str
 def landed_customer_tiers(spark: SparkSession, ingested: DataFrame, cutoffs: CutoffSet,
                           out_path: str) -> DataFrame:
     """Customers tiered by net revenue within their sales region; written as a table."""
-    tiers = abcd_classify_named(ingested, cutoffs, "net_revenue", "customer_id", ["sales_region"])
+    rows = _staged(ingested, ["sales_region", "customer_id", "net_revenue"], "landed_customer_revenue")
+    tiers = abcd_classify_named(rows, cutoffs, "net_revenue", "customer_id", ["sales_region"])
     return write_table(tiers, out_path)
 
 
 def landed_peer_percentiles(ingested: DataFrame, export_folder: str, run_date: dt.date) -> DataFrame:
     """19 percentiles of margin percent per region and channel, exported as a dated CSV."""
     dims = ["sales_region", "order_channel"]
-    result = group_percentiles(prep_values(ingested, dims, "net_margin_"), dims)
+    values = _staged(prep_values(ingested, dims, "net_margin_"), [*dims, "value_col"], "landed_margin_values")
+    result = group_percentiles(values, dims)
     return write_csv_dated(result, export_folder, "peer_margin_percentiles", run_date)
 
 
@@ -102,4 +117,5 @@ def landed_volume_deciles(ingested: DataFrame) -> DataFrame:
 
 def landed_box_stats(ingested: DataFrame) -> DataFrame:
     """Box statistics of margin percent by price band within channel."""
-    return grouped_box_stats(ingested, ["order_channel"], "customer_price_band", "net_margin_")
+    rows = _staged(ingested, ["order_channel", "customer_price_band", "net_margin_"], "landed_box_values")
+    return grouped_box_stats(rows, ["order_channel"], "customer_price_band", "net_margin_")
