@@ -14,7 +14,9 @@ zero-based position ``(n - 1) * p``):
     and above each target probability. Pass two counts, per segment, the values
     under each lower bound and keeps only the values between the bounds, about
     ``8 / accuracy`` of a segment per probability. The exact order statistics are
-    then picked from those candidates with a window over ``(segment, probability)``.
+    then picked from those candidates with a window over ``(segment, probability)``,
+    or, when such a group would exceed ``RANK_GROUP_LIMIT`` rows, by cutting it into
+    ranges and sorting only the ranges that hold a needed position.
     Segments of up to ``SMALL_SEGMENT`` values skip the bounds and are ranked whole.
     A hot segment is spread over many tasks in both passes.
 
@@ -46,6 +48,10 @@ _BOUND_MARGIN = 4.0
 SMALL_SEGMENT = 10000
 # Largest segment (in values) whose distinct values one task may hold in ``percentile``.
 SINGLE_PASS_LIMIT = 1_000_000
+# Largest candidate group (rows) that ``refine`` sorts in one task; larger groups
+# are cut into GROUP_BUCKETS ranges first.
+RANK_GROUP_LIMIT = 2_000_000
+GROUP_BUCKETS = 1024
 
 
 def _key_cols(keys: Sequence[str]) -> list[Column]:
@@ -101,19 +107,24 @@ def segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
     keys = list(keys)
     v = nan_to_null(col_ref(value) if isinstance(value, str) else value).cast("double")
     base = df.select(*_key_cols(keys), v.alias("__v"))
-    method = choose_method(base, keys, "__v", method)
+    largest = None
+    if method == "auto":
+        largest = largest_segment(base, keys, "__v")
+        method = "single_pass" if largest <= SINGLE_PASS_LIMIT else "refine"
     if method == "single_pass":
         return base.groupBy(*keys).agg(
             F.count("__v").alias(count_col),
             F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs])).alias(out_col))
     if method != "refine":
         raise ValueError(f"unknown quantile method {method!r}")
-    return _refined_quantiles(base, keys, list(probs), accuracy, out_col, count_col)
+    return _refined_quantiles(base, keys, list(probs), accuracy, out_col, count_col, largest)
 
 
 def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], accuracy: int,
-                       out_col: str, count_col: str) -> DataFrame:
+                       out_col: str, count_col: str, largest: int | None = None) -> DataFrame:
     m = len(probs)
+    if largest is None:
+        largest = largest_segment(base, keys, "__v")
     eps = _BOUND_MARGIN / accuracy
     bound_probs = [max(p - eps, 0.0) for p in probs] + [min(p + eps, 1.0) for p in probs]
     kc = _key_cols(keys)
@@ -153,11 +164,21 @@ def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], acc
         F.array(F.col("__lo_i") - F.col("__base"), F.col("__hi_i") - F.col("__base"))))).alias("__need"))
 
     # Order statistics inside each candidate group; only the needed ones survive.
-    w = Window.partitionBy(*kc, F.col("__g")).orderBy("__v")
-    ranked = candidates.withColumn("__rn", (F.row_number().over(w) - 1).cast("long"))
-    picked = _join_on_keys(ranked, needs, keys + ["__g"]) \
-        .where(F.array_contains("__need", F.col("__rn"))) \
-        .groupBy(*keys, "__g").agg(F.map_from_entries(F.collect_list(F.struct("__rn", "__v"))).alias("__vals"))
+    # A group holds about 2 * _BOUND_MARGIN / accuracy of its segment. Up to
+    # RANK_GROUP_LIMIT rows it is sorted by one window task; beyond that it is cut
+    # into ranges and only the ranges holding a needed position are sorted.
+    gkeys = keys + ["__g"]
+    if 2 * _BOUND_MARGIN * largest / accuracy > RANK_GROUP_LIMIT:
+        weighted = candidates.withColumn("__w", F.lit(1).cast("long"))
+        bounds = weighted.groupBy(*gkeys).agg(
+            _grid_bounds(F.col("__v"), GROUP_BUCKETS, accuracy).alias("__bounds"))
+        picked = _values_at_positions(weighted, bounds, gkeys, needs, GROUP_BUCKETS)
+    else:
+        w = Window.partitionBy(*kc, F.col("__g")).orderBy("__v")
+        ranked = candidates.withColumn("__rn", (F.row_number().over(w) - 1).cast("long"))
+        picked = _join_on_keys(ranked, needs, gkeys) \
+            .where(F.array_contains("__need", F.col("__rn"))) \
+            .groupBy(*gkeys).agg(F.map_from_entries(F.collect_list(F.struct("__rn", "__v"))).alias("__vals"))
 
     solved = _join_on_keys(targets.select(*kc, "__k", "__g", "__pos", "__lo_i", "__hi_i", "__base"),
                            picked, keys + ["__g"], "left")
@@ -207,46 +228,69 @@ def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: st
     return _bucketed_weighted(base, keys, list(probs), buckets, accuracy, out_col, count_col)
 
 
-def _bucketed_weighted(base: DataFrame, keys: list[str], probs: list[float], buckets: int, accuracy: int,
-                       out_col: str, count_col: str) -> DataFrame:
+def _grid_depth(buckets: int) -> int:
+    return max(1, (buckets - 1).bit_length())
+
+
+def _grid_bounds(value: Column, buckets: int, accuracy: int) -> Column:
+    """Aggregate: sorted sketch bounds cutting a group's values into ``2**depth`` ranges."""
+    n_ranges = 1 << _grid_depth(buckets)
+    grid = [(i + 1) / n_ranges for i in range(n_ranges - 1)]
+    return F.array_sort(F.percentile_approx(value, grid, accuracy))
+
+
+def _values_at_positions(weighted: DataFrame, bounds: DataFrame, keys: list[str], needs: DataFrame,
+                         buckets: int) -> DataFrame:
+    """The values at given 0-based positions of each group's sorted values.
+
+    ``weighted`` holds (keys, ``__v``, ``__w``): each value repeated ``__w`` times.
+    ``bounds`` holds (keys, ``__bounds``) from ``_grid_bounds`` and ``needs`` holds
+    (keys, ``__need``), an array of positions. Values are placed in ranges by the
+    bounds, weights are summed per range, and only the ranges holding a needed
+    position are sorted, so no task holds more than about one range of a group.
+    Returns (keys, ``__vals``): a map from position to value.
+    """
     from pricelens.operators.ranking import _bucket_index
 
     kc = _key_cols(keys)
-    depth = max(1, (buckets - 1).bit_length())
-    grid = [(i + 1) / (1 << depth) for i in range((1 << depth) - 1)]
-    valued = base.where(F.col("__v").isNotNull() & (F.col("__w") > 0))
-    stats = base.groupBy(*keys).agg(
-        F.sum("__w").alias("__n"),
-        F.array_sort(F.percentile_approx("__v", grid, accuracy)).alias("__bounds"))
-    placed = _join_on_keys(valued, stats.select(*kc, "__bounds"), keys) \
-        .withColumn("__bucket", _bucket_index(F.col("__v"), "__bounds", depth)).drop("__bounds")
+    placed = _join_on_keys(weighted, bounds, keys) \
+        .withColumn("__bucket", _bucket_index(F.col("__v"), "__bounds", _grid_depth(buckets))).drop("__bounds")
 
-    # Weight before each range (a table of at most ``buckets`` rows per segment).
+    # Weight before each range (a table of at most ``buckets`` rows per group).
     per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__bw"))
     before = Window.partitionBy(*kc).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("__before", F.coalesce(F.sum("__bw").over(before), F.lit(0)))
-
-    # Target positions and the ranges that hold them.
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = stats.where(F.col("__n") > 0).select(*kc, "__n", F.posexplode(prob_arr).alias("__k", "__p")) \
-        .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
-        .withColumn("__lo_i", F.floor("__pos").cast("long")) \
-        .withColumn("__hi_i", F.ceil("__pos").cast("long"))
-    needs = targets.groupBy(*keys).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.array("__lo_i", "__hi_i")))).alias("__need"))
     wanted = _join_on_keys(offsets, needs, keys).withColumn(
         "__hits", F.filter("__need", lambda i: (i >= F.col("__before"))
                            & (i < F.col("__before") + F.col("__bw")))) \
         .where(F.size("__hits") > 0).select(*kc, "__bucket", "__before", "__hits")
 
-    # Sort only the wanted ranges; each row covers positions [cum - w, cum) of the segment.
+    # Sort only the wanted ranges; each row covers positions [cum - w, cum) of the group.
     rows = _join_on_keys(placed, wanted, keys + ["__bucket"])
     run = Window.partitionBy(*kc, F.col("__bucket")).orderBy("__v") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     covered = rows.withColumn("__cum", F.col("__before") + F.sum("__w").over(run))
     at = covered.select(*kc, "__v", F.explode(F.filter(
         "__hits", lambda i: (i >= F.col("__cum") - F.col("__w")) & (i < F.col("__cum")))).alias("__i"))
-    values = at.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__vals"))
+    return at.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__vals"))
+
+
+def _bucketed_weighted(base: DataFrame, keys: list[str], probs: list[float], buckets: int, accuracy: int,
+                       out_col: str, count_col: str) -> DataFrame:
+    kc = _key_cols(keys)
+    valued = base.where(F.col("__v").isNotNull() & (F.col("__w") > 0))
+    stats = base.groupBy(*keys).agg(
+        F.sum("__w").alias("__n"), _grid_bounds(F.col("__v"), buckets, accuracy).alias("__bounds"))
+
+    # Target positions per segment and probability.
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+    targets = stats.where(F.col("__n") > 0).select(*kc, "__n", F.posexplode(prob_arr).alias("__k", "__p")) \
+        .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
+        .withColumn("__lo_i", F.floor("__pos").cast("long")) \
+        .withColumn("__hi_i", F.ceil("__pos").cast("long"))
+    needs = targets.groupBy(*keys).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array("__lo_i", "__hi_i")))).alias("__need"))
+    values = _values_at_positions(valued, stats.select(*kc, "__bounds"), keys, needs, buckets)
 
     solved = _join_on_keys(targets, values, keys, "left")
     lov = F.element_at("__vals", F.col("__lo_i"))

@@ -94,6 +94,22 @@ def test_large_segment_path_matches_single_pass(spark, monkeypatch):
         assert_same_rows(a, b)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ranged_candidate_groups_match_single_pass(spark, monkeypatch, scale):
+    """Candidate groups cut into ranges (as for a very hot segment) give the same quantiles."""
+    from pricelens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_SEGMENT", 50)
+    monkeypatch.setattr(quantiles, "RANK_GROUP_LIMIT", 0)
+    monkeypatch.setattr(quantiles, "GROUP_BUCKETS", 8)
+    lines = spark.read.parquet(f"{data_dir(scale)}/txn_lines.parquet")
+    probs = [k / 20 for k in range(1, 20)] + [0.0, 1.0]
+    for dims in (["sales_region"], []):
+        a = quantiles.segment_quantiles(lines, dims, "net_margin_pct", probs, method="refine", accuracy=20)
+        b = quantiles.segment_quantiles(lines, dims, "net_margin_pct", probs, method="single_pass")
+        assert_same_rows(a, b)
+
+
 @pytest.mark.parametrize("query,sql", [
     ("margin_percentiles_by_tier", pj.MARGIN_PERCENTILES_BY_TIER_SQL),
     ("line_peer_bracket", pj.LINE_PEER_BRACKET_SQL),
