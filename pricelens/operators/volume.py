@@ -68,19 +68,93 @@ def level_histogram(prepped: DataFrame, dims: Sequence[str] | str | None,
         F.when(F.count(vol) == F.count(F.lit(1)), F.sum(exact)).alias("level_volume"))
 
 
-def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
-    """Totals, shares, running shares and deciles from a (segment, level) volume histogram.
+# Segments with up to this many margin levels get their running sums from one window
+# task each; beyond it the levels are cut into ranges (see ``_ranged_running``).
+CURVE_WINDOW_LIMIT = 5_000_000
+CURVE_RANGES = 1024
 
-    Windows partition by segment over the histogram, whose size is bounded by the
-    number of distinct margin levels, not by the number of lines.
-    """
+
+def largest_level_count(hist: DataFrame, dims: Sequence[str] | str | None) -> int:
+    """Margin levels in the largest segment of a (segment, level) histogram."""
     dims = names_of(dims)
+    per_seg = hist.groupBy(*[col_ref(d) for d in dims]).agg(F.count(F.lit(1)).alias("__levels"))
+    return per_seg.agg(F.max("__levels")).first()[0] or 0
+
+
+def choose_curve_method(hist: DataFrame, dims: Sequence[str] | str | None, method: str = "auto") -> str:
+    if method != "auto":
+        return method
+    return "window" if largest_level_count(hist, dims) <= CURVE_WINDOW_LIMIT else "ranged"
+
+
+def _windowed_running(hist: DataFrame, dims: list[str]) -> DataFrame:
     seg = Window.partitionBy(*[col_ref(d) for d in dims])
     ordered = seg.orderBy(F.col("margin_col_rounded").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.col("level_volume")
     total = F.when(F.count(level).over(seg) == F.count(F.lit(1)).over(seg), F.sum(level).over(seg))
-    curve = hist.withColumn("__total", total).withColumn("__running", F.sum(level).over(ordered))
+    return hist.withColumn("__total", total).withColumn("__running", F.sum(level).over(ordered))
+
+
+def _ranged_running(hist: DataFrame, dims: list[str], ranges: int) -> DataFrame:
+    """Running sums for segments with very many levels, without one task per segment.
+
+    Finite levels are cut into ranges by per-segment sketch bounds; -inf falls in the
+    first range, +inf and NaN in the last, null levels in a range of their own after
+    it. Volumes are summed per range, each range starts from the sum of the ranges
+    before it, and only the levels inside one range are ordered together. Where the
+    total is not null no level volume is null, so the running sums are exact there.
+    """
+    from pricelens.operators.quantiles import _join_on_keys
+    from pricelens.operators.ranking import _bucket_index
+
+    kc = [col_ref(d) for d in dims]
+    depth = max(1, (ranges - 1).bit_length())
+    n_ranges = 1 << depth
+    grid = [(i + 1) / n_ranges for i in range(n_ranges - 1)]
+    lvl = F.col("margin_col_rounded")
+    finite = F.when(~F.isnan(lvl) & (F.abs(lvl) != F.lit(float("inf"))), lvl)
+    bounds = hist.groupBy(*kc).agg(F.array_sort(F.percentile_approx(finite, grid, 10000)).alias("__bounds"))
+    placed = _join_on_keys(hist, bounds, dims).withColumn(
+        "__range", F.when(lvl.isNull(), F.lit(n_ranges)).otherwise(_bucket_index(lvl, "__bounds", depth))) \
+        .drop("__bounds")
+
+    level = F.col("level_volume")
+    per_range = placed.groupBy(*kc, "__range").agg(
+        F.sum(level).alias("__rsum"), F.count(level).alias("__rvalued"), F.count(F.lit(1)).alias("__rlevels"))
+    seg = Window.partitionBy(*kc)
+    earlier = seg.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        *kc, "__range",
+        F.coalesce(F.sum("__rsum").over(earlier), F.lit(0)).alias("__before"),
+        F.when(F.sum("__rvalued").over(seg) == F.sum("__rlevels").over(seg),
+               F.sum("__rsum").over(seg)).alias("__total"))
+    inside = Window.partitionBy(*kc, F.col("__range")).orderBy(lvl.asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumn("__in", F.sum(level).over(inside))
+    joined = _join_on_keys(local, offsets, dims + ["__range"])
+    return joined.withColumn("__running", F.col("__before") + F.coalesce(F.col("__in"), F.lit(0))) \
+        .drop("__range", "__before", "__in")
+
+
+def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None,
+                         method: str = "window", ranges: int = CURVE_RANGES) -> DataFrame:
+    """Totals, shares, running shares and deciles from a (segment, level) volume histogram.
+
+    The histogram's size is bounded by the number of distinct margin levels, not by
+    the number of lines. ``window`` orders each segment's levels in one task;
+    ``ranged`` splits a segment's levels into ranges for segments with very many
+    levels; ``auto`` counts the levels of the largest segment and picks.
+    """
+    dims = names_of(dims)
+    method = choose_curve_method(hist, dims, method)
+    if method == "window":
+        curve = _windowed_running(hist, dims)
+    elif method == "ranged":
+        curve = _ranged_running(hist, dims, ranges)
+    else:
+        raise ValueError(f"unknown curve method {method!r}")
+    level = F.col("level_volume")
     share = lambda x: F.when(F.col("__total") != 0, x.cast("double") / F.col("__total").cast("double"))
     return curve.select(
         *[col_ref(d) for d in dims],
@@ -93,20 +167,29 @@ def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None) -> D
 
 
 def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
-                 volume_scale: int | None = 2) -> DataFrame:
+                 volume_scale: int | None = 2, method: str = "auto") -> DataFrame:
     """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
 
-    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles).
+    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles);
+    ``method`` is passed to ``curve_from_histogram``.
     """
-    return curve_from_histogram(level_histogram(prepped, dims, volume_scale), dims)
+    return curve_from_histogram(level_histogram(prepped, dims, volume_scale), dims, method)
 
 
 def volume_deciles(curve: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
-    """For each (segment, volume_quantile), null included, the row with the lowest margin level."""
+    """For each (segment, volume_quantile), null included, the row with the lowest margin level.
+
+    Levels are unique within a segment, so the row is the minimum of a struct led by
+    the level (null last, NaN after +inf): a partial aggregate, however many levels
+    one decile spans.
+    """
     dims = names_of(dims)
-    w = Window.partitionBy(*[col_ref(d) for d in dims], F.col("volume_quantile")) \
-        .orderBy(F.col("margin_col_rounded").asc_nulls_last())
-    return curve.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    lvl = F.col("margin_col_rounded")
+    rest = [c for c in curve.columns if c not in dims and c != "volume_quantile"]
+    first = F.min(F.struct(lvl.isNull().alias("__null_level"), *[col_ref(c) for c in rest]))
+    picked = curve.groupBy(*[col_ref(d) for d in dims], F.col("volume_quantile")).agg(first.alias("__first"))
+    return picked.select(*[col_ref(d) for d in dims], *[F.col("__first")[c].alias(c) for c in rest],
+                         "volume_quantile").select(*[col_ref(c) for c in curve.columns])
 
 
 def approx_volume_deciles(prepped: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
@@ -120,13 +203,14 @@ def approx_volume_deciles(prepped: DataFrame, dims: Sequence[str] | str | None)
     """
     dims = names_of(dims)
     curve = volume_curve(prepped, dims, volume_scale=None).where(F.col("total_volume_for_dimension") > 0)
-    seg = Window.partitionBy(*[col_ref(d) for d in dims]).orderBy(F.col("margin_col_rounded").asc_nulls_last())
-    indexed = curve.withColumn("__idx", F.row_number().over(seg))
+    lvl = F.col("margin_col_rounded")
     targets = F.array(*[F.lit(k) for k in range(1, 11)])
-    reached = indexed.select(
-        *[col_ref(d) for d in dims], "margin_col_rounded", "__idx", "cum_pct_volume_of_dimension",
+    reached = curve.select(
+        *[col_ref(d) for d in dims], lvl,
         F.explode(F.filter(targets, lambda k: F.col("cum_pct_volume_of_dimension")
                            >= (k - 1).cast("double") / 10.0 - F.lit(1e-12))).alias("volume_quantile"))
-    w = Window.partitionBy(*[col_ref(d) for d in dims], F.col("volume_quantile")).orderBy("__idx")
-    first = reached.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-    return first.select(*[col_ref(d) for d in dims], F.col("volume_quantile").cast("int"), "margin_col_rounded")
+    # The lowest level (null last) reaching each target: a partial aggregate per (segment, k).
+    first = reached.groupBy(*[col_ref(d) for d in dims], F.col("volume_quantile")).agg(
+        F.min(F.struct(lvl.isNull().alias("__null_level"), lvl.alias("__level"))).alias("__first"))
+    return first.select(*[col_ref(d) for d in dims], F.col("volume_quantile").cast("int"),
+                        F.col("__first")["__level"].alias("margin_col_rounded"))

@@ -111,7 +111,8 @@ def landed_peer_percentiles(ingested: DataFrame, export_folder: str, run_date: d
 
 def landed_volume_deciles(ingested: DataFrame) -> DataFrame:
     """Margin-by-volume deciles per sales region on the ingested rows."""
-    prepped = prep_margin_volume(ingested, ["sales_region"], "net_margin", "net_revenue")
+    rows = _staged(ingested, ["sales_region", "net_margin", "net_revenue"], "landed_margin_volume")
+    prepped = prep_margin_volume(rows, ["sales_region"], "net_margin", "net_revenue")
     return volume_deciles(volume_curve(prepped, ["sales_region"]), ["sales_region"])
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pricelens.operators.cutoffs import load_cutoff_set
 from pricelens.operators.volume import (
     approx_volume_deciles,
+    choose_curve_method,
+    level_histogram,
     prep_margin_volume,
     volume_curve,
     volume_deciles,
@@ -153,4 +155,8 @@ def margin_deciles_by_tier(spark: SparkSession, folder: str) -> DataFrame:
                                  tiers, "abcd_label_for_account_id_by_sales_region") \
         .withColumnRenamed("account_tier_label", "label")
     dims = ["sales_region", "label"]
-    return volume_deciles(volume_curve(_prepped(spark, folder, dims, tagged), dims), dims)
+    # A (region, tier) segment has no more margin levels than its region, so the
+    # curve method is chosen from the lines by region, without tiering twice.
+    by_region = level_histogram(_prepped(spark, folder, ["sales_region"], lines), ["sales_region"])
+    method = choose_curve_method(by_region, ["sales_region"])
+    return volume_deciles(volume_curve(_prepped(spark, folder, dims, tagged), dims, method=method), dims)

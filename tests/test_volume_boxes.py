@@ -95,3 +95,61 @@ def test_discount_boxes_match_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(bj.discount_box_stats_by_product_level(spark, folder),
                      duckdb_frame(folder, bj.DISCOUNT_BOX_STATS_BY_PRODUCT_LEVEL_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", [
+    ("region_band_volume_curve", vj.REGION_BAND_VOLUME_CURVE_SQL),
+    ("region_band_volume_deciles", vj.REGION_BAND_VOLUME_DECILES_SQL),
+    ("overall_volume_deciles", vj.OVERALL_VOLUME_DECILES_SQL),
+])
+def test_ranged_curve_matches_sql(spark, monkeypatch, scale, query, sql):
+    """Levels cut into ranges (as for a segment with very many levels) give the same curve."""
+    from pricelens.operators import volume
+
+    monkeypatch.setattr(volume, "CURVE_WINDOW_LIMIT", 0)
+    monkeypatch.setattr(volume, "CURVE_RANGES", 4)
+    folder = data_dir(scale)
+    assert_same_rows(getattr(vj, query)(spark, folder), duckdb_frame(folder, sql))
+
+
+def test_ranged_curve_hand_worked(spark):
+    inf = float("inf")
+    rows = [("z", -1.0, 0), ("z", 2.0, 10), ("z", 1.0, 0), ("z", 0.0, 0), ("z", 3.0, 10), ("z", 5.0, 20),
+            ("z", 7.0, 10), ("n", 1.0, 10), ("n", 1.0, None), ("n", None, 4)]
+    df = spark.createDataFrame(rows, "g string, margin double, volume int")
+    prepped = prep_margin_volume(df, ["g"], "margin", "volume")
+    a = volume_curve(prepped, ["g"], method="ranged")
+    b = volume_curve(prepped, ["g"], method="window")
+    assert_same_rows(a, b)
+    assert {r["margin_col_rounded"] for r in a.collect() if r["g"] == "z"} >= {-inf, inf}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_deciles_match_a_brute_force_scan_of_the_curve(spark, scale):
+    from pricelens.operators.volume import approx_volume_deciles
+
+    lines = spark.read.parquet(f"{data_dir(scale)}/txn_lines.parquet")
+    dims = ["sales_region", "customer_price_band"]
+    prepped = prep_margin_volume(lines, dims, "net_margin", "net_revenue")
+    curve = volume_curve(prepped, dims, volume_scale=None).collect()
+
+    def order(level):
+        if level is None:
+            return (2, 0.0)
+        return (1, 0.0) if level != level else (0, level)
+
+    by_seg: dict[tuple, list] = {}
+    for r in curve:
+        if r["total_volume_for_dimension"] is not None and r["total_volume_for_dimension"] > 0:
+            by_seg.setdefault((r["sales_region"], r["customer_price_band"]), []).append(r)
+    want = []
+    for seg, rows in by_seg.items():
+        rows.sort(key=lambda r: order(r["margin_col_rounded"]))
+        for k in range(1, 11):
+            hit = next((r for r in rows if r["cum_pct_volume_of_dimension"] >= (k - 1) / 10 - 1e-12), None)
+            if hit is not None:
+                want.append((*seg, k, hit["margin_col_rounded"]))
+    got = approx_volume_deciles(prepped, dims)
+    assert_same_rows(got, spark.createDataFrame(
+        want, "sales_region string, customer_price_band string, volume_quantile int, margin_col_rounded double"))
