@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref, ieee_divide, names_of, round_half_even_2
+from pricelens.session import new_work_dir
+from pricelens.sources.tables import write_table
 
 CURVE_COLUMNS = ["margin_col_rounded", "volume_at_pct_margin", "total_volume_for_dimension",
                  "pct_volume_of_dimension", "cum_pct_volume_of_dimension", "volume_quantile"]
@@ -171,9 +173,14 @@ def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
     """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
 
     ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles);
-    ``method`` is passed to ``curve_from_histogram``.
+    ``method`` is passed to ``curve_from_histogram``. With ``auto`` the histogram (one
+    row per segment and level) is written to the work folder first, so sizing it and
+    building the curve read that small table instead of scanning the lines twice.
     """
-    return curve_from_histogram(level_histogram(prepped, dims, volume_scale), dims, method)
+    hist = level_histogram(prepped, dims, volume_scale)
+    if method == "auto":
+        hist = write_table(hist, new_work_dir(prepped.sparkSession, "margin_level_histogram"))
+    return curve_from_histogram(hist, dims, method)
 
 
 def volume_deciles(curve: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
