@@ -11,9 +11,11 @@ sign after it. Texts are therefore cut there, and each distinct piece is encoded
 from __future__ import annotations
 
 import base64
+import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,14 +91,18 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.forget()
 
+    @staticmethod
+    @functools.lru_cache(maxsize=2)
+    def shared(definition: str) -> "PieceEncoder":
+        """One encoder for all tasks that a Python worker runs, so that its store stays filled."""
+        return PieceEncoder(definition)
+
     def forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        if len(self.hashes) > STORED_PIECES:
-            raise OverflowError
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         count = np.array([len(x) for x in found])
         first = len(self.ids) + np.cumsum(count) - count
@@ -155,7 +161,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     ``tokenizer`` is a definition from `load_tokenizer`. A null or empty text has no ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = PieceEncoder.shared(tokenizer)
         for rows, texts in chunks_of(batches):
             yield pa.record_batch([rows["id"], _list_column(encoder.encode(texts))], ["id", "ids"])
 
@@ -195,7 +201,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Bytes are joined before anything reads them as text, so split characters come out whole.
     """
     @F.pandas_udf("binary")
-    def spelled(ids: "pd.Series") -> "pd.Series":
+    def spelled(ids: pd.Series) -> pd.Series:
         table = token_bytes(tokenizer)
         return ids.map(lambda x: b"" if x is None else b"".join([table[i] for i in x.tolist()]))
 
