@@ -28,6 +28,7 @@ from pricelens.llm.shingles import shingle_sets
 from pricelens.llm.tables import as_row, broadcast_if_small, field_of, whole_text, written
 
 SKETCH_WORDS = 8
+FINE_WORDS = 32
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -36,15 +37,19 @@ def _set_hash(elements: np.ndarray) -> int:
     return int(mixed(elements).sum(dtype=np.uint64).view(np.int64))
 
 
-def _parity(elements: np.ndarray) -> np.ndarray:
+def _parity(elements: np.ndarray, words: int) -> np.ndarray:
     """A bitmap where each element flips one bit: two bitmaps differ in no more bits than the sets in elements."""
-    odd = np.bincount((elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((elements & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    return (t.as_py() for t in batch["text"])
+
+
 def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [(_set_hash(s), len(s)) for s in shingle_sets(batch["text"].to_pylist())]
+        sets = [(_set_hash(s), len(s)) for s in shingle_sets(_texts(batch))]
         yield pa.record_batch([batch["id"], batch["text_key"], pa.array([h for h, _ in sets], pa.int64()),
                                pa.array([n for _, n in sets], pa.int64())], ["id", "text_key", "node", "n"])
 
@@ -58,7 +63,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         found, waiting = [], 0
-        for elements in shingle_sets(batch["text"].to_pylist()):
+        for elements in shingle_sets(_texts(batch)):
             if len(elements):
                 sigs, shared = signatures(elements)
                 found.append((sigs, _set_hash(elements), shared))
@@ -93,12 +98,12 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for sets in _groups_of(shingle_sets(batch["text"].to_pylist()), 1_000_000):
-            sketches = np.array([_parity(s) for s in sets]).T
+        for sets in _groups_of(shingle_sets(_texts(batch)), 1_000_000):
+            sketches = np.array([_parity(s, SKETCH_WORDS) for s in sets]).T
             yield pa.record_batch(
                 [pa.array([_set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 *[np.ascontiguousarray(s) for s in sketches], pa.array([s.view(np.int64) for s in sets])],
-                ["node", "n", *_SKETCH, "elements"])
+                 *[np.ascontiguousarray(s) for s in sketches], pa.array([_parity(s, FINE_WORDS) for s in sets]),
+                 pa.array([s.view(np.int64) for s in sets])], ["node", "n", *_SKETCH, "fine", "elements"])
 
 
 def _groups_of(sets: Iterator[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
@@ -121,16 +126,26 @@ def _within_bound(a: str, b: str) -> Column:
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * differ <= n + m)
 
 
-def _verified(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    sides = pairs
+def _with_sets(pairs: DataFrame, elements: DataFrame, column: str) -> DataFrame:
+    """Add size and one column of both sets as ``set_a`` and ``set_b``."""
     for side in "ab":
-        sides = sides.join(elements.select(F.col("node").alias(side), F.struct("n", *_SKETCH, "elements").alias(f"set_{side}")), side)
-        if side == "a":
-            continue
-        sides = sides.filter(_within_bound("set_a", "set_b"))
+        pairs = pairs.join(elements.select(F.col("node").alias(side), F.struct("n", column).alias(f"set_{side}")), side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough.
+
+    Larger bitmaps rule out most of the others first, so few full sets have to travel.
+    """
+    n, m = F.col("set_a.n"), F.col("set_b.n")
+    differ = F.aggregate(F.zip_with("set_a.fine", "set_b.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
+    close = _with_sets(pairs, elements, "fine").filter(
+        (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * differ <= n + m)).select(*pairs.columns)
     common = F.size(F.array_intersect("set_a.elements", "set_b.elements"))
-    return sides.filter(100 * common >= 75 * (F.col("set_a.n") + F.col("set_b.n") - common)).select(*pairs.columns)
+    return _with_sets(written(close, "near-pairs"), elements, "elements").filter(
+        100 * common >= 75 * (n + m - common)).select(*pairs.columns)
 
 
 def _to_best_centre(live: DataFrame) -> DataFrame:
@@ -142,10 +157,12 @@ def _to_best_centre(live: DataFrame) -> DataFrame:
 
 def _between_components(live: DataFrame, elements: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs that share a signature and may be similar, but lie in different components."""
-    rows = (live.select("sig", "node").join(elements.drop("elements"), "node").join(placed, "node", "left")
+    rows = (live.select("sig", "node").join(broadcast_if_small(placed), "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    mixed_sigs = rows.groupBy("sig").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    rows = written(rows.join(mixed_sigs.filter("least < most").select("sig"), "sig", "left_semi"), "near-unsettled")
+    open_sigs = (rows.groupBy("sig").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                 .filter("least < most").select("sig"))
+    bounds = broadcast_if_small(elements.select("node", "n", *_SKETCH))
+    rows = written(rows.join(open_sigs, "sig", "left_semi"), "near-unsettled").join(bounds, "node")
     x, y = rows.alias("x"), rows.alias("y")
     return (x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.component") < F.col("y.component"))
                    & _within_bound("x", "y"))
@@ -166,7 +183,7 @@ def _linked_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
     wanted = broadcast_if_small(written(one_text.select("one.*"), "near-texts"))
     keep = (texts["text_key"] == wanted["text_key"]) & texts["id"].eqNullSafe(wanted["id"])
     elements = written(texts.join(wanted, keep, "left_semi").select("text").mapInArrow(
-        _elements, "node long, n long, " + ", ".join(f"{s} long" for s in _SKETCH) + ", elements array<long>")
+        _elements, "node long, n long, " + ", ".join(f"{s} long" for s in _SKETCH) + ", fine array<long>, elements array<long>")
         .dropDuplicates(["node"]), "near-elements")
     live = written(met.select("sig", "node").join(alive, "node"), "near-shared")
     first = connected(written(_verified(_to_best_centre(live), elements), "near-links"))
