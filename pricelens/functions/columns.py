@@ -62,14 +62,24 @@ def exact_money(value: Column, scale: int | None) -> Column:
     return value.cast(f"decimal(38,{scale})")
 
 
+def utc_date(timestamp: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / F.lit(86400)).cast("int"))
+
+
+def utc_month(timestamp: Column) -> Column:
+    """First day of the month in UTC, whatever the session's time zone."""
+    return F.trunc(utc_date(timestamp), "month")
+
+
 def strict_sum(value: Column, scale: int | None = None) -> Column:
-    """Sum that is null as soon as one summand is null (missing values are not skipped).
+    """Sum that is null as soon as one summand is null or NaN (missing values are not skipped).
 
     With ``scale`` the summands are added as exact decimals and the result is
     returned as a double, so equal totals tie regardless of row order.
     """
     summed = F.sum(exact_money(value, scale)).cast("double")
-    return F.when(F.count(value) == F.count(F.lit(1)), summed)
+    return F.when(F.count(nan_to_null(value.cast("double"))) == F.count(F.lit(1)), summed)
 
 
 def round_half_even_2(value: Column) -> Column:

@@ -73,7 +73,7 @@ def choose_rank_method(df: DataFrame, obj: str, dims: Sequence[str], rank_method
 
 
 def object_totals(df: DataFrame, value: str, obj: str, dims: Sequence[str] | str | None,
-                  total_col: str, sum_scale: int | None = 2) -> DataFrame:
+                  total_col: str, sum_scale: int | None = 6) -> DataFrame:
     """One row per (dims, object) with the strict sum of ``value``."""
     dims = names_of(dims)
     return df.groupBy(*[col_ref(d) for d in dims], col_ref(obj)).agg(
@@ -98,7 +98,7 @@ def _dims_text(dims: Sequence[str]) -> str:
 
 
 def abcd_classify(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                  dims: Sequence[str] | str | None, sum_scale: int | None = 2,
+                  dims: Sequence[str] | str | None, sum_scale: int | None = 6,
                   rank_method: str = "auto") -> DataFrame:
     """Tier each object within its segment; the total is named ``abcd_for_<obj>_on_<dims>``.
 
@@ -115,7 +115,7 @@ def abcd_classify(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
 
 
 def abcd_classify_named(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                        dims: Sequence[str] | str | None, sum_scale: int | None = 2,
+                        dims: Sequence[str] | str | None, sum_scale: int | None = 6,
                         rank_method: str = "auto") -> DataFrame:
     """As ``abcd_classify`` with the total and the label named after object and dimensions:
     ``abcd_aggregated_value_for_<obj>_by_<dims>`` and ``abcd_label_for_<obj>_by_<dims>``."""
@@ -131,7 +131,7 @@ def abcd_classify_named(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
 
 
 def abcd_classify_long(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                       dims: Sequence[str] | str | None, sum_scale: int | None = 2,
+                       dims: Sequence[str] | str | None, sum_scale: int | None = 6,
                        rank_method: str = "auto") -> DataFrame:
     """Tiers in a fixed six-column shape so runs over different objects stack by name.
 

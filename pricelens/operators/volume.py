@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import col_ref, ieee_divide, names_of, round_half_even_2
+from pricelens.functions.columns import col_ref, ieee_divide, names_of, nan_to_null, round_half_even_2
 from pricelens.session import new_work_dir
 from pricelens.sources.tables import write_table
 
@@ -58,7 +58,7 @@ def _deciles_reached(total: Column, running: Column) -> Column:
 
 
 def level_histogram(prepped: DataFrame, dims: Sequence[str] | str | None,
-                    volume_scale: int | None = 2) -> DataFrame:
+                    volume_scale: int | None = 6) -> DataFrame:
     """Volume per (segment, margin level) as ``level_volume``: null when any summand is null.
 
     One partial + final hash aggregate; the result has one row per level of a segment.
@@ -67,7 +67,7 @@ def level_histogram(prepped: DataFrame, dims: Sequence[str] | str | None,
     vol = F.col("volume_col")
     exact = vol.cast(f"decimal(38,{volume_scale})") if volume_scale is not None else vol
     return prepped.groupBy(*[col_ref(d) for d in dims], F.col("margin_col_rounded")).agg(
-        F.when(F.count(vol) == F.count(F.lit(1)), F.sum(exact)).alias("level_volume"))
+        F.when(F.count(nan_to_null(vol)) == F.count(F.lit(1)), F.sum(exact)).alias("level_volume"))
 
 
 # Segments with up to this many margin levels get their running sums from one window
@@ -169,7 +169,7 @@ def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None,
 
 
 def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
-                 volume_scale: int | None = 2, method: str = "auto") -> DataFrame:
+                 volume_scale: int | None = 6, method: str = "auto") -> DataFrame:
     """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
 
     ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles);

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.columns import utc_month
 from pricelens.operators.cutoffs import load_cutoff_set
 from pricelens.operators.percentiles import (
     approx_group_percentiles,
@@ -98,7 +99,7 @@ def discount_percentiles_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_margin_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Nineteen percentiles of net margin percent per UTC invoice month and region."""
-    lines = _lines(spark, folder).withColumn("month", F.trunc("invoice_ts", "month").cast("date"))
+    lines = _lines(spark, folder).withColumn("month", utc_month(F.col("invoice_ts")))
     return group_percentiles(prep_values(lines, ["month", "sales_region"], MARGIN_PCT),
                              ["month", "sales_region"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import col_ref, null_safe_join_condition, strict_sum
+from pricelens.functions.columns import col_ref, null_safe_join_condition, strict_sum, utc_date, utc_month
 from pricelens.operators.cutoffs import CutoffSet, check_cutoff_sets, load_cutoff_set
 from pricelens.operators.tiers import (
     abcd_classify,
@@ -281,7 +281,7 @@ def _tiers_per_run(lines: DataFrame, cutoffs: CutoffSet, run: F.Column, run_col:
 
 def tier_migration_job(lines: DataFrame, cutoffs: CutoffSet, first_year: int = 2023,
                        second_year: int = 2024) -> DataFrame:
-    year = F.year(F.col("invoice_ts"))
+    year = F.year(utc_date(F.col("invoice_ts")))
     run = F.when(year.isin(first_year, second_year), year)
     tiers = _tiers_per_run(lines, cutoffs, run, "__year")
     a, b = str(first_year), str(second_year)
@@ -313,10 +313,10 @@ def late_line_changes_job(lines: DataFrame, cutoffs: CutoffSet, as_of: str) -> D
     so every line is read and shuffled once; the two runs are then ranked together
     in one window partitioned by (run, region).
     """
-    early = F.col("loaded_at") < F.to_timestamp(F.lit(as_of))
+    early = F.col("loaded_at") < F.to_utc_timestamp(F.to_timestamp(F.lit(as_of)), F.current_timezone())
     rev = F.col(REVENUE)
     pairs = lines.groupBy(REGION, ACCOUNT).agg(
-        strict_sum(rev, 2).alias("__total_all"),
+        strict_sum(rev, 6).alias("__total_all"),
         F.sum(F.when(early, rev.cast("decimal(38,2)"))).cast("double").alias("__sum_early"),
         F.count(F.when(early, 1)).alias("__n_early"),
         F.count(F.when(early & rev.isNotNull(), 1)).alias("__nn_early"))
@@ -376,7 +376,7 @@ def monthly_snapshots_job(lines: DataFrame, cutoffs: CutoffSet) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    month = F.trunc(F.col("invoice_ts"), "month").cast("date")
+    month = utc_month(F.col("invoice_ts"))
     monthly = lines.groupBy(F.col(REGION), F.col(ACCOUNT), month.alias("__m")).agg(
         F.sum(F.col(REVENUE).cast("decimal(38,2)")).alias("__sum"),
         F.count(F.when(F.col(REVENUE).isNull(), 1)).alias("__nulls"))

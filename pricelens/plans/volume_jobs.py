@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.columns import utc_month
 from pricelens.operators.cutoffs import load_cutoff_set
 from pricelens.operators.volume import (
     approx_volume_deciles,
@@ -134,7 +135,7 @@ def overall_volume_deciles(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_volume_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Volume deciles of margin per UTC invoice month and region."""
     lines = read_table(spark, folder, "txn_lines").withColumn(
-        "month", F.trunc("invoice_ts", "month").cast("date"))
+        "month", utc_month(F.col("invoice_ts")))
     dims = ["month", "sales_region"]
     return volume_deciles(volume_curve(_prepped(spark, folder, dims, lines), dims), dims)
 
