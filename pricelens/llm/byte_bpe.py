@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from pricelens.llm.hashing import SPACE, span_hashes
 
 CHUNK_BYTES = 1 << 22
 STORED_PIECES = 2_000_000
+# A word of Latin letters is one match of the split pattern, so the model can take it as it is.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _SIGN = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 
@@ -89,6 +92,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.spelling = self.tokenizer.model, dict(enumerate(byte_characters()))
         self.forget()
 
     @staticmethod
@@ -103,10 +107,14 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        plain = [_PLAIN_WORD.fullmatch(p) is not None for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, is_word in zip(pieces, plain) if not is_word],
+                                                       add_special_tokens=False))
+        found = [[t.id for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.spelling))]
+                 if is_word else next(others).ids for p, is_word in zip(pieces, plain)]
         count = np.array([len(x) for x in found])
         first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.concatenate([np.array(x, np.uint32) for x in found])])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))])
         place = np.searchsorted(self.hashes, hashes)
         self.hashes, self.first, self.count = (
             np.insert(old, place, new) for old, new in ((self.hashes, hashes), (self.first, first), (self.count, count)))

@@ -145,7 +145,7 @@ def _record(window: _Window, at: int) -> dict | None:
     """The valid record at a position, or None."""
     first = window.read(at, 8)
     found = _inflate(window, at) if first[:2] == b"\x1f\x8b" else _plain(window, at) if first[:5] == b"WARC/" else None
-    if found is None or not found[0].startswith(b"WARC/"):
+    if found is None or not re.match(rb"WARC/[0-9.]+\r\n", found[0]):
         return None
     head, _, rest = found[0].partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
