@@ -24,10 +24,6 @@ def col_ref(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def as_column(value: ColumnLike) -> Column:
-    return col_ref(value) if isinstance(value, str) else value
-
-
 def names_of(columns: Iterable[str] | str | None) -> list[str]:
     if columns is None:
         return []
@@ -108,14 +104,6 @@ def percent_label(rank: Column) -> Column:
         .otherwise(F.concat(F.lit("P"), F.rint(rank * F.lit(100.0)).cast("long").cast("string")))
 
 
-def level_sort_key(level: Column) -> list[Column]:
-    """Sort keys for margin levels: -inf, numbers, +inf, NaN, then null.
-
-    Spark already orders NaN above +inf and puts nulls last with asc_nulls_last.
-    """
-    return [level.asc_nulls_last()]
-
-
 def concat_keys(keys: Sequence[str], sep: str = " _ ", null_text: str = "NA") -> Column:
     """Join key values into one name, printing a missing key as ``NA``."""
     parts = [F.coalesce(col_ref(k).cast("string"), F.lit(null_text)) for k in keys]

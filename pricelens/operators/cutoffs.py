@@ -36,12 +36,6 @@ class CutoffSet:
     def labels(self) -> list[str | None]:
         return [t.label for t in self.tiers]
 
-    def order_of(self, label: str | None) -> int | None:
-        for t in self.tiers:
-            if t.label == label:
-                return t.interval_id
-        return None
-
 
 def check_cutoff_sets(cutoffs: DataFrame, set_col: str = "cutoff_set") -> DataFrame:
     """One row per threshold set saying whether it can be used for tiering, and why not.

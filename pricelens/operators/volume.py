@@ -200,7 +200,7 @@ def volume_deciles(curve: DataFrame, dims: Sequence[str] | str | None) -> DataFr
 
 
 def approx_volume_deciles(prepped: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
-    """Margin level reaching each tenth of volume, from double-precision running shares.
+    """Margin level reaching each tenth of volume, from running shares.
 
     Only segments with no null volume and a positive total give rows: ten per
     segment, ``volume_quantile`` k = 1..10 for the target share (k-1)/10. The level
@@ -209,7 +209,7 @@ def approx_volume_deciles(prepped: DataFrame, dims: Sequence[str] | str | None)
     up to floating-point error.
     """
     dims = names_of(dims)
-    curve = volume_curve(prepped, dims, volume_scale=None).where(F.col("total_volume_for_dimension") > 0)
+    curve = volume_curve(prepped, dims).where(F.col("total_volume_for_dimension") > 0)
     lvl = F.col("margin_col_rounded")
     targets = F.array(*[F.lit(k) for k in range(1, 11)])
     reached = curve.select(

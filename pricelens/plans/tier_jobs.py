@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import col_ref, null_safe_join_condition, strict_sum, utc_date, utc_month
+from pricelens.functions.columns import col_ref, strict_sum, utc_date, utc_month
 from pricelens.operators.cutoffs import CutoffSet, check_cutoff_sets, load_cutoff_set
 from pricelens.operators.tiers import (
     abcd_classify,
@@ -445,5 +445,4 @@ __all__ = [
     "abcd_classify_long_accounts", "abcd_tiers_stacked", "product_tiers_with_master",
     "tier_counts_by_region", "tier_migration_yoy", "late_line_tier_changes",
     "lines_with_account_tier", "monthly_tier_snapshots", "cutoff_set_check",
-    "null_safe_join_condition",
 ]

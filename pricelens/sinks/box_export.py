@@ -34,9 +34,3 @@ def write_per_group(df: DataFrame, keys: Sequence[str], path: str, mode: str = "
     schema = T.StructType(list(df.schema.fields) + [T.StructField(GROUP_NAME, T.StringType())])
     back = df.sparkSession.read.schema(schema).parquet(path)
     return back.select(F.col(GROUP_NAME), *[col_ref(c) for c in df.columns])
-
-
-def group_locations(path: str, written: DataFrame) -> DataFrame:
-    """Distinct group names with the folder that holds each (as Spark names partition folders)."""
-    return written.select(GROUP_NAME).distinct().withColumn(
-        "location", F.concat(F.lit(path.rstrip("/") + "/" + GROUP_NAME + "="), F.col(GROUP_NAME)))

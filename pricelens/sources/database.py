@@ -71,9 +71,9 @@ def write_db_table(df: DataFrame, conn: Connection, table: str, truncate: bool =
                    column_types: str | None = None) -> Timed:
     """Replace the content of a permanent table with ``df`` and report the elapsed seconds.
 
-    ``num_partitions`` caps the number of concurrent connections writing.
+    ``num_partitions`` caps the number of concurrent connections writing; the steps before keep their own tasks.
     """
-    out = df.coalesce(num_partitions) if num_partitions else df
+    out = df.repartition(num_partitions) if num_partitions else df
     writer = out.write.mode("overwrite").option("truncate", str(truncate).lower()) \
         .option("batchsize", str(batch_size))
     if column_types:

@@ -34,7 +34,6 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.functions.columns import col_ref
 from pricelens.functions.names import clean_name
@@ -280,12 +279,16 @@ def with_parsed_fields(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def typed_value(raw: Column, dtype: str) -> Column:
-    """Cast cell text to a declared type; text that does not parse becomes null."""
+    """Cast cell text to a declared type; text that does not parse becomes null.
+
+    Spark's own cast also takes numbers with a type letter, such as ``12d``; here they fail.
+    """
     if dtype == "string":
         return raw
+    cell = F.trim(raw)
     if dtype == "date":
-        return F.try_to_date(raw, DATE_FORMAT)
-    return raw.try_cast(dtype)
+        return F.try_to_date(cell, DATE_FORMAT)
+    return F.when(~cell.rlike("[0-9.][dDfF]$"), cell.try_cast(dtype))
 
 
 def _spec_types(spec: Sequence[ColumnSpec]) -> dict[str, str]:
@@ -410,8 +413,8 @@ def parse_problems(lines: DataFrame, layouts: Layouts,
     for c in spec:
         if c.dtype == "string" or c.header not in set(layouts.names()):
             continue
-        raw = raw_field(layouts, c.header)
-        bad = raw.isNotNull() & typed_value(raw, c.dtype).isNull()
+        raw = F.trim(raw_field(layouts, c.header))
+        bad = ~raw.isin("", "NA") & typed_value(raw, c.dtype).isNull()
         checks.append(F.when(bad, F.struct(F.lit(c.header).alias("column"), raw.alias("raw_value"))))
     if not checks:
         return lines.sparkSession.createDataFrame(
@@ -435,11 +438,6 @@ def rows_per_file(ingested: DataFrame, manifest: DataFrame, revenue_col: str = "
         .select(LINEAGE_COL, "file_name", "rows", "null_revenue")
 
 
-LINES_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("layout", T.IntegerType()), T.StructField("line", T.StringType())])
-
-
 def _ship() -> None:
     import sys
 

@@ -38,10 +38,15 @@ BATCH_COL = "batch_id"
 
 
 def read_line_stream(spark: SparkSession, source: str, schema: T.StructType,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream Parquet files of transaction lines from ``source`` as they are added, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger) \
-        .parquet(source)
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files of transaction lines from ``source`` as they are added, oldest first.
+
+    A batch takes all files that have arrived, or at most ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir
@@ -32,6 +33,14 @@ def test_dated_csv_text_cases(spark, scratch):
     assert read_csv_export(spark, dated_csv_path(scratch, "sales", dt.date(2020, 1, 2)), df.schema).count() == 5
 
 
+def test_text_equal_to_the_null_mark_is_never_lost(spark, scratch):
+    df = spark.createDataFrame([(1, "NA"), (2, None)], "k int, s string")
+    with pytest.raises(Exception, match="marks nulls"):
+        write_csv_dated(df, scratch, "refused", dt.date(2020, 1, 2))
+    back = write_csv_dated(df, scratch, "kept", dt.date(2020, 1, 2), null_text="<missing>")
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_box_stats_one_output_per_group(spark, scratch):
     folder = data_dir("sf0.01")
     out = os.path.join(scratch, "boxes")

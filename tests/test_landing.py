@@ -48,6 +48,12 @@ def test_parse_problems_and_inference(spark, scratch):
     problems = sorted((r["line_no"], r["column"], r["raw_value"])
                       for r in landing.parse_problems(lines, layouts, spec).collect())
     assert problems == [(3, "d", "31/02/2023"), (3, "v", "n/a")]
+    # Made-up cells: quoted blanks and a padded NA are missing, a number with a type letter is no number.
+    _write(folder, "c.csv", 'k,v,d\nx,"  "," NA "\ny,12d, 2023-01-02 ')
+    manifest = landing.file_manifest(spark, [folder], r"c\.csv$")
+    layouts = landing.discover_layouts(manifest)
+    lines = landing.read_landed_lines(manifest, layouts)
+    assert [(r["column"], r["raw_value"]) for r in landing.parse_problems(lines, layouts, spec).collect()] == [("v", "12d")]
     inferred = landing.read_csv_inferred(spark, os.path.join(folder, "a.csv"))
     types = dict(inferred.dtypes)
     assert types["k"] == "string" and types["v"] == "string" and types["d"] == "string"
