@@ -27,8 +27,13 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*FORMATS, "id"]
-# A word, what separates it from an identifier, and a token of eight characters or more with a digit.
-CONTEXT = r"\p{L}++[ \t]*+[=:#]?+[ \t]*+[\"']?+(?=[^\s\"']*[0-9])[^\s\"',;()]{8,}"
+# A word and what separates it from the identifier after it.
+LEAD = r"(?<!\p{L})\p{L}++[ \t]*+[=:#]?+[ \t]*+[\"']?+"
+# An identifier without a known format: a token with a digit, and groups of capitals and digits
+# that follow it after single spaces. After a mark such as a colon, a few capitals may come first.
+_TOKEN = r"[^\s\"',;()0-9]*+[0-9][^\s\"',;()]*+"
+_GROUPS = r"(?:(?: (?=[A-Z-]*+[0-9])[A-Z0-9-]{2,}+(?![\p{L}\p{N}]))++(?: [A-Z](?![\p{L}\p{N}]))?+)?+"
+CANDIDATE = rf"{LEAD}(?:(?<!\p{{L}})|(?=[0-9]))(?:(?<=[=:#\"'][ \t]?)[A-Z]{{1,4}} (?=[0-9]))?+{_TOKEN}{_GROUPS}"
 ROUNDS = 3
 TRUSTED_SCORE = 0.8
 TRUSTED_SEEDS = 5
@@ -63,18 +68,43 @@ def known_formats(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.array_sort(F.concat(*map(found, FORMATS)))).otherwise(none)
 
 
-def _contexts(rows: DataFrame) -> DataFrame:
-    """Every identifier-like token with its pattern: the words before it in lower case."""
+def _pattern(lead: Column) -> Column:
+    return F.regexp_replace(F.lower(lead), r"\s+", " ")
+
+
+def _seeds(rows: DataFrame) -> DataFrame:
+    """Every identifier of a known format, whatever its form, that a word leads to."""
+    def seed(k: Column, i: Column) -> Column:
+        # Only the text since the span before is searched, so a text is read once.
+        done = F.when(i > 0, F.get("known", i - 1)["end"]).otherwise(0)
+        before = F.substring("text", done + 1, k["start"] - done)
+        return F.struct(k["start"].alias("start"), k["end"].alias("end"), F.regexp_extract(before, LEAD + r"\z", 0).alias("lead"),
+                        F.xxhash64(F.substring("text", k["start"] + 1, k["end"] - k["start"])).alias("instance"))
+
+    return (rows.select("id", "text_key", F.explode(F.transform("known", seed)).alias("s")).filter("s.lead != ''")
+            .select("id", "text_key", "s.start", "s.end", F.lit(True).alias("seed"), _pattern(F.col("s.lead")).alias("pattern"), "s.instance"))
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Every identifier-like token outside the known formats."""
     text = F.col("text")
-    found = F.when(text.rlike("[0-9]"), spans(text, F.lit(CONTEXT)))
-    lead = F.regexp_extract("c.found", r"^\p{L}+[ \t]*[=:#]?[ \t]*[\"']?", 0)
+    found = F.when(text.rlike("[0-9]"), spans(text, F.lit(CANDIDATE)))
+    lead = F.regexp_extract("c.found", f"^{LEAD}", 0)
     start = F.col("c.start") + F.length(lead)
-    end = F.col("c.end") - F.length(F.regexp_extract("c.found", r"[.:!?]*$", 0))
-    inside = F.exists("known", lambda k: (k["start"] < end) & (k["end"] > start))
+    token = F.substring("c.found", F.length(lead) + 1, F.length("c.found"))
+    met = F.array_min(F.transform(F.filter("known", lambda k: (k["start"] < F.col("c.end")) & (k["end"] > start)), lambda k: k["start"]))
+    # Groups before a known identifier stand for themselves; a token that holds one is known already.
+    clear = F.when(met.isNull(), token).otherwise(F.regexp_extract(F.substring(token, F.lit(1), met - start), "^(.*) ", 1))
     return (rows.select("id", "text_key", "known", F.explode(found).alias("c"))
-            .select("id", "text_key", start.alias("start"), end.alias("end"), inside.alias("seed"),
-                    F.regexp_replace(F.lower(lead), r"\s+", " ").alias("pattern"),
-                    F.xxhash64(F.substring("c.found", F.length(lead) + 1, end - start)).alias("instance")))
+            .select("id", "text_key", start.alias("start"), F.regexp_replace(clear, r"[.:!?]+$", "").alias("token"), _pattern(lead).alias("pattern"))
+            .filter(F.col("token").rlike("[0-9]"))
+            .select("id", "text_key", "start", (F.col("start") + F.length("token")).alias("end"), F.lit(False).alias("seed"),
+                    "pattern", F.xxhash64("token").alias("instance")))
+
+
+def _contexts(rows: DataFrame) -> DataFrame:
+    """Known and possible identifiers, each with its pattern: the word before it in lower case."""
+    return _seeds(rows).unionByName(_candidates(rows))
 
 
 def trusted_patterns(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:

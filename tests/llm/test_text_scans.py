@@ -51,6 +51,18 @@ def test_context_reveals_unknown_identifiers(spark):
     assert spans_of[98] == []
 
 
+def test_seeds_of_any_form_reveal_identifiers_of_any_length(spark):
+    # Invented addresses, numbers and identifiers.
+    forms = {"mail": "bob{}@example.com", "tel": "+1 (316) 555-21{}", "host": "1.1.1.{}"}
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    seeds = [(100 * n + k, f"{prose(k, 5)} {word}: {form.format(letters[k] if word == 'mail' else k)} {prose(-k, 5)}")
+             for n, (word, form) in enumerate(forms.items()) for k in range(10, 25)]
+    rows = [(901, "mail: bob7, yes"), (902, "his tel: 0316 555 21 now"), (903, "host: AB 12 34 56 C."), (904, "room: bob7"),
+            (905, "tel: X77 +1 (316) 555-2100")]
+    found = {r["id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(table(spark, seeds + rows)).collect()}
+    assert [found[i] for i, _ in rows] == [[(6, 4, 10)], [(9, 4, 20)], [(6, 4, 19)], [], [(5, 4, 8), (9, 3, 26)]]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     masked = personal_data.mask_personal_data(table(spark, PRIVATE[:5] + ODD))
     texts = {r["doc_id"]: r["text"] for r in masked.collect()}
