@@ -2,8 +2,8 @@
 
 Mail addresses, IP addresses, card and phone numbers have formats of their own. They are the
 seeds of a bootstrap: the words in front of them become patterns, each pattern is scored by
-how often identifiers follow it, and each unknown identifier by the patterns that it follows.
-After a few rounds over this graph, trusted patterns mark identifiers without a known format.
+how often identifiers follow it, and each unknown identifier by the trusted patterns that it
+follows. After a few rounds over this graph, trusted patterns mark identifiers without a known format.
 All of it runs on Spark's own functions.
 """
 
@@ -110,20 +110,25 @@ def _contexts(rows: DataFrame) -> DataFrame:
 def trusted_patterns(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Column ``pattern``: those with enough seeds whose identifiers score high on average.
 
-    A pattern's score is the mean over its distinct identifiers; seeds count 1, others the
-    best score of a pattern that they follow, starting from 0.
+    A pattern's score is the mean over its distinct identifiers; seeds count 1, others the best
+    score of a trusted pattern that they follow, or 0. A score is final once its pattern is
+    trusted, so patterns can support neither themselves nor each other in a circle.
     """
     edges = written(contexts.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "personal-graph")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
-        instances = edges.filter("not seed").join(patterns, "pattern").groupBy("instance").agg(F.max("trust").alias("best"))
-        scored = written(edges.join(instances, "instance", "left").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")),
-            "personal-scores")
-    return (scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if("seed").alias("seeds"))
-            .filter((F.col("trust") >= TRUSTED_SCORE) & (F.col("seeds") >= TRUSTED_SEEDS)).select("pattern"))
+    vouched = edges.select("instance", F.lit(0.0).alias("best")).limit(0)
+    trusted = edges.select("pattern", F.lit(0.0).alias("trust")).limit(0)
+    for _ in range(rounds + 1):
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
+        scored = edges.join(vouched, "instance", "left").groupBy("pattern").agg(
+            F.avg(score).alias("trust"), F.count_if("seed").alias("seeds"))
+        new = written(scored.filter((F.col("trust") >= TRUSTED_SCORE) & (F.col("seeds") >= TRUSTED_SEEDS))
+                      .join(trusted, "pattern", "left_anti").select("pattern", "trust"), "personal-scores")
+        if new.isEmpty():
+            break
+        trusted = trusted.unionByName(new)
+        vouched = broadcast_if_small(written(edges.filter("not seed").join(trusted, "pattern")
+                                             .groupBy("instance").agg(F.max("trust").alias("best")), "personal-vouched"))
+    return trusted.select("pattern")
 
 
 def _found_by_context(rows: DataFrame) -> DataFrame:

@@ -63,6 +63,17 @@ def test_seeds_of_any_form_reveal_identifiers_of_any_length(spark):
     assert [found[i] for i, _ in rows] == [[(6, 4, 10)], [(9, 4, 20)], [(6, 4, 19)], [], [(5, 4, 8), (9, 3, 26)]]
 
 
+def test_patterns_need_support_from_outside(spark):
+    def contexts(pattern, seeds, others):
+        return [(pattern, n, True) for n in seeds] + [(pattern, n, False) for n in others]
+
+    rows = (contexts("server ", range(5), range(100, 110)) + contexts("one ", range(5), range(200, 210))
+            + contexts("two ", range(5), range(200, 210)) + contexts("badge: ", range(20), range(300, 302))
+            + contexts("pass: ", range(5), range(300, 302)))
+    found = personal_data.trusted_patterns(spark.createDataFrame(rows, "pattern string, instance long, seed boolean"))
+    assert sorted(r["pattern"] for r in found.collect()) == ["badge: ", "pass: "]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     masked = personal_data.mask_personal_data(table(spark, PRIVATE[:5] + ODD))
     texts = {r["doc_id"]: r["text"] for r in masked.collect()}
