@@ -1,7 +1,8 @@
 """Licence statements in texts, found by ordered signature rules with Spark's functions only.
 
 A rule is a regular expression with a keyword and a priority. One pass over a text finds the
-keywords that it holds, and only their rules run. Of overlapping detections, one that lies
+keywords that it holds, and only their rules run. A space in a rule stands for any white space,
+line breaks with comment marks among it. Of overlapping detections, one that lies
 within another is suppressed; of equal ones, the rule with the better priority stays.
 """
 
@@ -19,7 +20,7 @@ from pricelens.llm.spans import let, spans
 FAMILIES = [
     ("apache", "apache", r"apache(?: software)?"),
     ("mit", "mit", r"mit"),
-    ("bsd", "bsd", r"(?:[234][- ]clause |simplified |modified |new |original )?bsd"),
+    ("bsd", "bsd", r"(?:[234](?:-| )clause |simplified |modified |new |original )?bsd"),
     ("gnu general", "gpl", r"gnu general public"),
     ("gpl", "gpl", r"gpl"),
     ("gnu lesser", "lgpl", r"gnu lesser general public"),
@@ -66,7 +67,7 @@ FAMILIES = [
 # What texts write around a family's name: priority, before the name, after it.
 FORMS = [
     (1, r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?",
-     r"(?: licen[sc]e)?(?:,? version| v)? ?(?:[0-9]+(?:\.[0-9]+)*)?(?: or (?:any )?later)?"),
+     r"(?: licen[sc]e)?(?:,? version| v)?(?: ?[0-9]+(?:\.[0-9]+)*)?(?: or (?:any )?later)?"),
     (2, r"(?:subject to|governed by|covered by|under) the (?:terms of the )?", r" licen[sc]e"),
     (3, r"", r" licen[sc]e(?:,? version ?[0-9]+(?:\.[0-9]+)*)?"),
     (4, r"spdx-licen[sc]e-identifier: ?", r"[a-z0-9.+-]*"),
@@ -96,16 +97,22 @@ STATEMENTS = [
 # Word characters are letters of any script and digits; the rest of ASCII stands between words.
 _BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{_BETWEEN}]++"
+# What may stand for a space: white space, and comment marks of wrapped lines after it.
+GAP = r"[\s\p{Z}](?:[\s\p{Z}*#/;%!<>-]++|(?:dnl|rem)\s)*+"
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 _SPAN = "struct<start:int,end:int,label:string,priority:int>"
 
 
+def _spaced(pattern: str) -> str:
+    return pattern.replace(" ", f"(?:{GAP})")
+
+
 def rules() -> list[dict]:
     """All signature rules: keyword, label, priority (smaller is better) and pattern."""
     named = [{"keyword": keyword, "label": label, "priority": priority, "pattern": before + name + after}
              for keyword, label, name in FAMILIES for priority, before, after in FORMS]
     own = [{"keyword": keyword, "label": label, "priority": 0, "pattern": pattern} for keyword, label, pattern in STATEMENTS]
-    return [r | {"pattern": f"(?i)(?<![a-z0-9])(?:{r['pattern'].replace(' ', '[ ]')})(?![a-z0-9])"} for r in named + own]
+    return [r | {"pattern": f"(?i)(?<![a-z0-9])(?:{_spaced(r['pattern'])})(?![a-z0-9])"} for r in named + own]
 
 
 def _phrase(words: str) -> Column:
@@ -128,7 +135,7 @@ def rule_matches(text: Column) -> Column:
     """Detections of all rules whose keyword the text holds, before any suppression."""
     listed = rules()
     keywords = sorted({r["keyword"] for r in listed}, key=lambda k: (-len(k), k))
-    any_keyword = "(?<![a-z0-9])(?:" + "|".join(k.replace(".", r"\.") for k in keywords) + ")"
+    any_keyword = "(?<![a-z0-9])(?:" + "|".join(_spaced(k.replace(".", r"\.")) for k in keywords) + ")"
     table = F.from_json(F.lit(json.dumps(listed)), "array<struct<keyword:string,label:string,priority:int,pattern:string>>")
 
     def run(held: Column) -> Column:
@@ -136,7 +143,8 @@ def rule_matches(text: Column) -> Column:
         active = F.filter(table, lambda r: F.exists(held, lambda k: k.startswith(r["keyword"])))
         return F.flatten(F.transform(active, lambda r: _labelled(spans(text, r["pattern"]), r["label"], r["priority"])))
 
-    held = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(any_keyword), F.lit(0)))
+    found = F.regexp_extract_all(F.lower(text), F.lit(any_keyword), F.lit(0))
+    held = F.array_distinct(F.transform(found, lambda k: F.regexp_replace(k, GAP, " ")))
     return let(held, lambda k: F.when(F.size(k) > 0, run(k)).otherwise(F.array().cast(f"array<{_SPAN}>")))
 
 

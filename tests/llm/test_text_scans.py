@@ -102,6 +102,17 @@ def test_licenses(spark):
     assert len(licenses.rules()) > 200
 
 
+def test_licenses_across_line_breaks_and_comment_marks(spark):
+    rows = [(35, " * under the terms of the GNU Lesser General Public\n * License as published"), (36, "# Mozilla\n#   Public  License"),
+            (37, "/* Apache */\n/* License, Version\t2.0 */"), (38, "dnl GNU Affero\ndnl General Public License"),
+            (39, "-- Permission is\n-- hereby granted, free of charge, to any\n-- person obtaining a copy"),
+            (40, "MIT License\n\n"), (41, "3-clause BSD\r\n// license")]
+    found = {r["id"]: r["licenses"] for r in licenses.find_licenses(table(spark, rows)).collect()}
+    labels = [[m["label"] for m in found[i]] for i, _ in rows]
+    assert labels == [["lgpl"], ["mpl"], ["apache"], ["agpl"], ["mit"], ["mit"], ["bsd"]]
+    assert (found[40][0]["start"], found[40][0]["end"]) == (0, 11)
+
+
 def counts(text):
     words = re.findall(r"[^ \t-\r]+", text)
     windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
