@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import col_ref, strict_sum, utc_date, utc_month
+from pricelens.functions.columns import col_ref, exact_money, nan_to_null, strict_sum, utc_date, utc_month
 from pricelens.operators.cutoffs import CutoffSet, check_cutoff_sets, load_cutoff_set
 from pricelens.operators.tiers import (
     abcd_classify,
@@ -317,9 +317,9 @@ def late_line_changes_job(lines: DataFrame, cutoffs: CutoffSet, as_of: str) -> D
     rev = F.col(REVENUE)
     pairs = lines.groupBy(REGION, ACCOUNT).agg(
         strict_sum(rev, 6).alias("__total_all"),
-        F.sum(F.when(early, rev.cast("decimal(38,2)"))).cast("double").alias("__sum_early"),
+        F.sum(F.when(early, exact_money(rev, 6))).cast("double").alias("__sum_early"),
         F.count(F.when(early, 1)).alias("__n_early"),
-        F.count(F.when(early & rev.isNotNull(), 1)).alias("__nn_early"))
+        F.count(F.when(early, nan_to_null(rev.cast("double")))).alias("__nn_early"))
     final_run = pairs.select(F.lit(1).alias("__run"), REGION, ACCOUNT, F.col("__total_all").alias("total"))
     early_run = pairs.where(F.col("__n_early") > 0).select(
         F.lit(0).alias("__run"), REGION, ACCOUNT,
@@ -378,8 +378,8 @@ def monthly_snapshots_job(lines: DataFrame, cutoffs: CutoffSet) -> DataFrame:
 
     month = utc_month(F.col("invoice_ts"))
     monthly = lines.groupBy(F.col(REGION), F.col(ACCOUNT), month.alias("__m")).agg(
-        F.sum(F.col(REVENUE).cast("decimal(38,2)")).alias("__sum"),
-        F.count(F.when(F.col(REVENUE).isNull(), 1)).alias("__nulls"))
+        F.sum(exact_money(F.col(REVENUE), 6)).alias("__sum"),
+        F.count(F.when(nan_to_null(F.col(REVENUE).cast("double")).isNull(), 1)).alias("__nulls"))
     # The last snapshot month is one scalar, read to the driver once.
     last = lines.agg(F.max(month).alias("__last")).first()["__last"]
     firsts = monthly.groupBy(REGION, ACCOUNT).agg(F.min("__m").alias("__first"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.functions.columns import PERCENTILE_PROBS, col_ref, finite_or_null, nan_to_null
+from pricelens.functions.columns import PERCENTILE_PROBS, col_ref, exact_money, finite_or_null, nan_to_null
 from pricelens.operators.boxes import box_stats_from_counts
 from pricelens.operators.cutoffs import CutoffSet
 from pricelens.operators.percentiles import _long_form
@@ -87,9 +87,9 @@ TIER_KEYS = ["sales_region", "account_id"]
 def account_totals_summary(lines: DataFrame) -> DataFrame:
     rev = F.col("net_revenue")
     return lines.groupBy(*TIER_KEYS).agg(
-        F.sum(rev.cast("decimal(38,2)")).alias("revenue_sum"),
+        F.sum(exact_money(rev, 6)).alias("revenue_sum"),
         F.count(F.lit(1)).alias("rows"),
-        F.count(rev).alias("rows_with_revenue"))
+        F.count(nan_to_null(rev.cast("double"))).alias("rows_with_revenue"))
 
 
 def account_tiers_from_summary(summary: DataFrame, cutoffs: CutoffSet) -> DataFrame:
@@ -143,9 +143,9 @@ def level_volume_summary(lines: DataFrame) -> DataFrame:
     prepped = prep_margin_volume(lines, CURVE_DIMS, "net_margin", "net_revenue")
     vol = F.col("volume_col")
     return prepped.groupBy(*CURVE_DIMS, "margin_col_rounded").agg(
-        F.sum(vol.cast("decimal(38,2)")).alias("volume_sum"),
+        F.sum(exact_money(vol, 6)).alias("volume_sum"),
         F.count(F.lit(1)).alias("rows"),
-        F.count(vol).alias("rows_with_volume"))
+        F.count(nan_to_null(vol.cast("double"))).alias("rows_with_volume"))
 
 
 def curve_from_summary(summary: DataFrame) -> DataFrame:
