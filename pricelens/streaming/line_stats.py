@@ -31,8 +31,10 @@ from pricelens.operators.boxes import box_stats_from_counts
 from pricelens.operators.cutoffs import CutoffSet
 from pricelens.operators.percentiles import _long_form
 from pricelens.operators.quantiles import weighted_segment_quantiles
-from pricelens.operators.tiers import rank_and_tier
+from pricelens.operators.tiers import choose_rank_method, rank_and_tier
 from pricelens.operators.volume import curve_from_histogram, prep_margin_volume
+from pricelens.session import new_work_dir
+from pricelens.sources.tables import write_table
 
 BATCH_COL = "batch_id"
 
@@ -97,7 +99,10 @@ def account_tiers_from_summary(summary: DataFrame, cutoffs: CutoffSet) -> DataFr
     label = "abcd_label_for_account_id_by_sales_region"
     totals = summary.select(*TIER_KEYS, F.when(F.col("rows") == F.col("rows_with_revenue"),
                                                F.col("revenue_sum").cast("double")).alias(total))
-    out = rank_and_tier(totals, cutoffs, ["sales_region"], total, label_col=label)
+    # Sizing the regions and ranking them both read this table.
+    totals = write_table(totals, new_work_dir(summary.sparkSession, "account_totals"))
+    method = choose_rank_method(totals, "account_id", ["sales_region"], "auto")
+    out = rank_and_tier(totals, cutoffs, ["sales_region"], total, label_col=label, rank_method=method)
     return out.select(*TIER_KEYS, total, "cumedist_pct", "percentile_name", "interval_id", label,
                       "min_pct_lower_values")
 
@@ -152,4 +157,5 @@ def curve_from_summary(summary: DataFrame) -> DataFrame:
     hist = summary.select(*CURVE_DIMS, "margin_col_rounded",
                           F.when(F.col("rows") == F.col("rows_with_volume"), F.col("volume_sum"))
                           .alias("level_volume"))
-    return curve_from_histogram(hist, CURVE_DIMS)
+    hist = write_table(hist, new_work_dir(summary.sparkSession, "margin_level_histogram"))
+    return curve_from_histogram(hist, CURVE_DIMS, "auto")
