@@ -5,27 +5,29 @@ these characters, decoding maps them back, so tokens may cut a character in two
 still join up to the text.
 
 No token reaches from a character into white space after it, nor from an ASCII letter into a
-sign after it. Texts are therefore cut there, and each distinct piece is encoded once; a bounded store keeps the ids of pieces that come back.
+sign after it. Texts are therefore cut there, and each distinct piece is encoded once; a bounded
+store keeps the ids of pieces that come back. Long texts pass through block by block.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
-from pricelens.llm.hashing import SPACE, span_hashes
+from pricelens.llm.hashing import SPACE, spans, text_bytes
 
 CHUNK_BYTES = 1 << 22
-STORED_PIECES = 2_000_000
+BLOCK_BYTES = 1 << 19
+STORED_BYTES = 1 << 23
 # A word of Latin letters is one match of the split pattern, so the model can take it as it is.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
@@ -65,7 +67,7 @@ def load_tokenizer(path: str) -> str:
 
 
 def _piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Where texts start, white space follows another character, or a sign follows a letter."""
+    """Where the block or a text starts, white space follows another character, or a sign follows a letter."""
     space = SPACE[data]
     cut = space.copy()
     cut[1:] &= ~space[:-1]
@@ -78,11 +80,12 @@ def _piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     cut[:3] = False
     cut[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
     cut[texts[texts < len(data)]] = True
+    cut[0] = True
     return np.flatnonzero(cut)
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of up to ``STORED_PIECES`` pieces."""
+    """Encodes texts piece by piece and remembers the ids of pieces, up to ``STORED_BYTES`` of them."""
 
     def __init__(self, definition: str) -> None:
         import os
@@ -102,105 +105,136 @@ class PieceEncoder:
         return PieceEncoder(definition)
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.slots: dict[bytes, int] = {}
+        self.ends, self.ids, self.held = np.zeros(1, np.int64), np.zeros(0, np.uint32), 0
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        plain = [_PLAIN_WORD.fullmatch(p) is not None for p in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, is_word in zip(pieces, plain) if not is_word],
+    def _learn(self, pieces: list[bytes]) -> None:
+        texts = [p.decode("utf-8", "replace") for p in pieces]
+        plain = [_PLAIN_WORD.fullmatch(t) is not None for t in texts]
+        others = iter(self.tokenizer.encode_batch_fast([t for t, is_word in zip(texts, plain) if not is_word],
                                                        add_special_tokens=False))
-        found = [[t.id for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.spelling))]
+        found = [[t.id for t in self.model.tokenize(p.decode("latin-1").translate(self.spelling))]
                  if is_word else next(others).ids for p, is_word in zip(pieces, plain)]
-        count = np.array([len(x) for x in found])
-        first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))])
-        place = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.first, self.count = (
-            np.insert(old, place, new) for old, new in ((self.hashes, hashes), (self.first, first), (self.count, count)))
+        self.slots.update(zip(pieces, range(len(self.slots), len(self.slots) + len(pieces))))
+        self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(list(map(len, found)), dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
+        self.held += sum(map(len, pieces))
+
+    def _encode_block(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the pieces of a block, and how many ids stand before each piece and after the last."""
+        if self.held > STORED_BYTES:
+            self.forget()
+        pieces = spans(data, starts)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        slot = np.fromiter(map(self.slots.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(slot < 0)
+        slot[new] = len(self.slots) + np.arange(len(new))
+        self._learn([distinct[k] for k in new.tolist()])
+        slot = slot[pieces.indices.to_numpy()]
+        count = self.ends[slot + 1] - self.ends[slot]
+        before = np.append(0, np.cumsum(count))
+        return self.ids[np.repeat(self.ends[slot] - before[:-1], count) + np.arange(before[-1])], before
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a column of texts, and where each text starts in them and the last one ends.
+
+        Works through blocks of ``BLOCK_BYTES``, each of which ends where a piece ends.
+        """
+        data, places = text_bytes(texts)
+        ids, cuts, at, done = [np.zeros(0, np.uint32)], np.zeros(len(places), np.int64), 0, 0
+        size = BLOCK_BYTES
+        while at < len(data):
+            block = data[at:at + size]
+            here = slice(*np.searchsorted(places, [at, at + len(block)]))
+            starts = _piece_starts(block, places[here] - at)
+            if at + len(block) < len(data):
+                if len(starts) == 1:  # no piece ends in this block
+                    size *= 2
+                    continue
+                block, starts = block[:starts[-1]], starts[:-1]
+                here = slice(*np.searchsorted(places, [at, at + len(block)]))
+            found, before = self._encode_block(block, starts)
+            cuts[here] = done + before[np.searchsorted(starts, places[here] - at)]
+            ids.append(found)
+            at, done, size = at + len(block), done + len(found), BLOCK_BYTES
+        cuts[places == len(data)] = done
+        return np.concatenate(ids), cuts
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
-        joined = b"".join(texts)
-        data, ends = np.frombuffer(joined, np.uint8), np.cumsum([len(t) for t in texts])
-        if not joined:
-            return [np.zeros(0, np.uint32) for _ in texts]
-        starts = _piece_starts(data, np.concatenate([[0], ends[:-1]]))
-        stops = np.append(starts[1:], len(data))
-        hashes, example, which = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
-        if len(self.hashes) > STORED_PIECES:
-            self.forget()
-        place = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = place < len(self.hashes)
-        new[inside] = self.hashes[place[inside]] != hashes[inside]
-        if new.any():
-            self._learn(hashes[new], [joined[a:b].decode("utf-8", "replace")
-                                      for a, b in zip(starts[example[new]].tolist(), stops[example[new]].tolist())])
-            place = np.searchsorted(self.hashes, hashes)
-        place = place[which]
-        count = self.count[place]
-        done = np.cumsum(count)
-        ids = self.ids[np.repeat(self.first[place] - done + count, count) + np.arange(done[-1])]
-        cuts = np.concatenate([[0], done])[np.searchsorted(starts, ends)]
-        return np.split(ids, cuts[:-1])
-
-
-def chunks_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches into runs of rows with about ``CHUNK_BYTES`` of text; null counts as empty."""
+        ids, cuts = self.encode_column(pa.array(texts, pa.binary()))
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def chunks_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``CHUNK_BYTES`` of text."""
     for batch in batches:
-        texts, start, held = [], 0, 0
-        for k, value in enumerate(batch[text]):
-            texts.append((value.as_py() or "").encode("utf-8", "surrogatepass"))
-            held += len(texts[-1])
-            if held >= CHUNK_BYTES or k == batch.num_rows - 1:
-                yield batch.slice(start, k + 1 - start), texts
-                texts, start, held = [], k + 1, 0
+        ends = text_bytes(batch[text])[1][1:]
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
-def _list_column(ids: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id, ids`` with the token ids of its whole text, without special tokens.
+class TokenBytes:
+    """The bytes that every token id spells, and how they lie in characters."""
 
-    ``tokenizer`` is a definition from `load_tokenizer`. A null or empty text has no ids.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder.shared(tokenizer)
-        for rows, texts in chunks_of(batches):
-            yield pa.record_batch([rows["id"], _list_column(encoder.encode(texts))], ["id", "ids"])
+    def __init__(self, definition: str) -> None:
+        import json
 
-    rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+        value = {c: b for b, c in enumerate(byte_characters())}
+        vocab = json.loads(definition)["model"]["vocab"]
+        table = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            table[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
+        self.table = pa.array(table, pa.large_binary())
+        self.begun = np.array([sum(b & 0xC0 != 0x80 for b in t) for t in table])  # characters that begin in the token
+        self.inside = np.array([t[:1] != b"" and t[0] & 0xC0 == 0x80 for t in table], bool)  # begins in mid-character
+
+    @staticmethod
+    @functools.lru_cache(maxsize=2)
+    def shared(definition: str) -> "TokenBytes":
+        return TokenBytes(definition)
 
+    def offsets(self, ids: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each token in its text, in characters.
 
-def token_bytes(tokenizer: str) -> list[bytes]:
-    """The bytes of every token id, by reading each token's characters back as bytes."""
-    import json
+        A token that holds only part of a character covers that whole character.
+        """
+        seen = np.append(0, np.cumsum(self.begun[ids]))
+        ends = seen[1:] - np.repeat(seen[cuts[:-1]], np.diff(cuts))
+        return ends - self.begun[ids] - self.inside[ids], ends
 
-    value = {c: b for b, c in enumerate(byte_characters())}
-    vocab = json.loads(tokenizer)["model"]["vocab"]
-    table = [b""] * (max(vocab.values()) + 1)
-    for token, i in vocab.items():
-        table[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-    return table
+    def joined(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids, joined before anything reads them as text."""
+        spelled = self.table.take(ids.flatten())
+        data, places = text_bytes(spelled)
+        cuts = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[cuts]), pa.py_buffer(data)])
 
 
-def token_offsets(ids: list[int], table: list[bytes]) -> list[tuple[int, int]]:
-    """Start and end of each token in the text, in characters.
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id, ids, starts, ends`` with the tokens of its whole text, without special tokens.
 
-    A token that holds only part of a character covers that whole character.
+    ``starts`` and ``ends`` are the places of the tokens in the text, in characters. ``tokenizer`` is a
+    definition from `load_tokenizer`. A null or empty text has no tokens; repeated rows stay.
     """
-    spans, seen = [], 0
-    for i in ids:
-        inner = sum(b & 0xC0 != 0x80 for b in table[i])  # characters that begin in this token
-        starts_inside = table[i][:1] and table[i][0] & 0xC0 == 0x80
-        spans.append((seen - bool(starts_inside), seen + inner))
-        seen += inner
-    return spans
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = PieceEncoder.shared(tokenizer), TokenBytes.shared(tokenizer)
+        for rows in chunks_of(batches):
+            ids, cuts = encoder.encode_column(rows["text"])
+            starts, ends = table.offsets(ids, cuts)
+            yield pa.record_batch([rows["id"], _lists(ids, cuts), _lists(starts, cuts), _lists(ends, cuts)],
+                                  ["id", "ids", "starts", "ends"])
+
+    rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, starts array<int>, ends array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -208,9 +242,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Bytes are joined before anything reads them as text, so split characters come out whole.
     """
-    @F.pandas_udf("binary")
-    def spelled(ids: pd.Series) -> pd.Series:
-        table = token_bytes(tokenizer)
-        return ids.map(lambda x: b"" if x is None else b"".join([table[i] for i in x.tolist()]))
+    @F.arrow_udf("binary")
+    def spelled(ids: pa.Array) -> pa.Array:
+        return TokenBytes.shared(tokenizer).joined(ids).cast(pa.binary())
 
     return encoded.withColumn("data", spelled("ids"))

@@ -1,12 +1,15 @@
-"""Hashes of many byte spans at once: a running sum over a block gives every span's polynomial."""
+"""Words and other spans of byte arrays: told apart exactly, then hashed once for each distinct one."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-_BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[ord("A"):ord("Z") + 1] += 32
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -16,33 +19,39 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-LOWER_CASE_VALUES = BYTE_VALUES.copy()
-LOWER_CASE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of texts, and where each text starts in them and the last one ends.
 
+    A null text has no bytes.
+    """
+    column = texts.cast(pa.binary()).fill_null(b"").cast(pa.large_binary())
+    _, places, data = column.buffers()
+    if places is None or not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    ends = np.frombuffer(places, np.int64)[column.offset:column.offset + len(column) + 1]
+    held = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return held[ends[0]:ends[-1]], ends - ends[0]
 
-class _Powers:
-    """Powers of the base and of its inverse modulo 2**64, as many as the longest block so far needs."""
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(0, np.uint64)
+def spans(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """The spans that begin at ``starts`` and end where the next one begins, as numbered distinct values."""
+    places = np.append(starts, len(data)).astype(np.int64)
+    whole = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data)])
+    return whole.dictionary_encode()
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            steps = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 2**64), np.uint64)
-            for s in steps:
-                s[0] = 1
-            self.up, self.down = (np.multiply.accumulate(s) for s in steps)
-        return self.up[:n], self.down[:n]
 
+def words(data: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each word starts, and the words as numbered distinct values; words stand between white space."""
+    space = SPACE[data]
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    return starts, spans(np.ascontiguousarray(data[~space]), np.cumsum(lengths) - lengths)
 
-_POWERS = _Powers()
 
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """The 64-bit hash of ``data[start:end]`` for every span; spans are not empty."""
-    if not len(data):
+def hashes(values: pa.DictionaryArray) -> np.ndarray:
+    """A keyed 64-bit hash of every value, computed once for each distinct one."""
+    if not len(values):
         return np.zeros(0, np.uint64)
-    up, down = _POWERS.upto(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up, dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    distinct = pd.util.hash_array(values.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return distinct[values.indices.to_numpy()]

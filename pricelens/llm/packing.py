@@ -51,18 +51,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.shared(tokenizer)
-        for rows, texts in chunks_of(batches):
-            row, start, ids, total = [], [], [], []
-            for k, tokens in enumerate(encoder.encode(texts)):
-                tokens = np.append(tokens, end_id).astype("<u4")
-                for at in range(0, len(tokens), size):
-                    row.append(k)
-                    start.append(at)
-                    ids.append(tokens[at:at + size].tobytes())
-                    total.append(len(tokens))
-            yield pa.record_batch(
-                [rows["id"].take(pa.array(row)), pa.array(start, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array(total, pa.int64())], ["id", "start", "length", "ids", "doc_tokens"])
+        for rows in chunks_of(batches):
+            tokens, cuts = encoder.encode_column(rows["text"])
+            tokens = np.insert(tokens, cuts[1:], end_id).astype("<u4")
+            first, total = cuts[:-1] + np.arange(rows.num_rows), np.diff(cuts) + 1
+            pieces = (total + size - 1) // size
+            row = np.repeat(np.arange(rows.num_rows), pieces)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
+            length = np.minimum(total[row] - start, size)
+            ids = [tokens[a:a + n].tobytes() for a, n in zip((first[row] + start).tolist(), length.tolist())]
+            yield pa.record_batch([rows["id"].take(pa.array(row)), pa.array(start), pa.array(length),
+                                   pa.array(ids, pa.binary()), pa.array(total[row])],
+                                  ["id", "start", "length", "ids", "doc_tokens"])
 
     rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
     return rows.mapInArrow(

@@ -36,8 +36,35 @@ def test_token_round_trip(spark):
     definition = byte_bpe.load_tokenizer(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     decoded = byte_bpe.decode(byte_bpe.encode(table(spark, ODD), definition), definition).collect()
     assert sorted((str(r["id"]), bytes(r["data"]).decode()) for r in decoded) == sorted((str(i), t or "") for i, t in ODD)
-    parts = [b"a\xf0", b"\x9f\x98", b"\x80", b"b"]  # one character over three tokens
-    assert byte_bpe.token_offsets([0, 1, 2, 3], parts) == [(0, 2), (1, 2), (1, 2), (2, 3)]
+
+
+def test_offsets_cover_the_characters_of_each_token(spark):
+    definition = byte_bpe.load_tokenizer(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    rows = [(1, "ab\U0001f9a9 c"), (2, None), (3, "\U0001f9a9x é")]  # a character that takes several tokens
+    table = byte_bpe.TokenBytes(definition).table.to_pylist()
+    for r in byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), definition).collect():
+        text, at = (dict(rows)[r["id"]] or "").encode(), 0
+        for token, start, end in zip(r["ids"], r["starts"], r["ends"], strict=True):
+            whole = [k for k in range(len(text)) if text[k] & 0xC0 != 0x80]  # where characters begin
+            inside = [n for n, k in enumerate(whole) if k < at + len(table[token]) and at < ([*whole, len(text)][n + 1])]
+            assert (start, end) == (inside[0], inside[-1] + 1)
+            at += len(table[token])
+        assert at == len(text)
+
+
+def test_ids_equal_those_of_tiktoken():
+    import tiktoken
+
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    with open(tokenizer_path("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    whole = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    swapped = ["a", "b"]  # long words that differ only in the order of their halves, level by level
+    for _ in range(10):
+        swapped = [swapped[0] + swapped[1], swapped[1] + swapped[0]]
+    texts = [*swapped, "", "It's 12 o'clock;  don't\n\n wait…", " " * 70_000 + "x", "é中" * 400_000, prose(3, 150_000), ""]
+    encoder = byte_bpe.PieceEncoder(byte_bpe.load_tokenizer(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
+    assert [ids.tolist() for ids in encoder.encode([t.encode() for t in texts])] == [whole.encode_ordinary(t) for t in texts]
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
