@@ -43,10 +43,11 @@ def first_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text, add ``end_id`` and cut it into pieces of at most ``size`` tokens.
+                 id_col: str = "doc_id", text_col: str = "text", short_first: bool = False) -> DataFrame:
+    """Encode every whole text, add ``end_id`` and cut it into pieces of ``size`` tokens and a shorter one.
 
-    Columns ``id, start, length, ids, doc_tokens``; ``ids`` are little-endian 32-bit numbers.
+    The shorter piece is the last, or with ``short_first`` the first. Columns ``id, piece, start,
+    length, ids, doc_tokens``; ``piece`` counts from 0 and ``ids`` are little-endian 32-bit numbers.
     A null or empty text has one piece with the end token alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,16 +58,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
             first, total = cuts[:-1] + np.arange(rows.num_rows), np.diff(cuts) + 1
             pieces = (total + size - 1) // size
             row = np.repeat(np.arange(rows.num_rows), pieces)
-            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
-            length = np.minimum(total[row] - start, size)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            ends = (total - (pieces - 1) * size)[row] + piece * size if short_first else np.minimum((piece + 1) * size, total[row])
+            start = np.maximum(ends - size, 0) if short_first else piece * size
+            length = ends - start
             ids = [tokens[a:a + n].tobytes() for a, n in zip((first[row] + start).tolist(), length.tolist())]
-            yield pa.record_batch([rows["id"].take(pa.array(row)), pa.array(start), pa.array(length),
+            yield pa.record_batch([rows["id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                                    pa.array(ids, pa.binary()), pa.array(total[row])],
-                                  ["id", "start", "length", "ids", "doc_tokens"])
+                                  ["id", "piece", "start", "length", "ids", "doc_tokens"])
 
     rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
     return rows.mapInArrow(
-        run, f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long")
+        run, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary, doc_tokens long")
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:

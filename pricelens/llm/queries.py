@@ -11,13 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (byte_bpe, exact_dedup, licenses, near_duplicates, packing, personal_data, quality, sharding,
+from pricelens.llm import (best_fit, byte_bpe, exact_dedup, licenses, near_duplicates, packing, personal_data, quality, sharding,
                            toxicity, warc)
 from pricelens.llm.tables import written
 from pricelens.sources.tables import read_table
 
 SHARDS = 8
 END_OF_DOCUMENT = 1
+END_OF_SHORT_DOCUMENT = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -116,3 +117,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the smallest id that links of similar texts lead to."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def tightly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as token pieces in as few training sequences as possible; a document that fits into one is not cut."""
+    tokenizer = byte_bpe.load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(_documents(spark, folder), tokenizer, END_OF_SHORT_DOCUMENT, best_fit.SEQUENCE_TOKENS,
+                                  short_first=True)
+    packed = best_fit.pack_tightly(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
