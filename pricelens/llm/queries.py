@@ -6,13 +6,14 @@ counts and digests that can be compared without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (best_fit, byte_bpe, exact_dedup, licenses, near_duplicates, packing, personal_data, quality, sharding,
-                           toxicity, warc)
+                           toxicity, vector_codes, warc)
 from pricelens.llm.tables import written
 from pricelens.sources.tables import read_table
 
@@ -126,3 +127,13 @@ def tightly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                                   short_first=True)
     packed = best_fit.pack_tightly(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as four-byte codes, with what each code loses and what all vectors of its label lose."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), label=F.col("label"))
+    numbers = ",".join(str(int(x)) for book in codebooks for x in book.ravel())
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
