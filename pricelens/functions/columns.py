@@ -68,14 +68,30 @@ def utc_month(timestamp: Column) -> Column:
     return F.trunc(utc_date(timestamp), "month")
 
 
-def strict_sum(value: Column, scale: int | None = None) -> Column:
-    """Sum that is null as soon as one summand is null or NaN (missing values are not skipped).
+def exact_parts(value: Column, scale: int = 6) -> tuple[Column, Column]:
+    """An amount as an exact decimal, and what that leaves of it as a double.
 
-    With ``scale`` the summands are added as exact decimals and the result is
-    returned as a double, so equal totals tie regardless of row order.
+    The rest is 0 for amounts of up to ``scale`` decimals, so sums of the two parts do not depend
+    on row order there, while finer amounts and infinities keep their effect.
     """
-    summed = F.sum(exact_money(value, scale)).cast("double")
-    return F.when(F.count(nan_to_null(value.cast("double"))) == F.count(F.lit(1)), summed)
+    exact = value.try_cast(f"decimal(38,{scale})")
+    return exact, value.cast("double") - F.coalesce(exact.cast("double"), F.lit(0.0))
+
+
+def exact_sum(value: Column, scale: int | None = 6) -> Column:
+    """Sum as a double that does not depend on row order for amounts of up to ``scale`` decimals.
+
+    Nulls are skipped; without a value the sum is null. ``scale=None`` adds doubles as they are.
+    """
+    if scale is None:
+        return F.sum(value.cast("double"))
+    exact, rest = exact_parts(value, scale)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
+def strict_sum(value: Column, scale: int | None = 6) -> Column:
+    """``exact_sum`` that is null as soon as one summand is null or NaN (missing values are not skipped)."""
+    return F.when(F.count(nan_to_null(value.cast("double"))) == F.count(F.lit(1)), exact_sum(value, scale))
 
 
 def round_half_even_2(value: Column) -> Column:

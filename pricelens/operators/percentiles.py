@@ -20,11 +20,8 @@ from pricelens.functions.columns import (
     names_of,
     nan_to_null,
 )
-from pricelens.operators.quantiles import (
-    _join_on_keys,
-    approx_segment_quantiles,
-    segment_quantiles,
-)
+from pricelens.operators.quantiles import approx_segment_quantiles, segment_quantiles
+from pricelens.operators.segments import join_on_keys
 
 VALUE_COL = "value_col"
 
@@ -45,11 +42,10 @@ def _long_form(quantiles: DataFrame, dims: list[str], q_col: str = "quantiles")
         F.col("percentile_name"))
 
 
-def group_percentiles(df: DataFrame, dims: Sequence[str] | str | None, value: str = VALUE_COL,
-                      method: str = "auto") -> DataFrame:
-    """Nineteen exact type-7 percentiles of ``value`` per segment (see ``quantiles`` for methods)."""
+def group_percentiles(df: DataFrame, dims: Sequence[str] | str | None, value: str = VALUE_COL) -> DataFrame:
+    """Nineteen exact type-7 percentiles of ``value`` per segment (see ``quantiles``)."""
     dims = names_of(dims)
-    q = segment_quantiles(df, dims, value, PERCENTILE_PROBS, method=method)
+    q = segment_quantiles(df, dims, value, PERCENTILE_PROBS)
     return _long_form(q, dims)
 
 
@@ -77,7 +73,7 @@ def peer_bracket(df: DataFrame, dims: Sequence[str] | str | None, value: str,
             F.col("percentile_calculated").alias("__q")))).alias("__pq"))
     arrays = arrays.select(*[col_ref(d) for d in dims],
                            F.transform("__pq", lambda s: s["__q"]).alias("__peer"))
-    joined = _join_on_keys(df, arrays, dims, "left")
+    joined = join_on_keys(df, arrays, dims, "left")
     v = nan_to_null(col_ref(value))
     peers_known = F.col("__peer").isNotNull() & (F.size(F.filter("__peer", lambda q: q.isNull())) == 0)
     count_le = F.size(F.filter("__peer", lambda q: q <= v))

@@ -1,33 +1,14 @@
 """Exact and approximate quantiles per segment, computed without gathering a segment in one place.
 
-Two exact methods return the same type-7 quantiles (linear interpolation at the
-zero-based position ``(n - 1) * p``):
+Exact quantiles are of type 7: linear interpolation at the zero-based position ``(n - 1) * p``. They
+come from a histogram with one row per (segment, value), whatever the size of the input, so a value
+that half the rows share is one row with a count:
 
-``single_pass``
-    Spark's ``percentile`` aggregate. One shuffle, but the final merge keeps every
-    distinct value of a segment in one task's memory, so a segment holding a large
-    share of the rows can exhaust that task.
+1. Values are placed in ranges (see ``segments``) and counted per range, which tells the few ranges
+   that hold a needed position.
+2. Only the values of those ranges are sorted, each range by itself.
 
-``refine`` (default)
-    Two passes with bounded memory per task. Pass one builds a mergeable sketch per
-    segment (``percentile_approx``) and reads off bounds a few rank-errors below
-    and above each target probability. Pass two counts, per segment, the values
-    under each lower bound and keeps only the values between the bounds, about
-    ``8 / accuracy`` of a segment per probability. The exact order statistics are
-    then picked from those candidates with a window over ``(segment, probability)``,
-    or, when such a group would exceed ``RANK_GROUP_LIMIT`` rows, by cutting it into
-    ranges and sorting only the ranges that hold a needed position.
-    Segments of up to ``SMALL_SEGMENT`` values skip the bounds and are ranked whole.
-    A hot segment is spread over many tasks in both passes.
-
-``auto`` (default)
-    Counts the values of every segment first (one cheap aggregate whose result has
-    one row per segment) and uses ``single_pass`` when the largest segment holds at
-    most ``SINGLE_PASS_LIMIT`` values, so no task buffers more than that; otherwise
-    ``refine``.
-
-Both methods skip null and NaN and let infinities take part. A segment with no
-value gets a null array.
+Null and NaN are skipped and infinities take part. A segment with no value gets a null array.
 """
 
 from __future__ import annotations
@@ -38,271 +19,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref, nan_to_null
-
-DEFAULT_ACCURACY = 10000
-# Bounds sit this many sketch rank-errors away from each target probability.
-_BOUND_MARGIN = 4.0
-# Segments up to this many values (and never fewer than ``accuracy``) are ranked
-# whole, so the sketch margin ``_BOUND_MARGIN * n / accuracy`` is always at least
-# four rows where bounds are used.
-SMALL_SEGMENT = 10000
-# Largest segment (in values) whose distinct values one task may hold in ``percentile``.
-SINGLE_PASS_LIMIT = 1_000_000
-# Largest candidate group (rows) that ``refine`` sorts in one task; larger groups
-# are cut into GROUP_BUCKETS ranges first.
-RANK_GROUP_LIMIT = 2_000_000
-GROUP_BUCKETS = 1024
-
-
-def _key_cols(keys: Sequence[str]) -> list[Column]:
-    return [col_ref(k) for k in keys]
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on the segment keys with null matching null, keeping one copy of each key.
-
-    ``right`` is a per-segment table. With no keys there is one global segment, so
-    ``right`` holds one row (or one per probability) and is broadcast.
-    """
-    if not keys:
-        one = F.lit(0).alias("__one")
-        joined = left.select("*", one).join(F.broadcast(right.select("*", one)), "__one", how)
-        return joined.drop("__one")
-    renamed = right
-    aliases = {}
-    for i, k in enumerate(keys):
-        alias = f"__rk{i}"
-        aliases[k] = alias
-        renamed = renamed.withColumnRenamed(k, alias)
-    cond = None
-    for k in keys:
-        term = col_ref(k).eqNullSafe(F.col(aliases[k]))
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*aliases.values())
+from pricelens.operators.segments import join_on_keys, range_of, range_totals
 
 
-def largest_segment(df: DataFrame, keys: Sequence[str], value: str | Column) -> int:
-    """Number of non-null, non-NaN values in the largest segment (0 when there are none)."""
-    v = nan_to_null(col_ref(value) if isinstance(value, str) else value)
-    per_seg = df.groupBy(*_key_cols(keys)).agg(F.count(v).alias("__n"))
-    return per_seg.agg(F.max("__n")).first()[0] or 0
+def value_counts(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
+    """The histogram of a measure: keys, ``__v`` and its number of rows ``__w``; NaN counts as null."""
+    v = nan_to_null((col_ref(value) if isinstance(value, str) else value).cast("double"))
+    # Adding 0.0 makes -0.0 and 0.0 one value.
+    return df.select(*[col_ref(k) for k in keys], (v + F.lit(0.0)).alias("__v")) \
+        .groupBy(*[col_ref(k) for k in keys], "__v").agg(F.count(F.lit(1)).alias("__w"))
 
 
-def choose_method(df: DataFrame, keys: Sequence[str], value: str | Column, method: str) -> str:
-    if method != "auto":
-        return method
-    return "single_pass" if largest_segment(df, keys, value) <= SINGLE_PASS_LIMIT else "refine"
-
-
-def segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
-                      probs: Sequence[float], method: str = "auto",
-                      accuracy: int = DEFAULT_ACCURACY, out_col: str = "quantiles",
-                      count_col: str = "n") -> DataFrame:
+def segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column, probs: Sequence[float],
+                      out_col: str = "quantiles", count_col: str = "n") -> DataFrame:
     """One row per segment: the keys, ``n`` valid values and an array of exact quantiles.
 
     ``value`` is cleaned here (NaN becomes null); null values are skipped but the
     segment still appears, with ``n = 0`` and a null array.
     """
-    keys = list(keys)
-    v = nan_to_null(col_ref(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*_key_cols(keys), v.alias("__v"))
-    largest = None
-    if method == "auto":
-        largest = largest_segment(base, keys, "__v")
-        method = "single_pass" if largest <= SINGLE_PASS_LIMIT else "refine"
-    if method == "single_pass":
-        return base.groupBy(*keys).agg(
-            F.count("__v").alias(count_col),
-            F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs])).alias(out_col))
-    if method != "refine":
-        raise ValueError(f"unknown quantile method {method!r}")
-    return _refined_quantiles(base, keys, list(probs), accuracy, out_col, count_col, largest)
-
-
-def _refined_quantiles(base: DataFrame, keys: list[str], probs: list[float], accuracy: int,
-                       out_col: str, count_col: str, largest: int | None = None) -> DataFrame:
-    m = len(probs)
-    if largest is None:
-        largest = largest_segment(base, keys, "__v")
-    eps = _BOUND_MARGIN / accuracy
-    bound_probs = [max(p - eps, 0.0) for p in probs] + [min(p + eps, 1.0) for p in probs]
-    kc = _key_cols(keys)
-
-    # Pass one: count and sketch bounds per segment (partial aggregation, bounded buffers).
-    stats = base.groupBy(*keys).agg(
-        F.count("__v").alias("__n"),
-        F.percentile_approx("__v", [float(b) for b in bound_probs], accuracy).alias("__b")) \
-        .withColumn("__small", F.col("__n") <= F.lit(max(SMALL_SEGMENT, accuracy)))
-
-    # Pass two: each row meets its segment's bounds; the stats table has one row
-    # per segment, so AQE broadcasts it when it is small and shuffles otherwise.
-    # A small segment is one candidate group (-1) holding all its values; in a
-    # large one, a value is a candidate for each probability whose bounds hold it.
-    with_bounds = _join_on_keys(base.where(F.col("__v").isNotNull()), stats, keys)
-    lo = [F.col("__b")[i] for i in range(m)]
-    below = with_bounds.where(~F.col("__small")).groupBy(*keys).agg(
-        F.array(*[F.count(F.when(F.col("__v") < lo[i], 1)) for i in range(m)]).alias("__below"))
-    hit = F.when(F.col("__small"), F.array(F.lit(-1))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.lit(m - 1)),
-                 lambda k: (F.col("__v") >= F.element_at("__b", k + 1))
-                 & (F.col("__v") <= F.element_at("__b", k + 1 + m))))
-    candidates = with_bounds.select(*kc, "__v", F.explode(hit).alias("__g"))
-
-    # Target positions per segment and probability, and the group that holds them.
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = _join_on_keys(stats.select(*kc, "__n", "__small"), below, keys, "left") \
-        .where(F.col("__n") > 0) \
-        .select(*kc, "__n", "__small", "__below", F.posexplode(prob_arr).alias("__k", "__p")) \
-        .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
-        .withColumn("__lo_i", F.floor("__pos").cast("long")) \
-        .withColumn("__hi_i", F.ceil("__pos").cast("long")) \
-        .withColumn("__g", F.when(F.col("__small"), F.lit(-1)).otherwise(F.col("__k"))) \
-        .withColumn("__base", F.when(F.col("__small"), F.lit(0))
-                    .otherwise(F.element_at("__below", F.col("__k") + 1)))
-    needs = targets.groupBy(*keys, "__g").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.array(F.col("__lo_i") - F.col("__base"), F.col("__hi_i") - F.col("__base"))))).alias("__need"))
-
-    # Order statistics inside each candidate group; only the needed ones survive.
-    # A group holds about 2 * _BOUND_MARGIN / accuracy of its segment. Up to
-    # RANK_GROUP_LIMIT rows it is sorted by one window task; beyond that it is cut
-    # into ranges and only the ranges holding a needed position are sorted.
-    gkeys = keys + ["__g"]
-    if 2 * _BOUND_MARGIN * largest / accuracy > RANK_GROUP_LIMIT:
-        weighted = candidates.withColumn("__w", F.lit(1).cast("long"))
-        bounds = weighted.groupBy(*gkeys).agg(
-            _grid_bounds(F.col("__v"), GROUP_BUCKETS, accuracy).alias("__bounds"))
-        picked = _values_at_positions(weighted, bounds, gkeys, needs, GROUP_BUCKETS)
-    else:
-        w = Window.partitionBy(*kc, F.col("__g")).orderBy("__v")
-        ranked = candidates.withColumn("__rn", (F.row_number().over(w) - 1).cast("long"))
-        picked = _join_on_keys(ranked, needs, gkeys) \
-            .where(F.array_contains("__need", F.col("__rn"))) \
-            .groupBy(*gkeys).agg(F.map_from_entries(F.collect_list(F.struct("__rn", "__v"))).alias("__vals"))
-
-    solved = _join_on_keys(targets.select(*kc, "__k", "__g", "__pos", "__lo_i", "__hi_i", "__base"),
-                           picked, keys + ["__g"], "left")
-    lov = F.element_at("__vals", F.col("__lo_i") - F.col("__base"))
-    hiv = F.element_at("__vals", F.col("__hi_i") - F.col("__base"))
-    interp = F.when((F.col("__lo_i") == F.col("__hi_i")) | (lov == hiv), lov) \
-        .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * lov
-                   + (F.col("__pos") - F.col("__lo_i").cast("double")) * hiv)
-    per_seg = solved.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("__k"), interp.alias("__q")))).alias("__qs"))
-    result = _join_on_keys(stats.select(*kc, "__n"), per_seg, keys, "left")
-    return result.select(
-        *kc, F.col("__n").alias(count_col),
-        F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["__q"])).alias(out_col))
+    return weighted_segment_quantiles(value_counts(df, keys, value), keys, "__v", "__w", probs, out_col, count_col)
 
 
 def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
                                probs: Sequence[float], out_col: str = "quantiles",
-                               count_col: str = "n", method: str = "auto",
-                               buckets: int = 1024, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact type-7 quantiles from (keys, value, count) rows, as if each value were repeated.
-
-    Used where values arrive pre-counted (streaming state). Null and NaN values are
-    skipped; a segment with none gets ``n = 0`` and a null array.
+                               count_col: str = "n") -> DataFrame:
+    """Exact quantiles from (keys, value, count) rows, as if each value were repeated.
 
-    ``single_pass`` is Spark's weighted ``percentile`` (a segment's distinct values in
-    one task). ``bucketed`` cuts each segment's values into ranges by sketch bounds,
-    sums the weights per range, and sorts only the few ranges that hold a target
-    position, so no task holds more than about ``1 / buckets`` of a segment.
-    ``auto`` picks ``single_pass`` while the largest segment has at most
-    ``SINGLE_PASS_LIMIT`` distinct values.
+    Null and NaN values are skipped; a segment with none gets ``n = 0`` and a null array.
     """
-    keys = list(keys)
-    kc = _key_cols(keys)
+    kc = [col_ref(k) for k in keys]
     v = nan_to_null(col_ref(value).cast("double"))
-    w = col_ref(weight).cast("long")
-    base = counts.select(*kc, v.alias("__v"), F.when(v.isNotNull(), w).otherwise(0).alias("__w"))
-    if method == "auto":
-        largest = base.groupBy(*kc).agg(F.count("__v").alias("__d")).agg(F.max("__d")).first()[0] or 0
-        method = "single_pass" if largest <= SINGLE_PASS_LIMIT else "bucketed"
-    if method == "single_pass":
-        return base.groupBy(*keys).agg(
-            F.sum("__w").alias(count_col),
-            F.percentile(F.col("__v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("__w")).alias(out_col))
-    if method != "bucketed":
-        raise ValueError(f"unknown weighted quantile method {method!r}")
-    return _bucketed_weighted(base, keys, list(probs), buckets, accuracy, out_col, count_col)
-
-
-def _grid_depth(buckets: int) -> int:
-    return max(1, (buckets - 1).bit_length())
-
-
-def _grid_bounds(value: Column, buckets: int, accuracy: int) -> Column:
-    """Aggregate: sorted sketch bounds cutting a group's values into ``2**depth`` ranges."""
-    n_ranges = 1 << _grid_depth(buckets)
-    grid = [(i + 1) / n_ranges for i in range(n_ranges - 1)]
-    return F.array_sort(F.percentile_approx(value, grid, accuracy))
-
-
-def _values_at_positions(weighted: DataFrame, bounds: DataFrame, keys: list[str], needs: DataFrame,
-                         buckets: int) -> DataFrame:
-    """The values at given 0-based positions of each group's sorted values.
-
-    ``weighted`` holds (keys, ``__v``, ``__w``): each value repeated ``__w`` times.
-    ``bounds`` holds (keys, ``__bounds``) from ``_grid_bounds`` and ``needs`` holds
-    (keys, ``__need``), an array of positions. Values are placed in ranges by the
-    bounds, weights are summed per range, and only the ranges holding a needed
-    position are sorted, so no task holds more than about one range of a group.
-    Returns (keys, ``__vals``): a map from position to value.
-    """
-    from pricelens.operators.ranking import _bucket_index
-
-    kc = _key_cols(keys)
-    placed = _join_on_keys(weighted, bounds, keys) \
-        .withColumn("__bucket", _bucket_index(F.col("__v"), "__bounds", _grid_depth(buckets))).drop("__bounds")
-
-    # Weight before each range (a table of at most ``buckets`` rows per group).
-    per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__bw"))
-    before = Window.partitionBy(*kc).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__before", F.coalesce(F.sum("__bw").over(before), F.lit(0)))
-    wanted = _join_on_keys(offsets, needs, keys).withColumn(
-        "__hits", F.filter("__need", lambda i: (i >= F.col("__before"))
-                           & (i < F.col("__before") + F.col("__bw")))) \
-        .where(F.size("__hits") > 0).select(*kc, "__bucket", "__before", "__hits")
-
-    # Sort only the wanted ranges; each row covers positions [cum - w, cum) of the group.
-    rows = _join_on_keys(placed, wanted, keys + ["__bucket"])
-    run = Window.partitionBy(*kc, F.col("__bucket")).orderBy("__v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covered = rows.withColumn("__cum", F.col("__before") + F.sum("__w").over(run))
-    at = covered.select(*kc, "__v", F.explode(F.filter(
-        "__hits", lambda i: (i >= F.col("__cum") - F.col("__w")) & (i < F.col("__cum")))).alias("__i"))
-    return at.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__vals"))
-
-
-def _bucketed_weighted(base: DataFrame, keys: list[str], probs: list[float], buckets: int, accuracy: int,
-                       out_col: str, count_col: str) -> DataFrame:
-    kc = _key_cols(keys)
-    valued = base.where(F.col("__v").isNotNull() & (F.col("__w") > 0))
-    stats = base.groupBy(*keys).agg(
-        F.sum("__w").alias("__n"), _grid_bounds(F.col("__v"), buckets, accuracy).alias("__bounds"))
-
-    # Target positions per segment and probability.
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = stats.where(F.col("__n") > 0).select(*kc, "__n", F.posexplode(prob_arr).alias("__k", "__p")) \
-        .withColumn("__pos", (F.col("__n") - 1).cast("double") * F.col("__p")) \
-        .withColumn("__lo_i", F.floor("__pos").cast("long")) \
-        .withColumn("__hi_i", F.ceil("__pos").cast("long"))
-    needs = targets.groupBy(*keys).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.array("__lo_i", "__hi_i")))).alias("__need"))
-    values = _values_at_positions(valued, stats.select(*kc, "__bounds"), keys, needs, buckets)
-
-    solved = _join_on_keys(targets, values, keys, "left")
-    lov = F.element_at("__vals", F.col("__lo_i"))
-    hiv = F.element_at("__vals", F.col("__hi_i"))
-    interp = F.when((F.col("__lo_i") == F.col("__hi_i")) | (lov == hiv), lov) \
-        .otherwise((F.col("__hi_i").cast("double") - F.col("__pos")) * lov
-                   + (F.col("__pos") - F.col("__lo_i").cast("double")) * hiv)
-    per_seg = solved.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("__k"), interp.alias("__q")))).alias("__qs"))
-    result = _join_on_keys(stats.select(*kc, "__n"), per_seg, keys, "left")
-    return result.select(*kc, F.col("__n").alias(count_col),
-                         F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["__q"])).alias(out_col))
+    placed = counts.select(*kc, v.alias("__v"), F.when(v.isNotNull(), col_ref(weight).cast("long")).otherwise(0).alias("__w")) \
+        .withColumn("__range", range_of(F.col("__v")))
+
+    # The zero-based positions on both sides of each quantile, and the ranges that hold them.
+    exact = [(F.col("__all") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    positions = F.array_distinct(F.array(*[f(x).cast("long") for x in exact for f in (F.floor, F.ceil)]))
+    ranges = range_totals(placed, keys, "__w").withColumn("__need", F.filter(
+        positions, lambda i: (i >= F.col("__before")) & (i < F.col("__before") + F.col("__held"))))
+    wanted = ranges.where((F.size("__need") > 0) | (F.col("__all") == 0)).select(*kc, "__range", "__before", "__all", "__need")
+
+    # A row covers the positions from its running count less its own count on.
+    run = Window.partitionBy(*kc, F.col("__range")).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = join_on_keys(placed, wanted, [*keys, "__range"]) \
+        .withColumn("__end", F.col("__before") + F.sum("__w").over(run)) \
+        .withColumn("__hits", F.filter("__need", lambda i: (i >= F.col("__end") - F.col("__w")) & (i < F.col("__end"))))
+    hits = F.flatten(F.collect_list(F.transform("__hits", lambda i: F.struct(i.alias("i"), F.col("__v").alias("v")))))
+    solved = found.where((F.size("__hits") > 0) | (F.col("__all") == 0)).groupBy(*kc).agg(
+        F.max("__all").alias("__all"), F.map_from_entries(hits).alias("__at"))
+
+    def interpolated(position: Column) -> Column:
+        low, high = F.floor(position).cast("long"), F.ceil(position).cast("long")
+        a, b = F.try_element_at("__at", low), F.try_element_at("__at", high)
+        return F.when((low == high) | (a == b), a).otherwise(
+            (high.cast("double") - position) * a + (position - low.cast("double")) * b)
+
+    return solved.select(*kc, F.col("__all").alias(count_col),
+                         F.when(F.col("__all") > 0, F.array(*[interpolated(x) for x in exact])).alias(out_col))
 
 
 def approx_segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
@@ -311,7 +84,7 @@ def approx_segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Co
     """Sketch quantiles per segment: each result is a value of the segment whose rank is
     within ``n / accuracy`` of the target. One pass, mergeable buffers of bounded size."""
     v = nan_to_null(col_ref(value) if isinstance(value, str) else value).cast("double")
-    return df.select(*_key_cols(keys), v.alias("__v")).groupBy(*keys).agg(
+    return df.select(*[col_ref(k) for k in keys], v.alias("__v")).groupBy(*keys).agg(
         F.count("__v").alias(count_col),
         F.when(F.count("__v") > 0,
                F.percentile_approx("__v", [float(p) for p in probs], accuracy)).alias(out_col))

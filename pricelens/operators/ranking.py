@@ -3,16 +3,9 @@
 Null values get a null rank and are left out of the other values' denominators;
 equal values share the higher rank (``cume_dist`` semantics).
 
-``window`` (default)
-    ``cume_dist`` over ``Window.partitionBy(segment, value is null)``. One shuffle;
-    each segment is ranked by one task, which is right when segments hold up to
-    tens of millions of objects (the input here is already one row per object).
-
-``bucketed``
-    For very large segments. Values are cut into ranges by per-segment sketch
-    bounds (``percentile_approx``), counted per range, and the counts of earlier
-    ranges are added to a running count inside each range. Equal values always
-    share a range, so ties stay exact, and a large segment is ranked by many tasks.
+``exact`` (default)
+    Counts the totals in ranges of a segment and adds the counts of the ranges before
+    (see ``segments``), so a segment of any size is ranked by many tasks.
 
 ``approx``
     The rank read from a per-segment sketch: within ``1 / accuracy`` of the exact
@@ -23,81 +16,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
-from pricelens.operators.quantiles import _join_on_keys
-
-DEFAULT_BUCKETS = 256
+from pricelens.operators.segments import join_on_keys, with_running_total
 
 
 def cume_dist_within(df: DataFrame, keys: Sequence[str], value: str, out_col: str = "cumedist_pct",
-                     method: str = "window", buckets: int = DEFAULT_BUCKETS,
-                     accuracy: int = 10000) -> DataFrame:
+                     method: str = "exact", accuracy: int = 10000) -> DataFrame:
     """Add ``out_col``: the share of the segment's non-null values that are <= this value."""
     keys = list(keys)
-    if method == "window":
-        v = col_ref(value)
-        w = Window.partitionBy(*[col_ref(k) for k in keys], v.isNull()).orderBy(v.asc())
-        return df.withColumn(out_col, F.when(v.isNotNull(), F.cume_dist().over(w)))
-    if method == "bucketed":
-        return _bucketed_cume_dist(df, keys, value, out_col, buckets, accuracy)
+    if method == "exact":
+        counted = df.withColumn("__one", col_ref(value).isNotNull().cast("long"))
+        return with_running_total(counted, keys, value, "__one", "__at_most", "__valued") \
+            .withColumn(out_col, F.when(col_ref(value).isNotNull(), F.col("__at_most") / F.col("__valued"))) \
+            .drop("__one", "__at_most", "__valued")
     if method == "approx":
         return _approx_cume_dist(df, keys, value, out_col, accuracy)
     raise ValueError(f"unknown rank method {method!r}")
 
 
-def _bucket_index(v, bounds_col: str, depth: int):
-    """Binary search for the number of bounds <= v in a sorted array of 2**depth - 1 bounds.
-
-    A fold over ``depth`` steps, so the cost per row is logarithmic in the bucket count.
-    """
-    steps = F.array(*[F.lit(1 << j) for j in range(depth - 1, -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0),
-        lambda acc, step: acc + F.when(v >= F.element_at(F.col(bounds_col), acc + step), step)
-        .otherwise(0))
-
-
-def _bucketed_cume_dist(df: DataFrame, keys: list[str], value: str, out_col: str,
-                        buckets: int, accuracy: int) -> DataFrame:
-    depth = max(1, (buckets - 1).bit_length())
-    n_bounds = (1 << depth) - 1
-    probs = [(i + 1) / (n_bounds + 1) for i in range(n_bounds)]
-    v = col_ref(value)
-    valued = df.where(v.isNotNull())
-
-    # Per-segment bounds from a mergeable sketch (bounded memory even for a hot segment).
-    bounds = valued.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__seg_n"),
-        F.array_sort(F.percentile_approx(v.cast("double"), probs, accuracy)).alias("__bounds"))
-
-    # Distinct values with their multiplicity, each placed in its range.
-    distinct_vals = valued.groupBy(*[col_ref(k) for k in keys], v.alias("__val")).agg(
-        F.count(F.lit(1)).alias("__cnt"))
-    placed = _join_on_keys(distinct_vals, bounds, keys).withColumn(
-        "__bucket", _bucket_index(F.col("__val").cast("double"), "__bounds", depth))
-
-    # Rows before each range: a small table of (segment, range) counts.
-    per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__cnt").alias("__bcnt"))
-    wb = Window.partitionBy(*[col_ref(k) for k in keys]).orderBy("__bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__before", F.coalesce(F.sum("__bcnt").over(wb), F.lit(0))) \
-        .drop("__bcnt")
-
-    # Running count inside each range, then the global count at or below each value.
-    wr = Window.partitionBy(*[col_ref(k) for k in keys], F.col("__bucket")).orderBy("__val") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = placed.withColumn("__rank_running", F.sum("__cnt").over(wr))
-    ranked_vals = _join_on_keys(local, offsets, keys + ["__bucket"]).select(
-        *[col_ref(k) for k in keys], F.col("__val"),
-        ((F.col("__before") + F.col("__rank_running")) / F.col("__seg_n")).alias(out_col))
-
-    joined = _join_on_keys(df.withColumn("__val", v), ranked_vals, keys + ["__val"], "left")
-    return joined.drop("__val")
-
-
 def _approx_cume_dist(df: DataFrame, keys: list[str], value: str, out_col: str,
                       accuracy: int) -> DataFrame:
     """Rank from a per-segment grid of sketch quantiles (error within about 1 / accuracy + grid step)."""
@@ -106,7 +45,7 @@ def _approx_cume_dist(df: DataFrame, keys: list[str], value: str, out_col: str,
     v = col_ref(value)
     sketch = df.where(v.isNotNull()).groupBy(*keys).agg(
         F.array_sort(F.percentile_approx(v.cast("double"), probs, accuracy)).alias("__grid"))
-    joined = _join_on_keys(df, sketch, keys, "left")
+    joined = join_on_keys(df, sketch, keys, "left")
     depth = (grid - 1).bit_length()
     padded = F.concat(F.col("__grid"), F.array_repeat(F.lit(float("inf")), (1 << depth) - 1 - grid))
     # Equal values get equal ranks: the rank is the grid share at or below the value.

@@ -57,21 +57,6 @@ def tier_floor(interval: Column, cutoffs: CutoffSet) -> Column:
     return _tier_field(interval, cutoffs, "min_pct_lower_values", "double")
 
 
-# Segments up to this many objects are ranked by one window task each.
-WINDOW_RANK_LIMIT = 2_000_000
-
-
-def choose_rank_method(df: DataFrame, obj: str, dims: Sequence[str], rank_method: str) -> str:
-    """For ``auto``: estimate the objects of the largest segment from the input lines
-    (a HyperLogLog sketch per segment) and rank by window below the limit, else by ranges."""
-    if rank_method != "auto":
-        return rank_method
-    per_seg = df.groupBy(*[col_ref(d) for d in dims]).agg(
-        F.approx_count_distinct(col_ref(obj), 0.05).alias("__objects"))
-    largest = per_seg.agg(F.max("__objects")).first()[0] or 0
-    return "window" if largest <= WINDOW_RANK_LIMIT else "bucketed"
-
-
 def object_totals(df: DataFrame, value: str, obj: str, dims: Sequence[str] | str | None,
                   total_col: str, sum_scale: int | None = 6) -> DataFrame:
     """One row per (dims, object) with the strict sum of ``value``."""
@@ -82,7 +67,7 @@ def object_totals(df: DataFrame, value: str, obj: str, dims: Sequence[str] | str
 
 def rank_and_tier(totals: DataFrame, cutoffs: CutoffSet, dims: Sequence[str], total_col: str,
                   rank_col: str = "cumedist_pct", label_col: str = "label",
-                  rank_method: str = "window") -> DataFrame:
+                  rank_method: str = "exact") -> DataFrame:
     """Add rank, percent name, interval and tier columns to a table of totals."""
     ranked = cume_dist_within(totals, dims, total_col, rank_col, method=rank_method)
     rank = F.col(rank_col)
@@ -98,49 +83,42 @@ def _dims_text(dims: Sequence[str]) -> str:
 
 
 def abcd_classify(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                  dims: Sequence[str] | str | None, sum_scale: int | None = 6,
-                  rank_method: str = "auto") -> DataFrame:
+                  dims: Sequence[str] | str | None, sum_scale: int | None = 6) -> DataFrame:
     """Tier each object within its segment; the total is named ``abcd_for_<obj>_on_<dims>``.
 
     Columns: dims, object, total, cumedist_pct, percentile_name, interval_id, label,
     min_pct_lower_values.
     """
     dims = names_of(dims)
-    rank_method = choose_rank_method(df, obj, dims, rank_method)
     total = f"abcd_for_{obj}_on_{_dims_text(dims)}"
-    out = rank_and_tier(object_totals(df, value, obj, dims, total, sum_scale), cutoffs, dims, total,
-                        rank_method=rank_method)
+    out = rank_and_tier(object_totals(df, value, obj, dims, total, sum_scale), cutoffs, dims, total)
     return out.select(*[col_ref(d) for d in dims], col_ref(obj), col_ref(total), "cumedist_pct",
                       "percentile_name", "interval_id", "label", "min_pct_lower_values")
 
 
 def abcd_classify_named(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                        dims: Sequence[str] | str | None, sum_scale: int | None = 6,
-                        rank_method: str = "auto") -> DataFrame:
+                        dims: Sequence[str] | str | None, sum_scale: int | None = 6) -> DataFrame:
     """As ``abcd_classify`` with the total and the label named after object and dimensions:
     ``abcd_aggregated_value_for_<obj>_by_<dims>`` and ``abcd_label_for_<obj>_by_<dims>``."""
     dims = names_of(dims)
-    rank_method = choose_rank_method(df, obj, dims, rank_method)
     text = _dims_text(dims)
     total = f"abcd_aggregated_value_for_{obj}_by_{text}"
     label = f"abcd_label_for_{obj}_by_{text}"
     out = rank_and_tier(object_totals(df, value, obj, dims, total, sum_scale), cutoffs, dims, total,
-                        label_col=label, rank_method=rank_method)
+                        label_col=label)
     return out.select(*[col_ref(d) for d in dims], col_ref(obj), col_ref(total), "cumedist_pct",
                       "percentile_name", "interval_id", col_ref(label), "min_pct_lower_values")
 
 
 def abcd_classify_long(df: DataFrame, cutoffs: CutoffSet, value: str, obj: str,
-                       dims: Sequence[str] | str | None, sum_scale: int | None = 6,
-                       rank_method: str = "auto") -> DataFrame:
+                       dims: Sequence[str] | str | None, sum_scale: int | None = 6) -> DataFrame:
     """Tiers in a fixed six-column shape so runs over different objects stack by name.
 
     The segment values are dropped; ``dimension`` holds the dimension names.
     """
     dims = names_of(dims)
-    rank_method = choose_rank_method(df, obj, dims, rank_method)
     out = rank_and_tier(object_totals(df, value, obj, dims, "aggregated_value", sum_scale), cutoffs,
-                        dims, "aggregated_value", rank_method=rank_method)
+                        dims, "aggregated_value")
     return out.select(
         col_ref(obj).cast("string").alias("identifier_value"),
         F.lit(obj).alias("identifier_variable"),

@@ -2,8 +2,8 @@
 
 Plan: one hash aggregate per (segment, rounded margin level) builds a histogram,
 which holds at most one row per level of a segment however many lines feed it.
-Totals and running shares are windows over that histogram, and the decile rows
-are a ``row_number`` filter over the curve. Volumes are added as exact decimals,
+Totals and running shares come from that histogram, and the decile rows from a
+partial aggregate of the curve. Volumes are added as exact decimals,
 so a cumulative share that lands exactly on a tenth is counted the same way on
 any number of partitions.
 
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref, ieee_divide, names_of, nan_to_null, round_half_even_2
+from pricelens.operators.segments import join_on_keys, with_running_total
 from pricelens.session import new_work_dir
 from pricelens.sources.tables import write_table
 
@@ -70,92 +71,18 @@ def level_histogram(prepped: DataFrame, dims: Sequence[str] | str | None,
         F.when(F.count(nan_to_null(vol)) == F.count(F.lit(1)), F.sum(exact)).alias("level_volume"))
 
 
-# Segments with up to this many margin levels get their running sums from one window
-# task each; beyond it the levels are cut into ranges (see ``_ranged_running``).
-CURVE_WINDOW_LIMIT = 5_000_000
-CURVE_RANGES = 1024
-
-
-def largest_level_count(hist: DataFrame, dims: Sequence[str] | str | None) -> int:
-    """Margin levels in the largest segment of a (segment, level) histogram."""
-    dims = names_of(dims)
-    per_seg = hist.groupBy(*[col_ref(d) for d in dims]).agg(F.count(F.lit(1)).alias("__levels"))
-    return per_seg.agg(F.max("__levels")).first()[0] or 0
-
-
-def choose_curve_method(hist: DataFrame, dims: Sequence[str] | str | None, method: str = "auto") -> str:
-    if method != "auto":
-        return method
-    return "window" if largest_level_count(hist, dims) <= CURVE_WINDOW_LIMIT else "ranged"
-
-
-def _windowed_running(hist: DataFrame, dims: list[str]) -> DataFrame:
-    seg = Window.partitionBy(*[col_ref(d) for d in dims])
-    ordered = seg.orderBy(F.col("margin_col_rounded").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    level = F.col("level_volume")
-    total = F.when(F.count(level).over(seg) == F.count(F.lit(1)).over(seg), F.sum(level).over(seg))
-    return hist.withColumn("__total", total).withColumn("__running", F.sum(level).over(ordered))
-
-
-def _ranged_running(hist: DataFrame, dims: list[str], ranges: int) -> DataFrame:
-    """Running sums for segments with very many levels, without one task per segment.
-
-    Finite levels are cut into ranges by per-segment sketch bounds; -inf falls in the
-    first range, +inf and NaN in the last, null levels in a range of their own after
-    it. Volumes are summed per range, each range starts from the sum of the ranges
-    before it, and only the levels inside one range are ordered together. Where the
-    total is not null no level volume is null, so the running sums are exact there.
-    """
-    from pricelens.operators.quantiles import _join_on_keys
-    from pricelens.operators.ranking import _bucket_index
-
-    kc = [col_ref(d) for d in dims]
-    depth = max(1, (ranges - 1).bit_length())
-    n_ranges = 1 << depth
-    grid = [(i + 1) / n_ranges for i in range(n_ranges - 1)]
-    lvl = F.col("margin_col_rounded")
-    finite = F.when(~F.isnan(lvl) & (F.abs(lvl) != F.lit(float("inf"))), lvl)
-    bounds = hist.groupBy(*kc).agg(F.array_sort(F.percentile_approx(finite, grid, 10000)).alias("__bounds"))
-    placed = _join_on_keys(hist, bounds, dims).withColumn(
-        "__range", F.when(lvl.isNull(), F.lit(n_ranges)).otherwise(_bucket_index(lvl, "__bounds", depth))) \
-        .drop("__bounds")
-
-    level = F.col("level_volume")
-    per_range = placed.groupBy(*kc, "__range").agg(
-        F.sum(level).alias("__rsum"), F.count(level).alias("__rvalued"), F.count(F.lit(1)).alias("__rlevels"))
-    seg = Window.partitionBy(*kc)
-    earlier = seg.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        *kc, "__range",
-        F.coalesce(F.sum("__rsum").over(earlier), F.lit(0)).alias("__before"),
-        F.when(F.sum("__rvalued").over(seg) == F.sum("__rlevels").over(seg),
-               F.sum("__rsum").over(seg)).alias("__total"))
-    inside = Window.partitionBy(*kc, F.col("__range")).orderBy(lvl.asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = placed.withColumn("__in", F.sum(level).over(inside))
-    joined = _join_on_keys(local, offsets, dims + ["__range"])
-    return joined.withColumn("__running", F.col("__before") + F.coalesce(F.col("__in"), F.lit(0))) \
-        .drop("__range", "__before", "__in")
-
-
-def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None,
-                         method: str = "window", ranges: int = CURVE_RANGES) -> DataFrame:
+def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:
     """Totals, shares, running shares and deciles from a (segment, level) volume histogram.
 
     The histogram's size is bounded by the number of distinct margin levels, not by
-    the number of lines. ``window`` orders each segment's levels in one task;
-    ``ranged`` splits a segment's levels into ranges for segments with very many
-    levels; ``auto`` counts the levels of the largest segment and picks.
+    the number of lines, and a segment with very many levels is spread over many tasks.
     """
     dims = names_of(dims)
-    method = choose_curve_method(hist, dims, method)
-    if method == "window":
-        curve = _windowed_running(hist, dims)
-    elif method == "ranged":
-        curve = _ranged_running(hist, dims, ranges)
-    else:
-        raise ValueError(f"unknown curve method {method!r}")
+    gaps = hist.withColumn("__gap", F.col("level_volume").isNull().cast("int"))
+    curve = with_running_total(gaps, dims, "margin_col_rounded", "level_volume", "__running", "__sum")
+    # One null volume makes the segment's total null.
+    missing = gaps.groupBy(*[col_ref(d) for d in dims]).agg(F.max("__gap").alias("__missing"))
+    curve = join_on_keys(curve, missing, dims).withColumn("__total", F.when(F.col("__missing") == 0, F.col("__sum")))
     level = F.col("level_volume")
     share = lambda x: F.when(F.col("__total") != 0, x.cast("double") / F.col("__total").cast("double"))
     return curve.select(
@@ -168,19 +95,15 @@ def curve_from_histogram(hist: DataFrame, dims: Sequence[str] | str | None,
         _deciles_reached(F.col("__total"), F.col("__running")).alias("volume_quantile"))
 
 
-def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None,
-                 volume_scale: int | None = 6, method: str = "auto") -> DataFrame:
+def volume_curve(prepped: DataFrame, dims: Sequence[str] | str | None, volume_scale: int | None = 6) -> DataFrame:
     """One row per (segment, margin level): volume, segment total, share, cumulative share, decile.
 
-    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles);
-    ``method`` is passed to ``curve_from_histogram``. With ``auto`` the histogram (one
-    row per segment and level) is written to the work folder first, so sizing it and
-    building the curve read that small table instead of scanning the lines twice.
+    ``volume_scale`` sets the exact decimal scale used to add volumes (None adds doubles). The
+    histogram (one row per segment and level) is written to the work folder first, so that the
+    lines are scanned once.
     """
-    hist = level_histogram(prepped, dims, volume_scale)
-    if method == "auto":
-        hist = write_table(hist, new_work_dir(prepped.sparkSession, "margin_level_histogram"))
-    return curve_from_histogram(hist, dims, method)
+    hist = write_table(level_histogram(prepped, dims, volume_scale), new_work_dir(prepped.sparkSession, "margin_level_histogram"))
+    return curve_from_histogram(hist, dims)
 
 
 def volume_deciles(curve: DataFrame, dims: Sequence[str] | str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
-from pricelens.operators.boxes import box_outliers, grouped_box_stats
+from pricelens.operators.boxes import approx_grouped_box_stats, box_outliers, grouped_box_stats
 from pricelens.sources.tables import read_table
 
 # DuckDB statement of grouped box statistics, used by the tests.
@@ -101,8 +101,7 @@ def channel_region_band_box_stats(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_channel_region_band_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """As the grouped box statistics, with sketch quartiles (rank error within 1% of n)."""
-    return grouped_box_stats(_lines(spark, folder), CHANNEL_REGION, BAND, MARGIN_PCT, method="approx",
-                             accuracy=10000)
+    return approx_grouped_box_stats(_lines(spark, folder), CHANNEL_REGION, BAND, MARGIN_PCT)
 
 
 def price_band_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,9 +33,8 @@ CSV_MASK = r"\.csv$"
 def _staged(ingested: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Write the columns a job needs from the parsed rows and read them back.
 
-    Sizing steps (segment counts for the quantile and rank methods) and the
-    two-pass box statistics read their input more than once; reading a narrow
-    written table again is far cheaper than parsing the CSV files again.
+    The quantile, rank and box steps may read their input more than once; reading a
+    narrow written table again is far cheaper than parsing the CSV files again.
     """
     spark = ingested.sparkSession
     return write_table(ingested.select(*[col_ref(c) for c in columns]), new_work_dir(spark, name))
@@ -48,13 +47,13 @@ def find_folders(root: str, depth: int) -> list[str]:
     """
     from pyarrow import fs as pafs
 
-    from pricelens.sources.landing import _filesystem
+    from pricelens.sources.records import filesystem
 
     level = [root.rstrip("/")]
     for _ in range(depth):
         nxt = []
         for folder in level:
-            fs, inner = _filesystem(folder)
+            fs, inner = filesystem(folder)
             for info in fs.get_file_info(pafs.FileSelector(inner, recursive=False, allow_not_found=True)):
                 if info.type == pafs.FileType.Directory:
                     nxt.append(f"{folder}/{info.base_name}")

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import col_ref, exact_money, nan_to_null, strict_sum, utc_date, utc_month
+from pricelens.functions.columns import col_ref, exact_parts, exact_sum, nan_to_null, strict_sum, utc_date, utc_month
 from pricelens.operators.cutoffs import CutoffSet, check_cutoff_sets, load_cutoff_set
 from pricelens.operators.tiers import (
     abcd_classify,
     abcd_classify_long,
     abcd_classify_named,
-    choose_rank_method,
     interval_of,
     object_totals,
     rank_and_tier,
@@ -173,10 +172,9 @@ def _inputs(spark: SparkSession, folder: str, cutoff_set: str) -> tuple[DataFram
     return lines, cutoffs
 
 
-def account_tiers_job(lines: DataFrame, cutoffs: CutoffSet, value: str = REVENUE,
-                      rank_method: str = "auto") -> DataFrame:
+def account_tiers_job(lines: DataFrame, cutoffs: CutoffSet, value: str = REVENUE) -> DataFrame:
     """Accounts tiered within their sales region; a null region or account is a value of its own."""
-    return abcd_classify_named(lines, cutoffs, value, ACCOUNT, [REGION], rank_method=rank_method)
+    return abcd_classify_named(lines, cutoffs, value, ACCOUNT, [REGION])
 
 
 def cutoff_set_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,9 +272,8 @@ def _tiers_per_run(lines: DataFrame, cutoffs: CutoffSet, run: F.Column, run_col:
     """Tiers of several runs at once: one aggregate keyed by (run, region, account) and one rank
     partitioned by (run, region). ``run`` may be null for lines outside every run."""
     tagged = lines.withColumn(run_col, run).where(F.col(run_col).isNotNull())
-    method = choose_rank_method(tagged, ACCOUNT, [run_col, REGION], "auto")
     totals = object_totals(tagged, REVENUE, ACCOUNT, [run_col, REGION], "total")
-    return rank_and_tier(totals, cutoffs, [run_col, REGION], "total", rank_method=method)
+    return rank_and_tier(totals, cutoffs, [run_col, REGION], "total")
 
 
 def tier_migration_job(lines: DataFrame, cutoffs: CutoffSet, first_year: int = 2023,
@@ -317,18 +314,14 @@ def late_line_changes_job(lines: DataFrame, cutoffs: CutoffSet, as_of: str) -> D
     rev = F.col(REVENUE)
     pairs = lines.groupBy(REGION, ACCOUNT).agg(
         strict_sum(rev, 6).alias("__total_all"),
-        F.sum(F.when(early, exact_money(rev, 6))).cast("double").alias("__sum_early"),
+        exact_sum(F.when(early, rev)).alias("__sum_early"),
         F.count(F.when(early, 1)).alias("__n_early"),
         F.count(F.when(early, nan_to_null(rev.cast("double")))).alias("__nn_early"))
     final_run = pairs.select(F.lit(1).alias("__run"), REGION, ACCOUNT, F.col("__total_all").alias("total"))
     early_run = pairs.where(F.col("__n_early") > 0).select(
         F.lit(0).alias("__run"), REGION, ACCOUNT,
         F.when(F.col("__n_early") == F.col("__nn_early"), F.col("__sum_early")).alias("total"))
-    # A run's segment never holds more accounts than its region, so the region
-    # decides the rank method for both runs.
-    method = choose_rank_method(lines, ACCOUNT, [REGION], "auto")
-    tiers = rank_and_tier(final_run.unionByName(early_run), cutoffs, ["__run", REGION], "total",
-                          rank_method=method)
+    tiers = rank_and_tier(final_run.unionByName(early_run), cutoffs, ["__run", REGION], "total")
     wide = tiers.groupBy(REGION, ACCOUNT).agg(
         F.max(F.when(F.col("__run") == 0, F.col("label"))).alias("label_as_of"),
         F.max(F.when(F.col("__run") == 1, F.col("label"))).alias("label_final"),
@@ -377,8 +370,9 @@ def monthly_snapshots_job(lines: DataFrame, cutoffs: CutoffSet) -> DataFrame:
     from pyspark.sql import Window
 
     month = utc_month(F.col("invoice_ts"))
+    exact, rest = exact_parts(F.col(REVENUE))
     monthly = lines.groupBy(F.col(REGION), F.col(ACCOUNT), month.alias("__m")).agg(
-        F.sum(exact_money(F.col(REVENUE), 6)).alias("__sum"),
+        F.sum(exact).alias("__sum"), F.sum(rest).alias("__rest"),
         F.count(F.when(nan_to_null(F.col(REVENUE).cast("double")).isNull(), 1)).alias("__nulls"))
     # The last snapshot month is one scalar, read to the driver once.
     last = lines.agg(F.max(month).alias("__last")).first()["__last"]
@@ -389,17 +383,15 @@ def monthly_snapshots_job(lines: DataFrame, cutoffs: CutoffSet) -> DataFrame:
         .alias("snapshot_month"))
     cond = (F.col(REGION).eqNullSafe(F.col("__r")) & F.col(ACCOUNT).eqNullSafe(F.col("__a"))
             & (F.col("snapshot_month") == F.col("__m")))
-    m2 = monthly.select(F.col(REGION).alias("__r"), F.col(ACCOUNT).alias("__a"), "__m", "__sum", "__nulls")
+    m2 = monthly.select(F.col(REGION).alias("__r"), F.col(ACCOUNT).alias("__a"), "__m", "__sum", "__rest", "__nulls")
     filled = grid.join(m2, cond, "left")
     w = Window.partitionBy(REGION, ACCOUNT).orderBy("snapshot_month") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = filled.withColumn("__run", F.sum("__sum").over(w)) \
+    cum = filled.withColumn("__run", F.coalesce(F.sum("__sum").over(w).cast("double"), F.lit(0.0)) + F.sum("__rest").over(w)) \
         .withColumn("__run_nulls", F.sum(F.coalesce(F.col("__nulls"), F.lit(0))).over(w)) \
-        .withColumn("total", F.when(F.col("__run_nulls") == 0, F.col("__run").cast("double")))
-    # A snapshot's segment holds at most the accounts of its region.
-    method = choose_rank_method(lines, ACCOUNT, [REGION], "auto")
+        .withColumn("total", F.when(F.col("__run_nulls") == 0, F.col("__run")))
     ranked = cume_dist_within(cum.select("snapshot_month", REGION, ACCOUNT, "total"),
-                              ["snapshot_month", REGION], "total", "cumedist_pct", method=method)
+                              ["snapshot_month", REGION], "total", "cumedist_pct")
     interval = interval_of(F.col("cumedist_pct"), cutoffs.thresholds)
     return ranked.select("snapshot_month", REGION, ACCOUNT, "total", "cumedist_pct",
                          tier_label(interval, cutoffs).alias("label"))

@@ -7,18 +7,13 @@ position. The plan:
 1. **Manifest** - folders are listed inside Spark tasks (one task lists many
    folders), giving ``path, file_name, length``; the name mask is a Spark
    ``rlike`` filter.
-2. **Layouts** - the first line of every file is read in a distributed pass; the
-   distinct header lines (a handful of layouts, checked against a bound) are the
+2. **Layouts** - the first record of every file is read in a distributed pass; the
+   distinct headers (a handful of layouts, checked against a bound) are the
    only data that reaches the driver.
-3. **Lines** - each task streams whole files in chunks and emits
-   ``(path, line_no, layout, line)``; every CSV field is then parsed JVM-side
-   by ``from_csv``, and each output column picks its field by the file's layout.
-   A file is read exactly once, whatever its layout.
-
-Files are read through ``pyarrow.fs`` rather than Spark's file index because the
-index silently skips names starting with ``_`` or ``.``, and landed exports use
-such names. The tasks only move bytes and split lines; parsing, typing and all
-later work are Spark expressions.
+3. **Records** - files are read by byte range (see ``records``), so a large file is
+   spread over many tasks and quoted cells may hold line breaks. Every CSV field is
+   then parsed JVM-side by ``from_csv``, and each output column picks its field by
+   the file's layout. A file is parsed exactly once, whatever its layout.
 
 Dialect: comma separated, double quotes with doubled quotes inside, unquoted
 fields trimmed, ``NA`` and empty cells are null.
@@ -37,13 +32,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
 from pricelens.functions.names import clean_name
+from pricelens.sources.records import RANGE_BYTES, filesystem, first_record, read_records, spread
 
 LINEAGE_COL = "skp_file_full_path"
 NULL_TEXT = "NA"
 # More distinct header lines than this means the folder is not a set of exports.
 MAX_LAYOUTS = 10000
-_CHUNK_BYTES = 8 << 20
-_BATCH_LINES = 50000
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -53,6 +47,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
 
 
@@ -83,29 +78,13 @@ LANDED_EXPORT_SPEC = (
 DATE_FORMAT = "yyyy-MM-dd"
 
 
-# ---------------------------------------------------------------- file system access
-
-def _filesystem(path: str):
-    """A pyarrow file system and the path inside it, for local paths and URIs alike."""
-    from pyarrow import fs as pafs
-
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs as pafs
 
     for batch in batches:
         rows = []
         for folder in batch["folder"]:
-            fs, inner = _filesystem(folder)
+            fs, inner = filesystem(folder)
             infos = fs.get_file_info(pafs.FileSelector(inner, recursive=False, allow_not_found=True))
             for info in infos:
                 if info.type == pafs.FileType.File:
@@ -113,67 +92,9 @@ def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "file_name", "length"])
 
 
-def _split_lines(stream, first_only: bool) -> Iterator[tuple[int, str]]:
-    """Lines of a byte stream with their numbers from 1, without line ends; blank lines skipped."""
-    pending = b""
-    number = 0
-    while True:
-        chunk = stream.read(_CHUNK_BYTES)
-        if not chunk:
-            break
-        pending += chunk
-        parts = pending.split(b"\n")
-        pending = parts.pop()
-        for raw in parts:
-            number += 1
-            text = raw.rstrip(b"\r").decode("utf-8", errors="replace")
-            if text:
-                yield number, text
-                if first_only:
-                    return
-    if pending:
-        number += 1
-        text = pending.rstrip(b"\r").decode("utf-8", errors="replace")
-        if text:
-            yield number, text
-
-
-def _header_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for path in batch["path"]:
-            fs, inner = _filesystem(path)
-            with fs.open_input_stream(inner) as stream:
-                first = next(_split_lines(stream, first_only=True), (None, None))
-            rows.append((path, first[1]))
-        yield pd.DataFrame(rows, columns=["path", "header"])
-
-
-def _make_line_reader(layout_of: dict[str, int]):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                fs, inner = _filesystem(path)
-                layout = None
-                out_no, out_text = [], []
-                with fs.open_input_stream(inner) as stream:
-                    for number, text in _split_lines(stream, first_only=False):
-                        if layout is None:
-                            layout = layout_of.get(text, -1)
-                            continue
-                        out_no.append(number)
-                        out_text.append(text)
-                        if len(out_no) >= _BATCH_LINES:
-                            yield _lines_frame(path, layout, out_no, out_text)
-                            out_no, out_text = [], []
-                if out_no:
-                    yield _lines_frame(path, layout, out_no, out_text)
-    return read
-
-
-def _lines_frame(path: str, layout: int, numbers: list[int], texts: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({"path": [path] * len(numbers), "line_no": numbers,
-                         "layout": [layout] * len(numbers), "line": texts})
+        yield pd.DataFrame({"header": [first_record(path) for path in batch["path"]]})
 
 
 # ---------------------------------------------------------------- manifest
@@ -192,12 +113,6 @@ def file_manifest(spark: SparkSession, folders: Sequence[str], mask: str) -> Dat
     return listed.where(F.col("file_name").rlike(mask))
 
 
-def _spread(manifest: DataFrame) -> DataFrame:
-    """Spread files over tasks by path (a fixed partition count, so AQE does not merge them)."""
-    n = max(1, manifest.sparkSession.sparkContext.defaultParallelism * 2)
-    return manifest.select("path").repartition(n, "path")
-
-
 # ---------------------------------------------------------------- layouts
 
 @dataclass(frozen=True)
@@ -228,8 +143,8 @@ def _parse_header(line: str) -> tuple[str, ...]:
 
 
 def discover_layouts(manifest: DataFrame) -> Layouts:
-    """Read the first line of every file (one distributed pass) and collect the distinct headers."""
-    headers = _spread(manifest).mapInPandas(_header_reader, "path string, header string")
+    """Read the first record of every file (one distributed pass) and collect the distinct headers."""
+    headers = spread(manifest.select("path"), "path").mapInPandas(_headers, "header string")
     distinct = headers.where(F.col("header").isNotNull()).select("header").distinct() \
         .limit(MAX_LAYOUTS + 1).collect()
     if len(distinct) > MAX_LAYOUTS:
@@ -240,11 +155,12 @@ def discover_layouts(manifest: DataFrame) -> Layouts:
 
 # ---------------------------------------------------------------- typed reading
 
-def read_landed_lines(manifest: DataFrame, layouts: Layouts) -> DataFrame:
-    """Data lines of every file with their layout: ``path, line_no, layout, line``."""
-    layout_of = {h: lid for h, (lid, _) in layouts.by_header.items()}
-    return _spread(manifest).mapInPandas(
-        _make_line_reader(layout_of), "path string, line_no int, layout int, line string")
+def read_landed_lines(manifest: DataFrame, layouts: Layouts, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Data records of every file with their layout: ``path, line_no, layout, line``.
+
+    A record may span several lines; ``line_no`` is its first. Large files are read by many tasks.
+    """
+    return read_records(manifest, {h: lid for h, (lid, _) in layouts.by_header.items()}, range_bytes)
 
 
 def _parsed_fields(layouts: Layouts) -> Column:
@@ -337,62 +253,50 @@ def read_csv_typed(spark: SparkSession, path: str, spec: Sequence[ColumnSpec] =
 
 
 def infer_types(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Per file and column, the type its non-null cells support: bigint, double, date or string.
+    """Per file and column, the type that all its non-null cells have: bigint, double, date or string.
 
-    One aggregate over all files; a column with no non-null cell is a string.
+    Columns ``path, column, dtype``, one aggregate over all files; a column without cells is left out.
     """
-    parsed = with_parsed_fields(lines, layouts)
-    rows = []
-    for header in layouts.names():
-        raw = raw_field(layouts, header)
-        rows.append(F.struct(F.lit(header).alias("column"), raw.alias("raw")))
-    cells = parsed.select("path", F.explode(F.array(*rows)).alias("c")) \
-        .select("path", F.col("c.column").alias("column"), F.col("c.raw").alias("raw"))
-    present = cells.where(F.col("raw").isNotNull())
-    counts = present.groupBy("path", "column").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.col("raw").try_cast("bigint")).alias("n_int"),
-        F.count(F.col("raw").try_cast("double")).alias("n_double"),
-        F.count(F.try_to_date(F.col("raw"), DATE_FORMAT)).alias("n_date"))
-    guess = F.when(F.col("n_int") == F.col("n"), "bigint") \
-        .when(F.col("n_double") == F.col("n"), "double") \
-        .when(F.col("n_date") == F.col("n"), "date").otherwise("string")
-    return counts.select("path", "column", guess.alias("dtype"))
-
-
-# Type guesses widen in this order when files disagree: a value keeps its value.
-_WIDER = {("bigint", "double"): "double", ("double", "bigint"): "double"}
-
-
-def _widen(a: str, b: str) -> str:
-    if a == b:
-        return a
-    return _WIDER.get((a, b), "string")
+    cells = [F.struct(F.lit(header).alias("column"), raw_field(layouts, header).alias("raw")) for header in layouts.names()]
+    present = with_parsed_fields(lines, layouts).select("path", F.inline(F.array(*cells))).where(F.col("raw").isNotNull())
+    every = lambda dtype: F.count(typed_value(F.col("raw"), dtype)) == F.count("raw")
+    return present.groupBy("path", "column").agg(
+        F.when(every("bigint"), "bigint").when(every("double"), "double").when(every("date"), "date")
+        .otherwise("string").alias("dtype"))
 
 
 def read_csv_inferred_many(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Read many CSV files, guessing each column's type per file from its non-null cells.
+    """Read many CSV files, each with its own column types, and stack them as text under clean names.
 
-    One aggregate guesses a type per (file, column); where files disagree the column
-    takes the narrowest type that keeps every file's values (bigint and double give
-    double, anything else text). Columns keep their header names as written.
+    Guesses differ between files, so values come as text in the form of the type guessed for their
+    file: whole numbers as plain digits, dates as ``yyyy-MM-dd``, text as read. A type is guessed
+    only if every cell of the column has it, so no cell is lost. Headers with the same clean name
+    share a column; two of them in one file are an error.
     """
     layouts = discover_layouts(manifest)
     lines = read_landed_lines(manifest, layouts)
-    per_file = infer_types(lines, layouts).select("column", "dtype").distinct().collect()
-    widened: dict[str, str] = {}
-    for r in per_file:
-        widened[r["column"]] = _widen(widened.get(r["column"], r["dtype"]), r["dtype"])
-    spec = [ColumnSpec(h, widened.get(h, "string")) for h in layouts.names()]
-    return parse_landed(lines, layouts, spec, clean_names=False)
+    types = infer_types(lines, layouts).groupBy("path").agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "dtype"))).alias("__types"))
+    parsed = with_parsed_fields(lines, layouts).join(types, "path", "left")
+    values: dict[str, list[Column]] = {}
+    for header in output_headers(layouts, LANDED_EXPORT_SPEC):
+        raw, guess = raw_field(layouts, header), F.try_element_at("__types", F.lit(header))
+        value = raw
+        for dtype in ("bigint", "double", "date"):
+            value = F.when(guess == dtype, typed_value(raw, dtype).cast("string")).otherwise(value)
+        values.setdefault(clean_name(header), []).append(value)
+    for _, names in layouts.by_header.values():
+        if len({clean_name(n) for n in names}) < len(names):
+            raise ValueError(f"columns of one file get the same clean name: {names}")
+    return parsed.select(*[F.coalesce(*same).alias(name) for name, same in values.items()], F.col("path").alias(LINEAGE_COL))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read one CSV file with each column's type guessed from its content, plus lineage.
-
-    Columns keep their header names as written.
-    """
-    return read_csv_inferred_many(spark, spark.createDataFrame([(path,)], "path string"))
+    """Read one CSV file under clean column names, each column with the type that all its cells have."""
+    manifest = spark.createDataFrame([(path,)], "path string")
+    layouts = discover_layouts(manifest)
+    lines = read_landed_lines(manifest, layouts)
+    return parse_landed(lines, layouts, [ColumnSpec(r["column"], r["dtype"]) for r in infer_types(lines, layouts).collect()])
 
 
 def with_file_name(df: DataFrame, path_col: str = LINEAGE_COL, separator: str = "/",

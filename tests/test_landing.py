@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.functions.names import clean_column_names, clean_column_names_legacy, clean_name, clean_name_legacy
 from pricelens.sources import landing
@@ -57,11 +61,45 @@ def test_parse_problems_and_inference(spark, scratch):
     inferred = landing.read_csv_inferred(spark, os.path.join(folder, "a.csv"))
     types = dict(inferred.dtypes)
     assert types["k"] == "string" and types["v"] == "string" and types["d"] == "string"
+    # Every value as text in the form of its file's type; 12d is text, so it stays as it is.
+    stacked = landing.read_csv_inferred_many(spark, landing.file_manifest(spark, [folder], r"[cd]\.csv$"))
+    _write(folder, "d.csv", "V,x y,k\n007,1e1, 2023-01-02\n+8,2,")
+    stacked = landing.read_csv_inferred_many(spark, landing.file_manifest(spark, [folder], r"[cd]\.csv$"))
+    found = {tuple(r[c] for c in ("k", "v", "d", "x_y")) for r in stacked.where("skp_file_full_path like '%c.csv'").collect()}
+    assert found == {("x", "  ", " NA ", None), ("y", "12d", "2023-01-02", None)}
     _write(folder, "b.csv", "n,x\n1,1.5\n2,2")
     typed = dict(landing.read_csv_inferred(spark, os.path.join(folder, "b.csv")).dtypes)
     assert typed["n"] == "bigint" and typed["x"] == "double"
 
 
+@pytest.mark.parametrize("size", [7, 64, 1000, landing.RANGE_BYTES])
+def test_records_over_several_lines_in_any_split(spark, scratch, size):
+    """Made-up cells with line breaks, doubled quotes and bytes beyond ASCII; every split gives the same records."""
+    rng = random.Random(4)
+    cells = lambda: "".join(rng.choice(['a', ',', '\n', '"', 'é', ' b', '\r\n']) for _ in range(rng.randint(0, 12)))
+    rows = [(str(k), "q" + cells() + "q") for k in range(150)]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator="\n")
+    writer.writerow(["k", "two\nlines"])
+    writer.writerows(rows)
+    lines = text.getvalue().replace("\n1,", "\n\n1,")  # blank lines are no records
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for name, ending in (("a.csv", ""), ("b.csv", "\n\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(lines.rstrip("\n") + ending)
+    manifest = landing.file_manifest(spark, [folder], "csv$")
+    layouts = landing.discover_layouts(manifest)
+    records = landing.read_landed_lines(manifest.select("path"), layouts, size)
+    parsed = landing.parse_landed(records, layouts, [landing.ColumnSpec("k", "string")], clean_names=False, keep_position=True)
+    found = sorted((int(r["k"]), r["two\nlines"], r["line_no"]) for r in parsed.collect())
+    assert [(k, v) for k, v, _ in found] == sorted([(int(k), v) for k, v in rows] * 2)
+    at = {n: lines.count("\n", 0, lines.index(f"\n{n},") + 1) + 1 for n in (0, 5, 149)}
+    assert all(line_no == at[k] for k, _, line_no in found if k in at)
+    if size == 64:
+        assert records.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_file_name_column(spark):
     df = spark.createDataFrame([("a/b.csv",), ("aa/bb/c.csv",), ("d.csv",)], "skp_file_full_path string")
     assert [r["file_name"] for r in landing.with_file_name(df).collect()] == ["b.csv", "c.csv", "d.csv"]

@@ -3,8 +3,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same_rows, data_dir, duckdb_frame
-from pricelens.operators import quantiles, tiers
+from helpers import data_dir
 from pricelens.plans import box_jobs, percentile_jobs, tier_jobs, volume_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -40,20 +39,10 @@ def test_tier_window_is_partitioned_by_segment(spark):
     assert "SinglePartition" not in plan and "hashpartitioning(sales_region" in plan
 
 
-def test_auto_switches_to_refine_for_large_segments(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "SINGLE_PASS_LIMIT", 100)
-    monkeypatch.setattr(quantiles, "SMALL_SEGMENT", 50)
-    folder = data_dir("sf0.01")
-    lines = spark.read.parquet(f"{folder}/txn_lines.parquet")
-    assert quantiles.choose_method(lines, ["sales_region"], "net_margin_pct", "auto") == "refine"
-    assert_same_rows(percentile_jobs.region_channel_margin_percentiles(spark, folder),
-                     duckdb_frame(folder, percentile_jobs.REGION_CHANNEL_MARGIN_PERCENTILES_SQL))
-
-
-def test_auto_switches_to_bucketed_ranks_for_large_segments(spark, monkeypatch):
-    monkeypatch.setattr(tiers, "WINDOW_RANK_LIMIT", 10)
-    folder = data_dir("sf0.01")
-    lines = spark.read.parquet(f"{folder}/txn_lines.parquet")
-    assert tiers.choose_rank_method(lines, "account_id", ["sales_region"], "auto") == "bucketed"
-    assert_same_rows(tier_jobs.account_abcd_tiers(spark, folder),
-                     duckdb_frame(folder, tier_jobs.ACCOUNT_REVENUE_TIERS_SQL))
+def test_tiers_read_the_lines_once(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/txn_lines.parquet")
+    cutoffs = tier_jobs.load_cutoff_set(spark.read.parquet(f"{data_dir('sf0.01')}/tier_cutoffs.parquet"), "abcd_standard")
+    tiers = tier_jobs.account_tiers_job(lines, cutoffs)
+    tiers.collect()
+    plan = tiers._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan and plan.count("FileScan parquet") == 1

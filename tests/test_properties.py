@@ -22,20 +22,19 @@ STANDARD = CutoffSet("std", (Tier(1, "D", 0.0), Tier(2, "C", 0.5), Tier(3, "B",
 @given(rows)
 def test_percentiles_match_numpy_and_rise(spark, data):
     df = spark.createDataFrame(data, "g string, value_col double")
-    for method in ("single_pass", "refine"):
-        got: dict = {}
-        for r in group_percentiles(df, ["g"], method=method).collect():
-            got.setdefault(r["g"], {})[int(r["percentile_name"][:-1])] = r["percentile_calculated"]
-        for g, by_k in got.items():
-            vals = [v for k, v in data if k == g and v is not None and v == v]
-            assert len(by_k) == 19
-            if not vals:
-                assert all(v is None for v in by_k.values())
-                continue
-            expected = np.percentile(np.array(vals), [k for k in range(5, 100, 5)], method="linear")
-            seq = [by_k[k] for k in range(5, 100, 5)]
-            assert np.allclose(seq, expected, rtol=1e-9, atol=1e-9)
-            assert all(x <= y + 1e-9 for x, y in zip(seq, seq[1:]))
+    got: dict = {}
+    for r in group_percentiles(df, ["g"]).collect():
+        got.setdefault(r["g"], {})[int(r["percentile_name"][:-1])] = r["percentile_calculated"]
+    for g, by_k in got.items():
+        vals = [v for k, v in data if k == g and v is not None and v == v]
+        assert len(by_k) == 19
+        if not vals:
+            assert all(v is None for v in by_k.values())
+            continue
+        expected = np.percentile(np.array(vals), [k for k in range(5, 100, 5)], method="linear")
+        seq = [by_k[k] for k in range(5, 100, 5)]
+        assert np.allclose(seq, expected, rtol=1e-9, atol=1e-9)
+        assert all(x <= y + 1e-9 for x, y in zip(seq, seq[1:]))
 
 
 @SETTINGS
@@ -46,7 +45,7 @@ def test_equal_totals_get_equal_tiers_and_repartitioning_changes_nothing(spark,
     a = {(x["r"], x["o"]): (x["abcd_for_o_on_r"], x["cumedist_pct"], x["label"])
          for x in abcd_classify(df, STANDARD, "v", "o", ["r"]).collect()}
     b = {(x["r"], x["o"]): (x["abcd_for_o_on_r"], x["cumedist_pct"], x["label"])
-         for x in abcd_classify(df.repartition(5), STANDARD, "v", "o", ["r"], rank_method="bucketed").collect()}
+         for x in abcd_classify(df.repartition(5), STANDARD, "v", "o", ["r"]).collect()}
     assert a == b
     by_total: dict = {}
     for (r, _), (total, rank, label) in a.items():

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, duckdb_frame
 from pricelens.operators.cutoffs import CutoffSet, Tier, load_cutoff_set
+from pricelens.operators.ranking import cume_dist_within
 from pricelens.operators.tiers import abcd_classify, abcd_classify_long, abcd_classify_named
 from pricelens.plans import tier_jobs
 
@@ -47,12 +49,12 @@ def test_last_threshold_falls_below(spark):
     assert [out[i] for i in (9, 10, 15, 16, 19, 20)] == ["D", "C", "C", "B", "B", "A"]
 
 
-def test_bucketed_and_window_ranks_agree(spark):
-    folder = data_dir("sf0.01")
-    lines = spark.read.parquet(f"{folder}/txn_lines.parquet")
-    a = tier_jobs.account_tiers_job(lines, STANDARD, rank_method="window")
-    b = tier_jobs.account_tiers_job(lines, STANDARD, rank_method="bucketed")
-    assert_same_rows(b, a)
+def test_ranks_equal_the_plain_window(spark):
+    totals = spark.read.parquet(f"{data_dir('sf0.01')}/txn_lines.parquet").groupBy("sales_region", "account_id") \
+        .agg(F.when(F.count("*") != 3, F.round(F.sum("net_revenue"), -2)).alias("v"))  # with ties and nulls
+    w = Window.partitionBy("sales_region", F.col("v").isNull()).orderBy("v")
+    assert_same_rows(cume_dist_within(totals, ["sales_region"], "v", "rank"),
+                     totals.withColumn("rank", F.when(F.col("v").isNotNull(), F.cume_dist().over(w))))
 
 
 def test_unusable_sets_rejected(spark):
@@ -98,11 +100,7 @@ def test_tier_stability_matches_sql(spark):
 
 
 @pytest.mark.parametrize("query", ["tier_migration_yoy", "late_line_tier_changes", "monthly_tier_snapshots"])
-def test_multi_run_jobs_with_bucketed_ranks(spark, monkeypatch, query):
-    """With a zero window limit every segment is ranked by ranges; results must not change."""
-    import pricelens.operators.tiers as tiers
-
-    monkeypatch.setattr(tiers, "WINDOW_RANK_LIMIT", 0)
+def test_multi_run_jobs_on_odd_rows(spark, query):
     folder = data_dir("odd")
     sql = {"tier_migration_yoy": tier_jobs.TIER_MIGRATION_SQL,
            "late_line_tier_changes": tier_jobs.LATE_LINE_TIER_CHANGES_SQL,

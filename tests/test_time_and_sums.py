@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from pricelens.functions.columns import strict_sum
-from pricelens.operators import ranking, volume
-from pricelens.operators import tiers as tiers_module
 from pricelens.operators.cutoffs import load_cutoff_set
 from pricelens.plans import percentile_jobs, tier_jobs, volume_jobs
 from pricelens.streaming import line_stats
@@ -29,9 +27,11 @@ def test_periods_are_utc_in_any_session(spark, name):
 
 
 def test_strict_sums_keep_small_amounts_and_miss_nan(spark):
-    rows = [("small", 0.004), ("small", 0.004), ("nan", float("nan")), ("nan", 5.0), ("null", None), ("null", 1.0)]
+    rows = [("small", 0.004), ("small", 0.004), ("nan", float("nan")), ("nan", 5.0), ("null", None), ("null", 1.0),
+            ("tiny", 0.0000004), ("tiny", 0.0000004), ("tiny", 0.0000004), ("infinite", float("inf")), ("infinite", 5.0)]
     sums = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(strict_sum(F.col("v"), 6).alias("s"))
-    assert {r["k"]: r["s"] for r in sums.collect()} == {"small": 0.008, "nan": None, "null": None}
+    assert {r["k"]: r["s"] for r in sums.collect()} == {
+        "small": 0.008, "nan": None, "null": None, "tiny": pytest.approx(0.0000012), "infinite": float("inf")}
 
 
 def test_jobs_and_summaries_add_amounts_below_a_cent(spark):
@@ -48,23 +48,3 @@ def test_jobs_and_summaries_add_amounts_below_a_cent(spark):
     assert {r["account_id"]: r["abcd_aggregated_value_for_account_id_by_sales_region"] for r in tiers} == {1: 0.008, 2: 0.007}
     curve = line_stats.curve_from_summary(line_stats.level_volume_summary(lines)).collect()
     assert [r["total_volume_for_dimension"] for r in curve] == [0.015]
-
-
-def test_summaries_split_large_segments(spark, monkeypatch):
-    folder = data_dir("sf0.001")
-    lines = spark.read.parquet(f"{folder}/txn_lines.parquet")
-    cutoffs = load_cutoff_set(spark.read.parquet(f"{folder}/tier_cutoffs.parquet"), tier_jobs.STANDARD_SET)
-
-    def results():
-        tiers = line_stats.account_tiers_from_summary(line_stats.account_totals_summary(lines), cutoffs)
-        curve = line_stats.curve_from_summary(line_stats.level_volume_summary(lines))
-        return [sorted(map(str, df.collect())) for df in (tiers, curve)]
-
-    expected, split = results(), []
-    for module, name in ((ranking, "_bucketed_cume_dist"), (volume, "_ranged_running")):
-        run = getattr(module, name)
-        monkeypatch.setattr(module, name, lambda *args, run=run, name=name: split.append(name) or run(*args))
-    monkeypatch.setattr(tiers_module, "WINDOW_RANK_LIMIT", 0)
-    monkeypatch.setattr(volume, "CURVE_WINDOW_LIMIT", 0)
-    assert results() == expected
-    assert split == ["_bucketed_cume_dist", "_ranged_running"]

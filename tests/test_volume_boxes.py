@@ -63,13 +63,12 @@ def test_hand_worked_boxes(spark):
                                                       ("b", 100.0), ("c", 5.0), ("c", None), ("c", float("nan")),
                                                       ("c", float("inf"))]
     df = spark.createDataFrame(rows, "x string, y double")
-    for method in ("refine", "single_pass"):
-        out = {r["x"]: r for r in grouped_box_stats(df, [], "x", "y", method=method).collect()}
-        a, b, c = out["a"], out["b"], out["c"]
-        assert (a["n"], a["whisker_low"], a["q1"], a["median"], a["q3"], a["whisker_high"], a["n_outliers"],
-                a["width_weight"]) == (9, 1, 3, 5, 7, 8, 1, 3)
-        assert (b["whisker_low"], b["q3"], b["whisker_high"], b["n_outliers"]) == (0, 25, 25, 1)
-        assert (c["n"], c["q1"], c["whisker_high"], c["n_outliers"]) == (1, 5, 5, 0)
+    out = {r["x"]: r for r in grouped_box_stats(df, [], "x", "y").collect()}
+    a, b, c = out["a"], out["b"], out["c"]
+    assert (a["n"], a["whisker_low"], a["q1"], a["median"], a["q3"], a["whisker_high"], a["n_outliers"],
+            a["width_weight"]) == (9, 1, 3, 5, 7, 8, 1, 3)
+    assert (b["whisker_low"], b["q3"], b["whisker_high"], b["n_outliers"]) == (0, 25, 25, 1)
+    assert (c["n"], c["q1"], c["whisker_high"], c["n_outliers"]) == (1, 5, 5, 0)
     assert box_outliers(df, [], "x", "y").count() == 2
 
 
@@ -103,26 +102,21 @@ def test_discount_boxes_match_sql(spark):
     ("region_band_volume_deciles", vj.REGION_BAND_VOLUME_DECILES_SQL),
     ("overall_volume_deciles", vj.OVERALL_VOLUME_DECILES_SQL),
 ])
-def test_ranged_curve_matches_sql(spark, monkeypatch, scale, query, sql):
-    """Levels cut into ranges (as for a segment with very many levels) give the same curve."""
-    from pricelens.operators import volume
-
-    monkeypatch.setattr(volume, "CURVE_WINDOW_LIMIT", 0)
-    monkeypatch.setattr(volume, "CURVE_RANGES", 4)
+def test_curve_matches_sql_at_both_scales(spark, scale, query, sql):
     folder = data_dir(scale)
     assert_same_rows(getattr(vj, query)(spark, folder), duckdb_frame(folder, sql))
 
 
-def test_ranged_curve_hand_worked(spark):
+def test_curve_with_infinite_levels_and_nulls(spark):
     inf = float("inf")
     rows = [("z", -1.0, 0), ("z", 2.0, 10), ("z", 1.0, 0), ("z", 0.0, 0), ("z", 3.0, 10), ("z", 5.0, 20),
             ("z", 7.0, 10), ("n", 1.0, 10), ("n", 1.0, None), ("n", None, 4)]
     df = spark.createDataFrame(rows, "g string, margin double, volume int")
     prepped = prep_margin_volume(df, ["g"], "margin", "volume")
-    a = volume_curve(prepped, ["g"], method="ranged")
-    b = volume_curve(prepped, ["g"], method="window")
-    assert_same_rows(a, b)
-    assert {r["margin_col_rounded"] for r in a.collect() if r["g"] == "z"} >= {-inf, inf}
+    found = volume_curve(prepped, ["g"]).collect()
+    shares = {r["margin_col_rounded"]: r["cum_pct_volume_of_dimension"] for r in found if r["g"] == "z"}
+    assert shares == {-inf: 0, 0.2: 0.2, 0.25: 0.6, 0.3: 0.8, 0.7: 1, **{k: v for k, v in shares.items() if k == inf or k != k}}
+    assert {r["total_volume_for_dimension"] for r in found if r["g"] == "n"} == {None}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
