@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref, exact_parts, exact_sum, nan_to_null, strict_sum, utc_date, utc_month
 from pricelens.operators.cutoffs import CutoffSet, check_cutoff_sets, load_cutoff_set
+from pricelens.operators.history import validity_periods, with_value_at
 from pricelens.operators.tiers import (
     abcd_classify,
     abcd_classify_long,
@@ -404,6 +405,19 @@ def monthly_tier_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(out, new_work_dir(spark, "monthly_tier_snapshots"))
 
 
+def account_tier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's regional tiers as validity periods, from the month-end snapshots; written as a table."""
+    periods = validity_periods(monthly_tier_snapshots(spark, folder), [REGION, ACCOUNT], "snapshot_month", "label")
+    return write_table(periods, new_work_dir(spark, "account_tier_history"))
+
+
+def lines_with_tier_at_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction line with the tier its account held on the invoice date; written as a table."""
+    out = with_value_at(read_table(spark, folder, "txn_lines"), account_tier_history(spark, folder), [REGION, ACCOUNT],
+                        utc_date(F.col("invoice_ts")), "label", "tier_at_invoice", "tier_since", "previous_tier")
+    return write_table(out, new_work_dir(spark, "lines_with_tier_at_invoice"))
+
+
 def tier_stability_job(snapshots: DataFrame) -> DataFrame:
     """Per account: snapshots held, tier changes between consecutive months, the share of
     month-to-month steps that kept the tier, and the latest tier.
@@ -437,4 +451,5 @@ __all__ = [
     "abcd_classify_long_accounts", "abcd_tiers_stacked", "product_tiers_with_master",
     "tier_counts_by_region", "tier_migration_yoy", "late_line_tier_changes",
     "lines_with_account_tier", "monthly_tier_snapshots", "cutoff_set_check",
+    "account_tier_history", "lines_with_tier_at_invoice",
 ]

@@ -14,7 +14,8 @@ writes them under ``batch_id=<n>`` with dynamic partition overwrite, so a batch
 that is replayed after a failure replaces its own output instead of adding to
 it. The checkpoint keeps source progress and state across stops and restarts.
 The current result is the newest row per key, finished by the same batch
-operators as the non-streaming jobs.
+operators as the non-streaming jobs. Old batches are merged into snapshots, so
+reading it does not cost more the longer a stream has run.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,7 @@ from pricelens.operators.percentiles import _long_form
 from pricelens.operators.quantiles import weighted_segment_quantiles
 from pricelens.operators.tiers import rank_and_tier
 from pricelens.operators.volume import curve_from_histogram, prep_margin_volume
+from pricelens.sources.records import filesystem
 
 BATCH_COL = "batch_id"
 
@@ -51,14 +54,58 @@ def read_line_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 @dataclass(frozen=True)
 class StatsStream:
-    """Where one streaming summary keeps its state (``checkpoint``) and its output (``stats``)."""
+    """Where one streaming summary keeps its state (``checkpoint``) and its output (``stats``).
+
+    ``keys`` identify a summary row. Every ``merge_every`` batches the newest rows of all earlier
+    batches are merged into a snapshot beside the output, so readers take one snapshot and the few
+    batches after it, however long the stream has run.
+    """
     checkpoint: str
     stats: str
+    keys: tuple[str, ...]
+    merge_every: int = 20
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.stats}-snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace the output of a batch; from time to time merge the batches before it.
+
+        A batch starts only after the one before it is committed, so a merged batch is never
+        replayed. A snapshot that was interrupted lacks its mark of success and is written again.
+        """
         batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write \
             .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(BATCH_COL).parquet(self.stats)
+        if batch_id and batch_id % self.merge_every == 0:
+            self.merge(batch.sparkSession, batch_id - 1)
+
+    def merge(self, spark: SparkSession, last_batch: int) -> None:
+        """Write the newest row of every key up to ``last_batch`` as a snapshot."""
+        self._newest(self._rows(spark, last_batch)).write.mode("overwrite").parquet(f"{self._snapshots}/batch={last_batch}")
+
+    def last_merged(self) -> int | None:
+        """The last batch of the newest complete snapshot."""
+        fs, inner = filesystem(self._snapshots)
+        marks = fs.get_file_info(FileSelector(inner, recursive=True, allow_not_found=True))
+        return max((int(m.path.split("/")[-2].removeprefix("batch=")) for m in marks if m.base_name == "_SUCCESS"), default=None)
+
+    def _rows(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """The newest snapshot and the batches after it, up to ``last_batch``."""
+        merged, batch = self.last_merged(), F.col(BATCH_COL)
+        rows = spark.read.parquet(self.stats).withColumn(BATCH_COL, batch.cast("long"))
+        if last_batch is not None:
+            rows = rows.where(batch <= last_batch)
+        if merged is None:
+            return rows
+        return rows.where(batch > merged).unionByName(spark.read.parquet(f"{self._snapshots}/batch={merged}"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys]
+        latest = rows.groupBy(*[col_ref(k) for k in self.keys]).agg(
+            F.max_by(F.struct(*[col_ref(c) for c in values]), F.col(BATCH_COL)).alias("__s"))
+        return latest.select(*[col_ref(k) for k in self.keys], *[F.col("__s")[c].alias(c) for c in values])
 
     def run(self, summary: DataFrame, available_now: bool = True, trigger_seconds: int = 60):
         """Start the streaming aggregation; with ``available_now`` process what has arrived and stop."""
@@ -70,13 +117,9 @@ class StatsStream:
             return query
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
-    def current(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+    def current(self, spark: SparkSession) -> DataFrame:
         """The newest summary row of every key (a key's latest batch holds its running totals)."""
-        df = spark.read.parquet(self.stats)
-        values = [c for c in df.columns if c not in keys and c != BATCH_COL]
-        latest = df.groupBy(*[col_ref(k) for k in keys]).agg(
-            F.max_by(F.struct(*[col_ref(c) for c in values]), F.col(BATCH_COL)).alias("__s"))
-        return latest.select(*[col_ref(k) for k in keys], *[F.col("__s")[c].alias(c) for c in values])
+        return self._newest(self._rows(spark)).drop(BATCH_COL)
 
 
 # ---------------------------------------------------------------- account tiers
