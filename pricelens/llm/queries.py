@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labelled ones is held out from training."""
     docs = _documents(spark, folder)
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
-    labelled = docs.join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
+    labelled = toxicity.labelled_texts(docs, read_table(spark, folder, "labels").filter(~held_out))
     scores = toxicity.score_toxicity(docs, toxicity.train(labelled)).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -23,6 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LEVEL = 12
 NOISE_BYTES = 3
 STORED_WORDS = 1_000_000
+TRAINING_ROWS = 50_000
 # zstandard does not look for matches in the last bytes of its input.
 PADDING = b"\0" * 16
 
@@ -84,14 +85,24 @@ def _dictionary(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode() + b"#" * 16
 
 
-def train(labelled: DataFrame, toxic_words: int = 2000, ordinary_words: int = 30_000,
-          calibration_rows: int = 20_000) -> ToxicityModel:
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Rows ``text, toxic`` of at most ``most`` labelled documents, chosen by a hash of their id.
+
+    The few ids go to the texts, so no text is shuffled; the chosen texts are written once.
+    """
+    chosen = labels.filter("toxic in (0, 1)").select(col_ref(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")) \
+        .orderBy(F.xxhash64("id"), "id").limit(most)
+    rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
+    return written(rows.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-texts")
+
+
+def train(labelled: DataFrame, toxic_words: int = 2000, ordinary_words: int = 30_000) -> ToxicityModel:
     """Fit the model on rows ``text`` and ``toxic`` (0 or 1); other labels and null texts are left out.
 
     Words are counted over all rows but those kept for calibration (a fifth, chosen by text).
-    The dictionaries hold at most ``toxic_words`` and ``ordinary_words`` words, and the
-    threshold is set on at most ``calibration_rows`` rows: these bound what the driver holds.
-    With one class only, no text is toxic.
+    The driver gets at most ``toxic_words`` and ``ordinary_words`` words, and a number for each
+    calibration row, so bound the rows as `labelled_texts` does. With one class only, no text is toxic.
     """
     rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     kept = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
@@ -107,7 +118,7 @@ def train(labelled: DataFrame, toxic_words: int = 2000, ordinary_words: int = 30
         return [r["word"] for r in reversed(found)]
 
     model = ToxicityModel(_dictionary(top("ratio > 4", "t", toxic_words)), _dictionary(top("ratio < 1.5", "o", ordinary_words)))
-    seen = _savings(rows.filter(kept).orderBy(F.xxhash64("text")).limit(calibration_rows), model).collect()
+    seen = _savings(rows.filter(kept), model).collect()
     return ToxicityModel(model.toxic, model.ordinary, best_threshold([(r["savings"], r["toxic"]) for r in seen]))
 
 

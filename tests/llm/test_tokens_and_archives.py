@@ -132,7 +132,10 @@ def test_toxic_texts_score_higher(spark):
     bad = ["grumblefut", "snarlpock", "zorkwit"]  # invented insults
     text = lambda toxic: " ".join(rng.choice(bad) if toxic and rng.random() < 0.1 else rng.choice(common) for _ in range(120))
     rows = [(k, text(k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
-    model = toxicity.train(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    documents = spark.createDataFrame([(k, t, "clash") for k, t, _ in rows], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([*((k, y) for k, _, y in rows), (5000, 1), (None, 1), (1, None)], "doc_id long, toxic int")
+    assert toxicity.labelled_texts(documents, labels, most=100).count() in range(97, 101)
+    model = toxicity.train(toxicity.labelled_texts(documents, labels))
     fresh = [(k, text(k % 2)) for k in range(100)] + [(1000, None), (1001, "")]
     found = {r["id"]: r["score"] for r in toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()}
     assert sum((found[k] >= 0.5) == bool(k % 2) for k in range(100)) >= 95 and found[1000] == found[1001] == 0
