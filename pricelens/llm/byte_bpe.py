@@ -197,11 +197,6 @@ class TokenBytes:
         self.begun = np.array([sum(b & 0xC0 != 0x80 for b in t) for t in table])  # characters that begin in the token
         self.inside = np.array([t[:1] != b"" and t[0] & 0xC0 == 0x80 for t in table], bool)  # begins in mid-character
 
-    @staticmethod
-    @functools.lru_cache(maxsize=2)
-    def shared(definition: str) -> "TokenBytes":
-        return TokenBytes(definition)
-
     def offsets(self, ids: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each token in its text, in characters.
 
@@ -216,25 +211,36 @@ class TokenBytes:
         spelled = self.table.take(ids.flatten())
         data, places = text_bytes(spelled)
         cuts = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[cuts]), pa.py_buffer(data)])
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[cuts]), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id, ids, starts, ends`` with the tokens of its whole text, without special tokens.
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", offsets: bool = False,
+           round_trip: bool = False) -> DataFrame:
+    """One row per document: ``id, ids`` with the token ids of its whole text, without special tokens.
 
-    ``starts`` and ``ends`` are the places of the tokens in the text, in characters. ``tokenizer`` is a
-    definition from `load_tokenizer`. A null or empty text has no tokens; repeated rows stay.
+    With ``offsets``, ``starts`` and ``ends`` are the places of the tokens in the text, in characters.
+    With ``round_trip``, ``data`` holds the bytes that the ids spell, decoded in the same task.
+    ``tokenizer`` is a definition from `load_tokenizer`. A null or empty text has no tokens; repeated
+    rows stay.
     """
+    table = TokenBytes(tokenizer) if offsets or round_trip else None
+    rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
+    kinds = {"id": rows.schema["id"].dataType.simpleString(), "ids": "array<int>"}
+    kinds |= {"starts": "array<int>", "ends": "array<int>"} if offsets else {}
+    kinds |= {"data": "binary"} if round_trip else {}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = PieceEncoder.shared(tokenizer), TokenBytes.shared(tokenizer)
-        for rows in chunks_of(batches):
-            ids, cuts = encoder.encode_column(rows["text"])
-            starts, ends = table.offsets(ids, cuts)
-            yield pa.record_batch([rows["id"], _lists(ids, cuts), _lists(starts, cuts), _lists(ends, cuts)],
-                                  ["id", "ids", "starts", "ends"])
+        encoder = PieceEncoder.shared(tokenizer)
+        for chunk in chunks_of(batches):
+            ids, cuts = encoder.encode_column(chunk["text"])
+            columns = [chunk["id"], _lists(ids, cuts)]
+            if offsets:
+                columns += [_lists(places, cuts) for places in table.offsets(ids, cuts)]
+            if round_trip:
+                columns.append(table.joined(columns[1]))
+            yield pa.record_batch(columns, list(kinds))
 
-    rows = docs.select(col_ref(id_col).alias("id"), col_ref(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, starts array<int>, ends array<int>")
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -242,8 +248,10 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Bytes are joined before anything reads them as text, so split characters come out whole.
     """
+    table = TokenBytes(tokenizer)
+
     @F.arrow_udf("binary")
     def spelled(ids: pa.Array) -> pa.Array:
-        return TokenBytes.shared(tokenizer).joined(ids).cast(pa.binary())
+        return table.joined(ids)
 
     return encoded.withColumn("data", spelled("ids"))

@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token ids and back as bytes."""
     tokenizer = byte_bpe.load_tokenizer(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(_documents(spark, folder), tokenizer), tokenizer)
+    decoded = byte_bpe.encode(_documents(spark, folder), tokenizer, round_trip=True)
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(listed, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

@@ -34,15 +34,17 @@ def test_pieces_encode_as_whole_texts_do(name):
 
 def test_token_round_trip(spark):
     definition = byte_bpe.load_tokenizer(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, ODD), definition), definition).collect()
-    assert sorted((str(r["id"]), bytes(r["data"]).decode()) for r in decoded) == sorted((str(i), t or "") for i, t in ODD)
+    expected = sorted((str(i), t or "") for i, t in ODD)
+    for decoded in (byte_bpe.decode(byte_bpe.encode(table(spark, ODD), definition), definition),
+                    byte_bpe.encode(table(spark, ODD), definition, offsets=True, round_trip=True)):
+        assert sorted((str(r["id"]), bytes(r["data"]).decode()) for r in decoded.collect()) == expected
 
 
 def test_offsets_cover_the_characters_of_each_token(spark):
     definition = byte_bpe.load_tokenizer(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     rows = [(1, "ab\U0001f9a9 c"), (2, None), (3, "\U0001f9a9x é")]  # a character that takes several tokens
     table = byte_bpe.TokenBytes(definition).table.to_pylist()
-    for r in byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), definition).collect():
+    for r in byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), definition, offsets=True).collect():
         text, at = (dict(rows)[r["id"]] or "").encode(), 0
         for token, start, end in zip(r["ids"], r["starts"], r["ends"], strict=True):
             whole = [k for k in range(len(text)) if text[k] & 0xC0 != 0x80]  # where characters begin
