@@ -13,6 +13,7 @@ Null and NaN are skipped and infinities take part. A segment with no value gets
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,11 +54,15 @@ def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: st
         .withColumn("__range", range_of(F.col("__v")))
 
     # The zero-based positions on both sides of each quantile, and the ranges that hold them.
-    exact = [(F.col("__all") - 1).cast("double") * F.lit(float(p)) for p in probs]
-    positions = F.array_distinct(F.array(*[f(x).cast("long") for x in exact for f in (F.floor, F.ceil)]))
-    ranges = range_totals(placed, keys, "__w").withColumn("__need", F.filter(
-        positions, lambda i: (i >= F.col("__before")) & (i < F.col("__before") + F.col("__held"))))
-    wanted = ranges.where((F.size("__need") > 0) | (F.col("__all") == 0)).select(*kc, "__range", "__before", "__all", "__need")
+    position = lambda p: (F.col("__all") - 1).cast("double") * p
+    targets = F.array(*[F.lit(float(p)) for p in probs])
+    positions = F.array_distinct(F.flatten(F.transform(targets, lambda p: F.array(F.floor(position(p)), F.ceil(position(p))))))
+    end = F.col("__before") + F.col("__held")
+    # A cheap test first, as most ranges hold no position.
+    holds_one = functools.reduce(Column.__or__, [(F.ceil(x) >= F.col("__before")) & (F.floor(x) < end)
+                                                 for x in (position(F.lit(float(p))) for p in probs)])
+    wanted = range_totals(placed, keys, "__w").where(holds_one | (F.col("__all") == 0)).select(
+        *kc, "__range", "__before", "__all", F.filter(positions, lambda i: (i >= F.col("__before")) & (i < end)).alias("__need"))
 
     # A row covers the positions from its running count less its own count on.
     run = Window.partitionBy(*kc, F.col("__range")).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,14 +73,14 @@ def weighted_segment_quantiles(counts: DataFrame, keys: Sequence[str], value: st
     solved = found.where((F.size("__hits") > 0) | (F.col("__all") == 0)).groupBy(*kc).agg(
         F.max("__all").alias("__all"), F.map_from_entries(hits).alias("__at"))
 
-    def interpolated(position: Column) -> Column:
-        low, high = F.floor(position).cast("long"), F.ceil(position).cast("long")
+    def interpolated(p: Column) -> Column:
+        at = position(p)
+        low, high = F.floor(at), F.ceil(at)
         a, b = F.try_element_at("__at", low), F.try_element_at("__at", high)
-        return F.when((low == high) | (a == b), a).otherwise(
-            (high.cast("double") - position) * a + (position - low.cast("double")) * b)
+        return F.when((low == high) | (a == b), a).otherwise((high.cast("double") - at) * a + (at - low.cast("double")) * b)
 
     return solved.select(*kc, F.col("__all").alias(count_col),
-                         F.when(F.col("__all") > 0, F.array(*[interpolated(x) for x in exact])).alias(out_col))
+                         F.when(F.col("__all") > 0, F.transform(targets, interpolated)).alias(out_col))
 
 
 def approx_segment_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
 
-# Ranges are about 1/4096 of a value wide, or 2e-10 for values near zero.
-_STEPS, _NEAR_ZERO = 4096.0, 1e6
+# Ranges are about 1/128 of a value wide, or 1e-8 for values near zero.
+_STEPS, _NEAR_ZERO = 128.0, 1e6
 _LAST = 1 << 40
 
 
@@ -46,7 +46,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def range_of(value: Column) -> Column:
     """The number of the range that holds a value; larger values never have a smaller number.
 
-    The order is -inf, numbers, +inf, NaN, null. A segment has some 10,000 ranges for each factor
+    The order is -inf, numbers, +inf, NaN, null. A segment has some 300 ranges for each factor
     of ten that its values span.
     """
     v = value.cast("double")
