@@ -14,85 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import col_ref
-from pricelens.llm.spans import let, spans
-
-# Licence families: keyword, label, and the names under which texts refer to them.
-FAMILIES = [
-    ("apache", "apache", r"apache(?: software)?"),
-    ("mit", "mit", r"mit"),
-    ("bsd", "bsd", r"(?:[234](?:-| )clause |simplified |modified |new |original )?bsd"),
-    ("gnu general", "gpl", r"gnu general public"),
-    ("gpl", "gpl", r"gpl"),
-    ("gnu lesser", "lgpl", r"gnu lesser general public"),
-    ("gnu library", "lgpl", r"gnu library general public"),
-    ("lgpl", "lgpl", r"lgpl"),
-    ("gnu affero", "agpl", r"gnu affero general public"),
-    ("agpl", "agpl", r"agpl"),
-    ("gnu free", "gfdl", r"gnu free documentation"),
-    ("gfdl", "gfdl", r"gfdl"),
-    ("mozilla", "mpl", r"mozilla public"),
-    ("mpl", "mpl", r"mpl"),
-    ("eclipse", "epl", r"eclipse public"),
-    ("common public", "cpl", r"common public"),
-    ("common development", "cddl", r"common development and distribution"),
-    ("cddl", "cddl", r"cddl"),
-    ("european union", "eupl", r"european union public"),
-    ("eupl", "eupl", r"eupl"),
-    ("artistic", "artistic", r"(?:perl )?artistic"),
-    ("boost", "bsl", r"boost software"),
-    ("business source", "busl", r"business source"),
-    ("isc", "isc", r"isc"),
-    ("zlib", "zlib", r"zlib(?:/libpng)?"),
-    ("unlicense", "unlicense", r"unlicense"),
-    ("open database", "odbl", r"open database"),
-    ("odbl", "odbl", r"odbl"),
-    ("open data commons", "odc-by", r"open data commons attribution"),
-    ("open font", "ofl", r"(?:sil )?open font"),
-    ("academic free", "afl", r"academic free"),
-    ("open software", "osl", r"open software"),
-    ("python software", "psf", r"python software foundation"),
-    ("php", "php", r"php"),
-    ("ruby", "ruby", r"ruby"),
-    ("microsoft public", "ms-pl", r"microsoft public"),
-    ("server side", "sspl", r"server side public"),
-    ("elastic", "elastic", r"elastic"),
-    ("universal permissive", "upl", r"universal permissive"),
-    ("mulan", "mulan", r"mulan (?:permissive software|psl)"),
-    ("cecill", "cecill", r"cecill"),
-    ("openssl", "openssl", r"openssl"),
-    ("postgresql", "postgresql", r"postgresql"),
-    ("creative commons", "cc", r"creative commons(?: attribution)?"),
-]
-
-# What texts write around a family's name: priority, before the name, after it.
-FORMS = [
-    (1, r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?",
-     r"(?: licen[sc]e)?(?:,? version| v)?(?: ?[0-9]+(?:\.[0-9]+)*)?(?: or (?:any )?later)?"),
-    (2, r"(?:subject to|governed by|covered by|under) the (?:terms of the )?", r" licen[sc]e"),
-    (3, r"", r" licen[sc]e(?:,? version ?[0-9]+(?:\.[0-9]+)*)?"),
-    (4, r"spdx-licen[sc]e-identifier: ?", r"[a-z0-9.+-]*"),
-    (5, r"(?:opensource\.org/licen[sc]es|spdx\.org/licen[sc]es|choosealicense\.com/licen[sc]es)/", r"[a-z0-9.+-]*"),
-]
-
-# Statements of their own: keyword, label, pattern.
-STATEMENTS = [
-    ("cc by", "cc-by", r"cc by(?: [0-9]\.[0-9])?"),
-    ("cc by", "cc-by-nc", r"cc by-nc(?: [0-9]\.[0-9])?"),
-    ("cc by", "cc-by-sa", r"cc by-sa(?: [0-9]\.[0-9])?"),
-    ("cc by", "cc-by-nd", r"cc by-nd(?: [0-9]\.[0-9])?"),
-    ("cc by", "cc-by-nc-sa", r"cc by-nc-sa(?: [0-9]\.[0-9])?"),
-    ("cc by", "cc-by-nc-nd", r"cc by-nc-nd(?: [0-9]\.[0-9])?"),
-    ("cc0", "cc0", r"cc0(?: 1\.0)?(?: universal)?"),
-    ("creativecommons.org", "cc", r"creativecommons\.org/licenses/[a-z-]+/[0-9.]+"),
-    ("creativecommons.org", "cc0", r"creativecommons\.org/publicdomain/zero"),
-    ("public domain", "public-domain", r"(?:dedicated to|released into|placed in|in) the public domain"),
-    ("all rights reserved", "reserved", r"(?:copyright [^\n]{0,80})?all rights reserved"),
-    ("permission is hereby", "mit", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("redistribution and use", "bsd", r"redistribution and use in source and binary forms"),
-    ("permission to use, copy", "isc", r"permission to use, copy, modify, and/or distribute this software"),
-    ("free software", "gpl", r"this (?:program|library) is free software[;:,] you can redistribute it"),
-    ("without warranty", "no-warranty", r"without warranty of any kind"),
-]
+from pricelens.llm.license_rules import SIGNATURES
+from pricelens.llm.spans import larger, let, running, spans
 
 # Word characters are letters of any script and digits; the rest of ASCII stands between words.
 _BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -104,15 +27,14 @@ _SPAN = "struct<start:int,end:int,label:string,priority:int>"
 
 
 def _spaced(pattern: str) -> str:
-    return pattern.replace(" ", f"(?:{GAP})")
+    return pattern.replace(" ", f"(?:{GAP})").replace("license", "licen[sc]e")
 
 
 def rules() -> list[dict]:
     """All signature rules: keyword, label, priority (smaller is better) and pattern."""
-    named = [{"keyword": keyword, "label": label, "priority": priority, "pattern": before + name + after}
-             for keyword, label, name in FAMILIES for priority, before, after in FORMS]
-    own = [{"keyword": keyword, "label": label, "priority": 0, "pattern": pattern} for keyword, label, pattern in STATEMENTS]
-    return [r | {"pattern": f"(?i)(?<![a-z0-9])(?:{_spaced(r['pattern'])})(?![a-z0-9])"} for r in named + own]
+    listed = [(keyword, label, pattern) for keyword, signatures in SIGNATURES.items() for label, pattern in signatures]
+    return [{"keyword": keyword, "label": label, "priority": priority, "pattern": f"(?i)(?<![a-z0-9])(?:{_spaced(pattern)})(?![a-z0-9])"}
+            for priority, (keyword, label, pattern) in enumerate(listed)]
 
 
 def _phrase(words: str) -> Column:
@@ -135,7 +57,8 @@ def rule_matches(text: Column) -> Column:
     """Detections of all rules whose keyword the text holds, before any suppression."""
     listed = rules()
     keywords = sorted({r["keyword"] for r in listed}, key=lambda k: (-len(k), k))
-    any_keyword = "(?<![a-z0-9])(?:" + "|".join(_spaced(k.replace(".", r"\.")) for k in keywords) + ")"
+    # Looking ahead finds keywords that overlap; of those at one place, the longest.
+    any_keyword = "(?<![a-z0-9])(?=(" + "|".join(_spaced(k.replace(".", r"\.")) for k in keywords) + "))"
     table = F.from_json(F.lit(json.dumps(listed)), "array<struct<keyword:string,label:string,priority:int,pattern:string>>")
 
     def run(held: Column) -> Column:
@@ -143,8 +66,8 @@ def rule_matches(text: Column) -> Column:
         active = F.filter(table, lambda r: F.exists(held, lambda k: k.startswith(r["keyword"])))
         return F.flatten(F.transform(active, lambda r: _labelled(spans(text, r["pattern"]), r["label"], r["priority"])))
 
-    found = F.regexp_extract_all(F.lower(text), F.lit(any_keyword), F.lit(0))
-    held = F.array_distinct(F.transform(found, lambda k: F.regexp_replace(k, GAP, " ")))
+    found = F.regexp_extract_all(F.lower(text), F.lit(any_keyword), F.lit(1))
+    held = F.array_distinct(F.transform(found, lambda k: F.replace(F.regexp_replace(k, GAP, " "), F.lit("licence"), F.lit("license"))))
     return let(held, lambda k: F.when(F.size(k) > 0, run(k)).otherwise(F.array().cast(f"array<{_SPAN}>")))
 
 
@@ -155,13 +78,12 @@ def outermost(matches: Column) -> Column:
         F.nullif(F.signum(b["end"] - a["end"]).cast("int"), F.lit(0)),
         F.nullif(F.signum(a["priority"] - b["priority"]).cast("int"), F.lit(0)),
         F.when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0)))
-    none = F.struct(F.lit(0).alias("reach"), F.array().cast(f"array<{_SPAN}>").alias("kept"))
 
-    def step(state: Column, m: Column) -> Column:
-        return F.when(m["end"] <= state["reach"], state).otherwise(
-            F.struct(m["end"].alias("reach"), F.concat(state["kept"], F.array(m)).alias("kept")))
+    def outer(sorted_: Column) -> Column:
+        ends = F.transform(sorted_, lambda m: m["end"])
+        return let(running(ends, larger), lambda reach: F.filter(sorted_, lambda m, i: m["end"] > F.get(reach, i)))
 
-    return F.aggregate(ordered, none, step)["kept"]
+    return let(ordered, outer)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ the run time and which rule is named, never which texts are kept.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pricelens.llm.tables import as_row, field_of, written
 
 SPACES = r"[ \t-\r]+"
 SAMPLE_ROWS = 2000
+TIMED_RUNS = 3
+LEAST_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts that the rules use; a null or empty text has none of anything.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (``#*$%&|<>``),
-    ``n_dup_lines``, ``n_repeat_words``, ``n_shouts`` (words ending in two exclamation marks).
+    ``n_dup_lines``, ``n_repeat_words``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     counted = docs.withColumn("__words", words_of(body)).withColumns({
@@ -80,19 +83,23 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": repeated_lines(body).cast("long"),
         "n_repeat_words": repeated_words(F.col("__words")).cast("long"),
-        "n_shouts": F.regexp_count(body, F.lit(r"!!(?=[ \t-\r]|$)")).cast("long"),
     })
     return counted.drop("__words")
 
 
-def counted_rules() -> list[Rule]:
-    """The standard rules over the columns of `with_text_counts`."""
+def _shouts(body: Column) -> Column:
+    """Number of words that end in two exclamation marks."""
+    return F.regexp_count(body, F.lit(r"!!(?=[ \t-\r]|$)"))
+
+
+def counted_rules(text: Column) -> list[Rule]:
+    """The standard rules over the columns of `with_text_counts`; what those lack is counted only when asked."""
     n = F.col("n_words")
     return [
         Rule("too_few_words", n < 50),
         Rule("repeated_phrases", 100 * F.col("n_repeat_words") > 50 * n),
         Rule("many_symbols", 100 * F.col("n_symbols") > 50 * n),
-        Rule("shouting", 100 * F.col("n_shouts") > 50 * n),
+        Rule("shouting", 100 * _shouts(F.coalesce(text, F.lit(""))) > 50 * n),
         Rule("word_length", (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 30 * n)),
     ]
 
@@ -107,20 +114,31 @@ def text_rules(text: Column) -> list[Rule]:
         Rule("too_few_words", n < 50),
         Rule("repeated_phrases", _let(words, lambda w: 100 * repeated_words(w) > 50 * F.size(w))),
         Rule("many_symbols", 100 * F.regexp_count(body, F.lit(r"[#*$%&|<>]")) > 50 * n),
-        Rule("shouting", 100 * F.regexp_count(body, F.lit(r"!!(?=[ \t-\r]|$)")) > 50 * n),
+        Rule("shouting", 100 * _shouts(body) > 50 * n),
         Rule("word_length", _let(n, lambda k: (chars < 2 * k) | (chars > 30 * k))),
     ]
 
 
-def cheapest_first(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Order rules by rejections per second, as measured on at most ``sample_rows`` rows."""
+def cheapest_first(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS, runs: int = TIMED_RUNS) -> list[Rule]:
+    """Order rules by rejections per second, as measured on at most ``sample_rows`` rows.
+
+    A rule costs its fastest of some runs, less what a job without a rule takes. Costs are
+    compared as powers of two, so that small differences in timing do not change the order.
+    """
     sample = written(docs.limit(sample_rows), "quality-sample")
-    gains = []
-    for rule in rules:
+
+    def timed(counted: Column) -> tuple[float, int]:
         started = time.monotonic()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        gains.append(rejected / (time.monotonic() - started))
-    return [rule for _, _, rule in sorted(zip((-g for g in gains), range(len(rules)), rules), key=lambda x: x[:2])]
+        found = sample.agg(counted).first()[0]
+        return time.monotonic() - started, found
+
+    idle = min(timed(F.count(F.lit(1))) for _ in range(runs))[0]
+
+    def gain(rule: Rule) -> float:
+        seconds, rejected = min(timed(F.count_if(rule.rejects)) for _ in range(runs))
+        return rejected / 2.0 ** round(math.log2(max(seconds - idle, LEAST_SECONDS)))
+
+    return sorted(rules, key=gain, reverse=True)
 
 
 def first_rejection(rules: list[Rule]) -> Column:

@@ -49,10 +49,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages written to WARC archives and read back from them."""
+    """Pages written to WARC archives and read back from them; bytes that cannot be read stop the job."""
     files = warc.write_archives(read_table(spark, folder, "pages"), "page_id", "url", "html")
-    return warc.read_archives(files).filter("problem is null").select(
-        F.col("record_id").cast("long").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+    lost = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(" ", "path", "offset", "problem")).cast("string"))
+    return warc.read_archives(files).select(
+        F.coalesce(lost, F.col("record_id")).cast("long").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
         "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
@@ -99,8 +100,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
-    counted = written(quality.with_text_counts(_documents(spark, folder).select("doc_id", "text")).drop("text"), "quality-counts")
-    rules = quality.cheapest_first(counted, quality.counted_rules())
+    counted = quality.with_text_counts(_documents(spark, folder).select("doc_id", "text"))
+    rules = quality.cheapest_first(counted, quality.counted_rules(F.col("text")))
     n = F.col("n_words")
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           ((n < 50) | (100 * F.col("n_repeat_words") > 50 * n)).alias("base_failed"),

@@ -1,8 +1,9 @@
 """WARC archives: a writer that stores equal payloads once, and a reader that salvages damaged files.
 
-Every record is a gzip member of its own. The reader checks each record (compression, version
-line, lengths, payload digest). Where a check fails, it looks for the next member or version
-line that starts a valid record, goes on from there and reports the bytes in between.
+The writer makes every record a gzip member of its own; the reader also takes plain records and
+members that hold many. It checks each record (compression, version line, lengths, digest). Where
+a check fails, it looks for the next member or version line that starts a valid record, goes on
+from there and reports the bytes in between.
 """
 
 from __future__ import annotations
@@ -108,89 +109,142 @@ class _Window:
         self.source, self.size, self.start, self.held = source, source.size(), 0, b""
 
     def read(self, at: int, n: int) -> bytes:
+        if at >= self.size:
+            return b""
         if not self.start <= at <= at + n <= self.start + len(self.held):
             self.source.seek(at)
             self.start, self.held = at, self.source.read(max(n, 16 * READ_BYTES))
         return self.held[at - self.start:at - self.start + n]
 
+    def forget(self, at: int) -> None:
+        """Nothing to do: what lies before a position can be read again."""
 
-def _inflate(window: _Window, at: int) -> tuple[bytes, int] | None:
-    """The content and the end of the gzip member at a position, or None if it is damaged."""
-    reader, parts = zlib.decompressobj(31), []
-    while not reader.eof:
-        data = window.read(at, READ_BYTES)
-        if not data:
-            return None
-        try:
-            parts.append(reader.decompress(data))
-        except zlib.error:
-            return None
-        at += len(data)
-    return b"".join(parts), at - len(reader.unused_data)
-
-
-def _plain(window: _Window, at: int) -> tuple[bytes, int] | None:
-    """An uncompressed record, once its length has led to a record's end."""
-    head, _, rest = window.read(at, READ_BYTES).partition(b"\r\n\r\n")
-    length = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", head)
-    if not rest and not length:
-        return None
-    end = at + len(head) + 4 + int(length[1]) + 4 if length else window.size + 1
-    if end > window.size or window.read(end - 4, 4) != b"\r\n\r\n":
-        return None
-    return window.read(at, end - at), end
 
+class _Member:
+    """Access to the content of the gzip member at a position, from where `forget` was last called."""
+
+    def __init__(self, window: _Window, at: int) -> None:
+        self.window, self.at, self.reader = window, at, zlib.decompressobj(31)
+        self.start, self.held, self.damaged = 0, bytearray(), False
 
-def _record(window: _Window, at: int) -> dict | None:
-    """The valid record at a position, or None."""
-    first = window.read(at, 8)
-    found = _inflate(window, at) if first[:2] == b"\x1f\x8b" else _plain(window, at) if first[:5] == b"WARC/" else None
-    if found is None or not re.match(rb"WARC/[0-9.]+\r\n", found[0]):
+    def read(self, at: int, n: int) -> bytes:
+        while len(self.held) < at + n - self.start and not self.reader.eof and not self.damaged:
+            data = self.window.read(self.at, READ_BYTES)
+            try:
+                self.held += self.reader.decompress(data)
+            except zlib.error:
+                self.damaged = True
+            self.damaged |= not data
+            self.at += len(data)
+        return bytes(memoryview(self.held)[at - self.start:at - self.start + n])
+
+    def forget(self, at: int) -> None:
+        del self.held[:at - self.start]
+        self.start = at
+
+    def end(self) -> int:
+        """Where the member ends in the file, once all of it was read."""
+        return self.at - len(self.reader.unused_data)
+
+
+def _matches(digest: str, data: bytes) -> bool:
+    """Whether a stated digest fits, in hex or base32 of any case; one of an unknown kind is taken as it is."""
+    kind, _, stated = digest.rpartition(":")
+    name = kind.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    made = hashlib.new(name, data).digest()
+    return stated.lower() == made.hex() or stated.upper().rstrip("=") == base64.b32encode(made).decode().rstrip("=")
+
+
+def _record(window: _Window | _Member, at: int) -> dict | None:
+    """The valid record whose version line stands at a position, or None."""
+    head = window.read(at, READ_BYTES).partition(b"\r\n\r\n")[0]
+    length = re.search(rb"(?im)^content-length: *([0-9]{1,15})\r?$", head)
+    if not length or not re.match(rb"WARC/[0-9.]+\r\n", head):
         return None
-    head, _, rest = found[0].partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
-    if fields.get("content-length") != str(len(rest) - 4) or rest[-4:] != b"\r\n\r\n":
+    first, end = at + len(head) + 4, at + len(head) + 4 + int(length[1])
+    if window.read(end, 4) != b"\r\n\r\n":
         return None
-    block, kind = rest[:-4], fields.get("warc-type")
-    http, cut, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    length = len(payload)
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    block, kind = window.read(first, end - first), fields.get("warc-type")
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    digest, size = fields.get("warc-payload-digest", ""), len(payload)
     if kind == "revisit":
-        stated = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", http)
-        length, payload = int(stated[1]) if stated else None, None
-    elif digest and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+        stated = re.search(rb"(?im)^content-length: *([0-9]{1,15})\r?$", http)
+        size, payload = int(stated[1]) if stated else None, None
+    elif digest and not _matches(digest, payload):
         return None
     name = lambda key: re.sub(r"^<(?:urn:page:)?|>$", "", fields[key]) if key in fields else None
-    return {"offset": at, "length": found[1] - at, "record_id": name("warc-record-id"), "record_type": kind,
-            "target_uri": fields.get("warc-target-uri"), "refers_to": name("warc-refers-to"), "payload_digest": digest or None,
-            "payload_length": length, "payload": payload, "problem": None}
+    return {"offset": at, "length": end + 4 - at, "record_id": name("warc-record-id"), "record_type": kind,
+            "target_uri": fields.get("warc-target-uri"), "refers_to": name("warc-refers-to"),
+            "payload_digest": digest.removeprefix("sha1:") or None, "payload_length": size, "payload": payload, "problem": None}
+
+
+def _gap(start: int, end: int) -> dict:
+    return dict.fromkeys(_FIELDS) | {"offset": start, "length": end - start, "problem": "no valid record in these bytes"}
+
+
+def _from_member(member: _Member, at: int) -> Iterator[dict]:
+    """The records of a member, and gaps between them, if it holds a valid one at all."""
+    waiting, valid = [], False
+    for row in _records(member, packed=False):
+        waiting.append(row | {"offset": at, "length": 0})
+        valid |= row["problem"] is None
+        if valid:
+            yield from waiting
+            waiting = []
+
+
+def _records(window: _Window | _Member, packed: bool) -> Iterator[dict]:
+    at, gap = 0, None
+    while first := window.read(at, 2):
+        window.forget(at)
+        end = None
+        if first == b"WA" and (record := _record(window, at)):
+            found, end = iter([record]), at + record["length"]
+        elif packed and first == b"\x1f\x8b":
+            member = _Member(window, at)
+            found = _from_member(member, at)
+        else:
+            found = iter(())
+        row = next(found, None)
+        if row is not None and gap is not None:
+            yield _gap(gap, at)
+            gap = None
+        while row is not None:
+            following = next(found, None)
+            if following is None and end is None and not member.damaged:
+                end = member.end()
+                row["length"] = end - at
+            yield row
+            row = following
+        if end is None:
+            gap = at if gap is None else gap
+            end = _next_start(window, at + 1)
+        at = end
+    if gap is not None:
+        yield _gap(gap, at)
 
 
 def salvage(source: pa.NativeFile) -> Iterator[dict]:
-    """All valid records of a file in order, and a row with a ``problem`` for each gap between them."""
-    window, at, gap = _Window(source), 0, None
-    while at < window.size:
-        record = _record(window, at)
-        if record is None:
-            gap = at if gap is None else gap
-            at = _next_start(window, at + 1)
-        if gap is not None and (record is not None or at >= window.size):
-            end = at if record is None else record["offset"]
-            yield dict.fromkeys(_FIELDS) | {"offset": gap, "length": end - gap, "problem": "no valid record in these bytes"}
-            gap = None
-        if record is not None:
-            yield record
-            at += record["length"]
+    """All valid records of a file in order, and a row with a ``problem`` for each gap between them.
+
+    Records that share a gzip member all have its offset; its length counts for the last of them.
+    If such a member is damaged, its whole records are returned and its bytes are reported as a gap.
+    """
+    return _records(_Window(source), packed=True)
 
 
-def _next_start(window: _Window, at: int) -> int:
-    """The next position that looks like a member or a version line, or the end of the file."""
-    while at < window.size:
-        found = _START.search(window.read(at, READ_BYTES))
+def _next_start(window: _Window | _Member, at: int) -> int:
+    """The next position that looks like a member or a version line, or the end."""
+    while data := window.read(at, READ_BYTES):
+        found = _START.search(data)
         if found:
             return at + found.start()
-        at += max(1, min(READ_BYTES, window.size - at) - 6) if window.size - at > 7 else 7
-    return window.size
+        at += max(len(data) - 6, 1) if len(data) > 6 else len(data)
+        window.forget(at)
+    return at
 
 
 def read_archives(files: DataFrame) -> DataFrame:

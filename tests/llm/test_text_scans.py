@@ -74,6 +74,26 @@ def test_patterns_need_support_from_outside(spark):
     assert sorted(r["pattern"] for r in found.collect()) == ["badge: ", "pass: "]
 
 
+def test_found_identifiers_lead_to_new_contexts(spark):
+    def contexts(pattern, seeds, others):
+        return [(pattern, n, True) for n in seeds] + [(pattern, n, False) for n in others]
+
+    # "locker" holds only what "badge" revealed, and one more; "gate" that one and others; "in" is followed by anything.
+    rows = (contexts("badge ", range(1000), range(2000, 2020)) + contexts("locker ", [], range(2000, 2021))
+            + contexts("gate ", [], range(2020, 2030)) + contexts("in ", [], range(2000, 2100)))
+    found = personal_data.trusted_patterns(spark.createDataFrame(rows, "pattern string, instance long, seed boolean"))
+    assert sorted(r["pattern"] for r in found.collect()) == ["badge ", "locker "]
+
+
+def test_texts_with_very_many_identifiers(spark):
+    n = 50_000
+    text = "to a7@b.cd " * n  # invented addresses
+    row = personal_data.mask_personal_data(table(spark, [(1, text)])).first()
+    assert row["text"] == "to <email> " * n
+    found = personal_data.find_personal_data(table(spark, [(1, text)])).select(F.size("spans"), F.element_at("spans", -1)["end"]).first()
+    assert tuple(found) == (n, len(text) - 1)
+
+
 def test_masking_keeps_rows_and_columns(spark):
     masked = personal_data.mask_personal_data(table(spark, PRIVATE[:5] + ODD))
     texts = {r["doc_id"]: r["text"] for r in masked.collect()}
@@ -96,10 +116,30 @@ def test_licenses(spark):
     labels = lambda r: {m["label"] for m in [*r["phrases"], *r["licenses"]]}
     assert labels(found[30]) == {"cc-by", "cc-by-nc", "reserved"} and len(found[30]["phrases"]) == 3
     assert (found[30]["first_word"], found[30]["last_word"], found[30]["n_words"]) == (2, 10, 13)
-    assert labels(found[31]) == {"apache"} and labels(found[32]) == set() and labels(found[33]) == {"gpl"}
+    assert labels(found[31]) == {"apache-2.0"} and labels(found[32]) == set() and labels(found[33]) == {"gpl", "gpl-3.0"}
     assert labels(found[34]) == {"mit"} and found[1]["n_words"] == found[2]["n_words"] == 0
     assert found[8]["share"] == 0 and found[8]["first_word"] is None
-    assert len(licenses.rules()) > 200
+
+
+LICENSE_STATEMENTS = {
+    "SPDX-License-Identifier: (MIT OR Apache-2.0)\nzlib": {"mit", "apache-2.0"}, "// SPDX-License-Identifier: GPL-2.0-only": {"gpl-2.0-only"},
+    "GNU General Public License, version 3 or later": {"gpl-3.0-or-later"}, "under the GPL v2 or later": {"gpl-2.0-or-later"},
+    "GNU General Public License as published by the Free Software Foundation; either version 2 of": {"gpl-2.0-or-later"},
+    "released under the MIT licence": {"mit"}, "ISC licence": {"isc"}, "the new BSD license": {"bsd-3-clause"}, "LGPLv2.1+": {"lgpl-2.1-or-later"},
+    "see https://www.mozilla.org/MPL/2.0/": {"mpl-2.0"}, "http://creativecommons.org/licenses/by-sa/4.0/": {"cc-by-sa"},
+    "Creative Commons Attribution-ShareAlike 4.0 International": {"cc-by-sa"}, "it is in the public domain": {"public-domain"},
+    "Elastic License 2.0": {"elastic-2.0"}, "Redistribution and use in source and binary forms": {"bsd"}, "Ruby license": {"ruby"},
+    # Words that also name licences, in sentences about something else.
+    "available under Ruby 3.1": set(), "distributed under Apache Kafka 3": set(), "provided under PHP 8.2": set(),
+    "available under the elastic booking plan": set(), "studied at MIT under a public official": set(), "a summit license": set(),
+    "mozilla public meeting": set(), "an artistic style": set(), "the eclipse": set(), "permission to use the room": set(),
+}
+
+
+def test_signatures_find_licenses_and_nothing_else(spark):
+    rows = list(enumerate(LICENSE_STATEMENTS))
+    found = {r["id"]: {m["label"] for m in r["licenses"]} for r in licenses.find_licenses(table(spark, rows)).collect()}
+    assert {text: found[i] for i, text in rows} == LICENSE_STATEMENTS
 
 
 def test_licenses_across_line_breaks_and_comment_marks(spark):
@@ -109,7 +149,7 @@ def test_licenses_across_line_breaks_and_comment_marks(spark):
             (40, "MIT License\n\n"), (41, "3-clause BSD\r\n// license")]
     found = {r["id"]: r["licenses"] for r in licenses.find_licenses(table(spark, rows)).collect()}
     labels = [[m["label"] for m in found[i]] for i, _ in rows]
-    assert labels == [["lgpl"], ["mpl"], ["apache"], ["agpl"], ["mit"], ["mit"], ["bsd"]]
+    assert labels == [["lgpl"], ["mpl"], ["apache-2.0"], ["agpl"], ["mit"], ["mit"], ["bsd-3-clause"]]
     assert (found[40][0]["start"], found[40][0]["end"]) == (0, 11)
 
 

@@ -115,6 +115,24 @@ def test_damaged_archives_lose_only_the_damaged_records(packed):
     assert sum(r["length"] for r in found) == len(data) and sum(bool(r["problem"]) for r in found) == 3
 
 
+def test_archives_of_other_writers():
+    import hashlib
+
+    def record(k, digest):
+        payload = prose(k, 40_000).encode()
+        own = warc.record_bytes(str(k), "u", payload, None, "2020-01-01T00:00:00Z")
+        return own.replace(b"sha1:" + base64.b32encode(hashlib.sha1(payload).digest()), digest(payload).encode())
+
+    forms = [lambda p: "sha256:" + hashlib.sha256(p).hexdigest(), lambda p: "sha1:" + base64.b32encode(hashlib.sha1(p).digest()).decode().lower(),
+             lambda p: "md5:" + hashlib.md5(p).hexdigest().upper(), lambda p: "blake3:00", lambda p: "sha1:" + "A" * 32]
+    records = [record(k, form) for k, form in enumerate(forms)] + [record(9, forms[0])]
+    whole = zlib.compress(b"".join(records), 5, 31)  # one member for the archive; the digest of record 4 is wrong
+    found = list(warc.salvage(pa.BufferReader(whole)))
+    assert [r["record_id"] for r in found] == ["0", "1", "2", "3", None, "9"] and sum(r["length"] for r in found) == len(whole)
+    cut = list(warc.salvage(pa.BufferReader(whole[:len(whole) * 3 // 5] + zlib.compress(records[0], 5, 31))))
+    assert [r["record_id"] for r in cut if not r["problem"]] == ["0", "1", "2", "0"]
+
+
 def test_shards_are_balanced_and_keep_groups_together(spark):
     rows = spark.range(3000).select("id", (F.col("id") % 700).alias("key"), (F.col("id") % 97 + 1).alias("size"))
     placed = sharding.number_within(sharding.assign_shards(rows, F.col("key"), F.col("size"), 8), "shard", ["id"]).collect()
