@@ -100,8 +100,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
-    counted = quality.with_text_counts(_documents(spark, folder).select("doc_id", "text"))
-    rules = quality.cheapest_first(counted, quality.counted_rules(F.col("text")))
+    docs = _documents(spark, folder).select("doc_id", "text")
+    # The sample is taken before anything is counted.
+    sample = written(docs.limit(quality.SAMPLE_ROWS), "quality-documents")
+    rules = quality.cheapest_first(quality.with_text_counts(sample), quality.counted_rules(F.col("text")))
+    counted = quality.with_text_counts(docs)
     n = F.col("n_words")
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           ((n < 50) | (100 * F.col("n_repeat_words") > 50 * n)).alias("base_failed"),

@@ -24,6 +24,7 @@ from pricelens.session import new_work_dir
 
 FILE_BYTES = 1 << 28
 READ_BYTES = 1 << 16
+MEMBER_BYTES = 1 << 14
 BATCH_BYTES = 1 << 23
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _FIELDS = ["offset", "length", "record_id", "record_type", "target_uri", "refers_to", "payload_digest",
@@ -129,7 +130,8 @@ class _Member:
 
     def read(self, at: int, n: int) -> bytes:
         while len(self.held) < at + n - self.start and not self.reader.eof and not self.damaged:
-            data = self.window.read(self.at, READ_BYTES)
+            # Most members are short, and what is read past a member's end is copied for nothing.
+            data = self.window.read(self.at, MEMBER_BYTES)
             try:
                 self.held += self.reader.decompress(data)
             except zlib.error:
