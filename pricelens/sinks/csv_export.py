@@ -1,8 +1,8 @@
 """Dated CSV export: ``<folder>/[<date>]<name>.csv``, readable back unchanged.
 
-The export is a folder of part files written in parallel (one per task), with a
-header in each part, a mark for nulls (``NA``), doubled quotes inside quoted text and
-no trimming of spaces. A text equal to the mark would come back as null, so it stops
+The export is a folder of part files written in parallel, with a header in each part, a mark
+for nulls (``NA``), doubled quotes inside quoted text and no trimming of spaces. Records may span
+lines, so one task reads a whole part; parts therefore hold a limited number of rows. A text equal to the mark would come back as null, so it stops
 the export; choose another mark then. Brackets in the name are glob characters to Hadoop, so the
 reader escapes them to take the path literally.
 """
@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from pricelens.functions.columns import col_ref
 
 NULL_TEXT = "NA"
+ROWS_PER_PART = 250_000
 WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": str(ROWS_PER_PART),
     "emptyValue": '""',
     "quote": '"',
     "escape": '"',

@@ -33,6 +33,13 @@ def test_dated_csv_text_cases(spark, scratch):
     assert read_csv_export(spark, dated_csv_path(scratch, "sales", dt.date(2020, 1, 2)), df.schema).count() == 5
 
 
+def test_large_parts_are_split(spark, scratch):
+    """A part is read whole by one task, so one writing task must not leave all its rows in one part."""
+    back = write_csv_dated(spark.range(600_000).coalesce(1), scratch, "ids", dt.date(2020, 1, 2))
+    assert len(back.inputFiles()) == 3
+    assert back.agg(F.count("id"), F.countDistinct("id"), F.max("id")).first() == (600_000, 600_000, 599_999)
+
+
 def test_text_equal_to_the_null_mark_is_never_lost(spark, scratch):
     df = spark.createDataFrame([(1, "NA"), (2, None)], "k int, s string")
     with pytest.raises(Exception, match="marks nulls"):
