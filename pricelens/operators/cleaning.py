@@ -38,10 +38,11 @@ def clean_lines(lines: DataFrame, names: DataFrame, name: str, region: str = "sa
     written, or none but exactly one that they match (see ``matched_names``), all its lines get it.
     Otherwise each line gets the name it matches; unmatched texts and nulls stay. A missing channel
     becomes the only one that the invoice has. Copies of a line have no say and go; cleaning twice
-    changes nothing. All rows of an invoice meet in one task, which is the only shuffle of the lines.
+    changes nothing. All rows of an invoice meet in one task, which is the only shuffle of the lines:
+    the matches, one row per distinct spelling, are broadcast, as a few regions hold most lines.
     """
     matches = matched_names(lines, region, names, name)
-    rows = lines.join(matches, col_ref(region) == F.col("__text"), "left")
+    rows = lines.join(F.broadcast(matches), col_ref(region) == F.col("__text"), "left")
     group = Window.partitionBy(col_ref(invoice))
     exact = F.when(F.col("__name") == F.col("__text"), F.col("__name"))
     # An invoice with several exact names has no single candidate, whatever else it matches.

@@ -42,6 +42,14 @@ def test_votes_of_an_invoice(spark):
                      7: ("Nord", None), 8: ("Süd", None), 9: ("Nord", None), 10: (None, None), 11: ("SUD", None), 12: ("x", "Web"), 13: (None, "Web")}
 
 
+def test_lines_do_not_gather_by_region(spark):
+    """One region may hold most lines, so only invoices may decide which task gets a line."""
+    names = spark.createDataFrame([("Nord",)], "home_region string")
+    lines = spark.createDataFrame([(1, 10, "nord", None)], "line_id int, invoice_id int, sales_region string, order_channel string")
+    plan = clean_lines(lines, names, "home_region")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(invoice_id" in plan and "hashpartitioning(sales_region" not in plan
+
+
 def test_discount_gaps_match_sql(spark):
     folder = data_dir("sf0.01")
     lines = price_jobs.clean_txn_lines(spark, folder)
