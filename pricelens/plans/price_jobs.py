@@ -63,12 +63,12 @@ def discount_gap_job(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Only lines with a finite discount count. A line at or below its median adds nothing; returns
     have negative revenue and so lower the sum. A null account, band, channel or category is a
-    value of its own.
+    value of its own. The medians, one row per group of peers, are broadcast, so lines do not gather by group.
     """
     counting = lines.withColumn("__discount", finite_or_null(F.col("discount_on_theoretical"))).where("__discount is not null")
     medians = segment_quantiles(counting, PEERS, "__discount", [0.5]).select(*PEERS, F.col("quantiles")[0].alias("__median"))
     above = F.greatest(F.col("__discount") - F.col("__median"), F.lit(0.0))
-    gaps = join_on_keys(counting, medians, PEERS).groupBy("account_id").agg(
+    gaps = join_on_keys(counting, F.broadcast(medians), PEERS).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("lines"), exact_sum(F.col("theoretical_revenue")).alias("theoretical_revenue"),
         exact_sum(F.col("net_revenue")).alias("net_revenue"), exact_sum(F.col("theoretical_revenue") * above).alias("excess_discount"))
     return gaps.join(accounts.select("account_id", "account_name"), "account_id", "left").select(

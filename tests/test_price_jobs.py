@@ -69,6 +69,15 @@ def test_discount_gap_by_hand(spark):
     assert found == {1: ("One", 2, pytest.approx(100 * (0.4 - median))), 2: (None, 2, pytest.approx(-50 * (0.5 - median))), None: (None, 1, 0)}
 
 
+def test_peers_do_not_gather_for_their_median(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/txn_lines.parquet")
+    gaps = price_jobs.discount_gap_job(lines, spark.read.parquet(f"{data_dir('sf0.001')}/accounts.parquet"))
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    # The other join on these columns also has the range of a discount; it meets counted values, not lines.
+    joins = [row for row in plan.splitlines() if "Join" in row and "product_level_1" in row and "__range" not in row]
+    assert joins and all("BroadcastHashJoin" in row and "BuildRight" in row for row in joins)
+
+
 def test_revenue_bridge_adds_up(spark):
     lines = price_jobs.clean_txn_lines(spark, data_dir("sf0.01"))
     rows = price_jobs.revenue_bridge_job(lines).collect()
