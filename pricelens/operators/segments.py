@@ -43,6 +43,22 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*aliases.values())
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_part: int = 100_000) -> DataFrame:
+    """Left join of a table with one row per key, null matching null, for keys that may hold very many rows.
+
+    A key with more than ``rows_per_part`` rows is dealt over several parts by the content of its
+    rows, and its row of ``table`` is repeated once per part, so no task has to take all of them.
+    """
+    busy = rows.groupBy(*[col_ref(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > rows_per_part) \
+        .select(*[col_ref(k) for k in keys], F.ceil(F.col("__n") / rows_per_part).alias("__parts"))
+    part = F.pmod(F.xxhash64(*[col_ref(c) for c in rows.columns]), F.col("__parts"))
+    dealt = join_on_keys(rows, F.broadcast(busy), keys, "left") \
+        .withColumn("__part", F.when(F.col("__parts").isNull(), F.lit(0).cast("long")).otherwise(part)).drop("__parts")
+    repeated = join_on_keys(table, F.broadcast(busy), keys, "left") \
+        .withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__parts", F.lit(1)) - 1))).drop("__parts")
+    return join_on_keys(dealt, repeated, [*keys, "__part"], "left").drop("__part")
+
+
 def range_of(value: Column) -> Column:
     """The number of the range that holds a value; larger values never have a smaller number.
 

@@ -24,6 +24,7 @@ from pricelens.operators.tiers import (
     tier_label,
 )
 from pricelens.operators.ranking import cume_dist_within
+from pricelens.operators.segments import join_spread
 from pricelens.session import new_work_dir
 from pricelens.sources.tables import read_table, write_table
 
@@ -342,14 +343,12 @@ def lines_with_tier_job(lines: DataFrame, tiers: DataFrame, label_col: str,
     """Every line with its (region, account) tier; null keys match null keys.
 
     The tier table has one row per (region, account) and is far smaller than the
-    lines, so AQE broadcasts it when it fits and shuffles otherwise; a hot account
-    is split by AQE's skew-join handling.
+    lines, so AQE broadcasts it when it fits and shuffles otherwise; the lines of a
+    hot account are dealt over many tasks.
     """
-    t = tiers.select(F.col(REGION).alias("__r"), F.col(ACCOUNT).alias("__a"),
-                     col_ref(label_col).alias("account_tier_label"),
+    t = tiers.select(REGION, ACCOUNT, col_ref(label_col).alias("account_tier_label"),
                      F.col(rank_col).alias("account_cumedist_pct"))
-    cond = F.col(REGION).eqNullSafe(F.col("__r")) & F.col(ACCOUNT).eqNullSafe(F.col("__a"))
-    return lines.join(t, cond, "left").drop("__r", "__a")
+    return join_spread(lines, t, [REGION, ACCOUNT])
 
 
 def lines_with_account_tier(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,28 @@ def test_tier_jobs_on_odd_rows(spark, query):
     assert_same_rows(getattr(tier_jobs, query)(spark, folder), duckdb_frame(folder, sql))
 
 
+def test_lines_of_a_hot_account_meet_their_tier_in_many_tasks(spark):
+    """Invented lines: one account, or none, holds nearly all of them."""
+    lines = spark.range(450_000).select("id", F.lit("North").alias("sales_region"), F.when(F.col("id") < 150_000, None)
+                                        .otherwise(F.when(F.col("id") < 449_990, 7).otherwise(F.col("id"))).alias("account_id"))
+    tiers = spark.createDataFrame([("North", 7, "A", 0.5), ("North", None, "B", 0.2), ("North", 449_995, "C", 0.1)],
+                                  "sales_region string, account_id long, label string, cumedist_pct double")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}  # as with large tables
+    before = {key: spark.conf.get(key) for key in large}
+    for key, value in large.items():
+        spark.conf.set(key, value)
+    try:
+        found = tier_jobs.lines_with_tier_job(lines, tiers, "label").withColumn("task", F.spark_partition_id()) \
+            .groupBy("account_tier_label").agg(F.count("id").alias("n"), F.countDistinct("id").alias("ids"), F.countDistinct("task").alias("tasks"))
+        found = {r["account_tier_label"]: r for r in found.collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {label: (r["n"], r["ids"]) for label, r in found.items()} == {
+        "A": (299_990, 299_990), "B": (150_000, 150_000), "C": (1, 1), None: (9, 9)}
+    assert found["A"]["tasks"] > 1 and found["B"]["tasks"] > 1
+
+
 def test_tier_stability_matches_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(tier_jobs.tier_stability_by_account(spark, folder),
