@@ -7,6 +7,7 @@ before it, and only the values of one range are sorted together. Equal values al
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,7 +67,7 @@ def range_of(value: Column) -> Column:
     of ten that its values span.
     """
     v = value.cast("double")
-    finite = F.floor(F.signum(v) * F.log1p(F.abs(v) * _NEAR_ZERO) * _STEPS)
+    finite = F.floor(F.signum(v) * F.log1p(F.least(F.abs(v) * _NEAR_ZERO, F.lit(sys.float_info.max))) * _STEPS)
     return F.when(v.isNull(), F.lit(_LAST + 2)).when(F.isnan(v), F.lit(_LAST + 1)) \
         .when(v == F.lit(float("inf")), F.lit(_LAST)).when(v == F.lit(float("-inf")), F.lit(-_LAST)).otherwise(finite)
 
