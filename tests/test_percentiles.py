@@ -3,7 +3,7 @@ from __future__ import annotations
 import bisect
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -57,6 +57,7 @@ def test_a_common_value_is_one_row_after_the_first_step(spark):
 
 @given(st.lists(st.floats(allow_nan=False), min_size=2, max_size=2).map(sorted))
 @settings(max_examples=60, deadline=None)
+@example([float("-inf"), -1.797693134862316e+302])
 def test_ranges_keep_the_order_of_values(spark, pair):
     low, high = spark.createDataFrame([tuple(pair)], "a double, b double").select(range_of(F.col("a")), range_of(F.col("b"))).first()
     assert low <= high
