@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from pricelens.functions.columns import col_ref
 
 _OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
+# Lines that one task gets on average when the lines of each invoice are brought together.
+LINES_PER_TASK = 250_000
+
 
 def matched_names(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
     """For each distinct text the valid name that it spells: columns ``__text, __name``.
@@ -40,9 +45,11 @@ def clean_lines(lines: DataFrame, names: DataFrame, name: str, region: str = "sa
     becomes the only one that the invoice has. Copies of a line have no say and go; cleaning twice
     changes nothing. All rows of an invoice meet in one task, which is the only shuffle of the lines:
     the matches, one row per distinct spelling, are broadcast, as a few regions hold most lines.
+    The lines are counted first: more lines take more tasks, not larger ones.
     """
     matches = matched_names(lines, region, names, name)
-    rows = lines.join(F.broadcast(matches), col_ref(region) == F.col("__text"), "left")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    rows = lines.repartition(tasks, col_ref(invoice)).join(F.broadcast(matches), col_ref(region) == F.col("__text"), "left")
     group = Window.partitionBy(col_ref(invoice))
     exact = F.when(F.col("__name") == F.col("__text"), F.col("__name"))
     # An invoice with several exact names has no single candidate, whatever else it matches.

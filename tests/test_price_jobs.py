@@ -4,6 +4,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -50,6 +51,15 @@ def test_lines_do_not_gather_by_region(spark):
     assert "hashpartitioning(invoice_id" in plan and "hashpartitioning(sales_region" not in plan
 
 
+def test_more_lines_take_more_tasks(spark):
+    """Whatever the session's number of shuffle partitions, a task gets no more lines when the table grows."""
+    names = spark.createDataFrame([("Nord",)], "home_region string")
+    for millions in (3, 6):
+        lines = spark.range(millions * 1_000_000).selectExpr("id line_id", "id div 3 invoice_id", "'nord' sales_region", "'Web' order_channel")
+        plan = clean_lines(lines, names, "home_region")._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"hashpartitioning\(invoice_id#\d+L?, (\d+)\)", plan) == [str(millions * 4)]
+
+
 def test_discount_gaps_match_sql(spark):
     folder = data_dir("sf0.01")
     lines = price_jobs.clean_txn_lines(spark, folder)
